@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import options, overview, reports, sites, staff
-from .tables import Register
+from .plans import load, options, overview, reports, sites, staff
+from .sources import delimited, feeds
+from .tables import Register, read_table
 
 
 def _reg(spark: SparkSession, data_dir: str) -> Register:
@@ -292,3 +293,85 @@ def options_staff_notnull(spark: SparkSession, data_dir: str, **params) -> DataF
 
 def options_area_site_names(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return options.options_area_site_names(_reg(spark, data_dir), **params)
+
+
+# Feeds and the register load
+def _site_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.site_feed_clean(read_table(spark, data_dir, "site_feed"))
+
+
+def _staff_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.staff_feed_clean(read_table(spark, data_dir, "staff_feed"))
+
+
+def csv_read_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, _quarantine = delimited.read_site_lines(read_table(spark, data_dir, "feed_lines"))
+    return rows
+
+
+def csv_read_staff(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, _quarantine = delimited.read_staff_lines(read_table(spark, data_dir, "feed_lines"))
+    return rows
+
+
+def site_feed_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _site_clean(spark, data_dir)
+
+
+def site_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.site_feed_rejects(read_table(spark, data_dir, "site_feed"))
+
+
+def staff_feed_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _staff_clean(spark, data_dir)
+
+
+def staff_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.staff_feed_rejects(read_table(spark, data_dir, "staff_feed"))
+
+
+def area_dimension(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return load.area_dimension(_site_clean(spark, data_dir), **params)
+
+
+def area_dimension_append(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return load.area_dimension_append(read_table(spark, data_dir, "areas"),
+                                      _site_clean(spark, data_dir), **params)
+
+
+def site_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    site_clean = _site_clean(spark, data_dir)
+    return load.site_load(site_clean, load.area_dimension(site_clean))
+
+
+def staff_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.staff_load(_staff_clean(spark, data_dir), site_load(spark, data_dir))
+
+
+def staff_number_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.staff_number_duplicates(_staff_clean(spark, data_dir))
+
+
+def staff_unresolved_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.staff_unresolved_sites(_staff_clean(spark, data_dir),
+                                       _site_clean(spark, data_dir))
+
+
+def register_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.register_integrity_checks(_reg(spark, data_dir))
+
+
+def load_profile_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.load_profile_sites(_site_clean(spark, data_dir))
+
+
+def load_profile_staff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.load_profile_staff(_staff_clean(spark, data_dir))
+
+
+def load_final_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.load_final_stats(_reg(spark, data_dir))
+
+
+def register_full_refresh(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return load.full_refresh_from_folder(spark, data_dir, **params)

@@ -38,3 +38,9 @@ SITE_N = """site_n AS (
   FROM sites s LEFT JOIN (SELECT site_id, count(*) AS n FROM staff
                           WHERE site_id IS NOT NULL GROUP BY site_id) c
   ON s.site_id = c.site_id)"""
+
+
+def trim_sql(expr: str) -> str:
+    """SQL trimming the characters of ``functions.text.WHITESPACE`` at both ends."""
+    from ..functions.text import WHITESPACE
+    return f"trim({expr}, '{WHITESPACE}')"
