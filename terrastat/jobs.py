@@ -9,8 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import load, options, overview, reports, sites, staff
+import hashlib
+import os
+
+from .plans import ledger, load, matching, options, overview, reports, sites, sketches, staff
+from .session import checkpoint_dir
+from .sinks import export
 from .sources import delimited, feeds
+from .streaming import site_counts
 from .tables import Register, read_table
 
 
@@ -375,3 +381,62 @@ def load_final_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_full_refresh(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return load.full_refresh_from_folder(spark, data_dir, **params)
+
+
+# Jobs with side outputs: without an explicit folder they write under the session's shared
+# checkpoint folder, in a sub-folder keyed by the input folder.
+def _work_folder(spark: SparkSession, data_dir: str, kind: str) -> str:
+    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return f"{checkpoint_dir(spark).rstrip('/')}/{kind}-{key}"
+
+
+def feed_batch_ledger(spark: SparkSession, data_dir: str, ledger_root: str | None = None
+                      ) -> DataFrame:
+    root = ledger_root or _work_folder(spark, data_dir, "ledger")
+    return ledger.update_ledger(spark, root, read_table(spark, data_dir, "site_feed"),
+                                read_table(spark, data_dir, "staff_feed"))
+
+
+def staff_feed_stream_site_counts(spark: SparkSession, data_dir: str,
+                                  work_dir: str | None = None) -> DataFrame:
+    work = work_dir or _work_folder(spark, data_dir, "stream-site-counts")
+    site_counts.run_site_counts(spark, data_dir, "staff_feed.parquet", work)
+    return site_counts.site_counts(spark, work)
+
+
+def report_bundle_export(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                         run_date: str = "2024-12-31") -> DataFrame:
+    root = out_root or _work_folder(spark, data_dir, "exports")
+    return export.report_bundle_export(_reg(spark, data_dir), root, run_date)
+
+
+def synthesis_report(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                     run_date: str = "2024-12-31") -> DataFrame:
+    root = out_root or _work_folder(spark, data_dir, "synthesis")
+    return export.synthesis_report(_reg(spark, data_dir), root, run_date)
+
+
+def site_export(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return export.site_export(_reg(spark, data_dir), **params)
+
+
+def staff_export(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return export.staff_export(_reg(spark, data_dir), **params)
+
+
+# Approximate profiles and record linkage
+def approx_distinct_profile(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return sketches.approx_distinct_profile(_reg(spark, data_dir), **params)
+
+
+def seniority_quantiles(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return sketches.seniority_quantiles(_reg(spark, data_dir), **params)
+
+
+def site_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.site_duplicate_groups(read_table(spark, data_dir, "sites"))
+
+
+def staff_site_name_matching(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return matching.staff_site_name_matching(read_table(spark, data_dir, "staff_feed"),
+                                             read_table(spark, data_dir, "site_feed"), **params)
