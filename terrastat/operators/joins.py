@@ -36,7 +36,10 @@ def left_lookup(fact: DataFrame, dim: DataFrame, key: str, spread_by: str | Colu
     salt = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(spread), F.lit(buckets)) + 1
                   ).otherwise(F.lit(0))
     salted_fact = fact.withColumn(_SALT, salt)
-    salted_dim = dim.withColumn(_SALT, F.lit(0).cast("bigint"))
+    # The dimension's salt is 0 for every row, written as an expression over its key: a literal
+    # 0 would be folded into a filter by the optimizer and stop being a join (shuffle) key.
+    salted_dim = dim.withColumn(_SALT,
+                                F.when(F.col(key).isNotNull(), F.xxhash64(F.col(key)) * 0))
     return salted_fact.join(salted_dim, on=[key, _SALT], how="left").drop(_SALT)
 
 

@@ -17,6 +17,7 @@ window). Name lookups join to pre-aggregated, unique-keyed frames; keys that can
 from __future__ import annotations
 
 import hashlib
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -248,8 +249,9 @@ FROM sites GROUP BY site_type ORDER BY sites DESC, site_type ASC NULLS FIRST
 
 # ---- the full refresh --------------------------------------------------------------------
 
-def _content_version(*parts: str) -> str:
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+def new_version() -> str:
+    """A fresh version name: UTC time of the run plus a random suffix (never reused)."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
 def register_full_refresh(spark: SparkSession, site_feed: DataFrame, staff_feed: DataFrame,
@@ -258,10 +260,11 @@ def register_full_refresh(spark: SparkSession, site_feed: DataFrame, staff_feed:
                           loaded_at: datetime | None = None) -> DataFrame:
     """Rebuild areas, sites and staff from the feeds under ``target`` and report the load.
 
-    Tables are replaced by publishing a new version (never appended). Rejects of both feeds are
-    published to quarantine tables. The staff table is published only when no staff number
-    repeats; areas and sites are published regardless. Rerunning with the same ``version``
-    rewrites identical tables.
+    Tables are replaced by publishing a new version (never appended, never overwritten in
+    place: ``version`` must be new, see ``new_version``). Rejects of both feeds are published to
+    quarantine tables. The staff table is published only when no staff number repeats; areas
+    and sites are published regardless. A rerun after a failure publishes the same content
+    under a new version; readers switch only when the pointer moves.
     """
     checkpoint_dir(spark)
     site_clean = feeds.site_feed_clean(site_feed).checkpoint(eager=True)
@@ -312,17 +315,17 @@ def full_refresh_from_folder(spark: SparkSession, data_dir: str, target: str | N
     Without ``target`` the tables are published under the session's shared checkpoint folder,
     in a sub-folder named after the input folder.
     """
-    version = _content_version(data_dir)
     if target is None:
-        target = f"{checkpoint_dir(spark).rstrip('/')}/register-{version}"
+        key = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+        target = f"{checkpoint_dir(spark).rstrip('/')}/register-{key}"
     site_feed = read_table(spark, data_dir, "site_feed")
     staff_feed = read_table(spark, data_dir, "staff_feed")
     # The load is stamped with the latest receipt time of its input, so a rerun over the same
     # feeds writes identical tables.
     stamp = site_feed.select("received_at").unionByName(staff_feed.select("received_at")).agg(
         F.max("received_at")).first()[0]
-    return register_full_refresh(spark, site_feed, staff_feed, target, version, department,
-                                 loaded_at=stamp)
+    return register_full_refresh(spark, site_feed, staff_feed, target, new_version(),
+                                 department, loaded_at=stamp)
 
 
 

@@ -1,7 +1,8 @@
 """Approximate profiles for very large registers: mergeable sketches, partially aggregated.
 
 * ``approx_distinct_profile``: HyperLogLog++ distinct counts per district (relative standard
-  deviation 1 %, so a 5 % error is five standard deviations away).
+  deviation 2 %: a 5 % error is 2.5 standard deviations away, so about 99 % of estimates are
+  within 5 %; halving the deviation quadruples the sketch and its cost).
 * ``seniority_quantiles``: Greenwald–Khanna quantile summaries per corps (accuracy 10 000, rank
   error about 0.01 %).
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import metrics, text
 from ..tables import Register
 
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.02
 QUANTILE_ACCURACY = 10000
 
 

@@ -49,9 +49,13 @@ def version_path(root: str, name: str, version: str) -> str:
 
 
 def publish(df: DataFrame, root: str, name: str, version: str) -> str:
-    """Write ``df`` as version ``version`` of table ``name`` and make it the current one."""
+    """Write ``df`` as the new version ``version`` of table ``name``, then make it current.
+
+    A version is written once: an existing version folder is an error, never overwritten, so
+    readers of older versions are never disturbed.
+    """
     path = version_path(root, name, version)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     _write_text(df.sparkSession, f"{root.rstrip('/')}/{name}/_CURRENT", version)
     return path
 

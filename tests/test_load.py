@@ -66,8 +66,13 @@ def test_full_refresh_publishes_and_guards(spark, sf001, tmp_path):
         assert publish.current_version(spark, target, "staff") is None
     unresolved = jobs.staff_unresolved_sites(spark, sf001).groupBy().sum("lines").first()[0]
     assert row.unresolved_site_refs == (unresolved or 0)
+    old_sites = publish.read_published(spark, target, "sites")
+    old_rows = sorted(old_sites.collect())
     again = jobs.register_full_refresh(spark, sf001, target=target).first()
     assert again == row
+    # the previous version stays readable and the new one has the same content
+    assert sorted(old_sites.collect()) == old_rows
+    assert sorted(publish.read_published(spark, target, "sites").collect()) == old_rows
 
 
 def test_staff_table_written_when_numbers_are_unique(spark, tmp_path):
