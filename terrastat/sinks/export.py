@@ -1,6 +1,6 @@
 """CSV and JSON exports, and the two combined reports built on them.
 
-CSV: header row, ';'-free standard quoting with doubled quotes, empty strings kept as empty
+CSV: header row, standard quoting with doubled quotes, empty strings kept as empty
 fields, CRLF line ends; written as a folder of part files in row order (no single-task
 ``coalesce(1)``). JSON: one object per row with NULL fields written as ``null``, not dropped.
 Outputs of one run go under ``<root>/run_date=<yyyy-MM-dd>/``.
@@ -13,9 +13,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import codes
+from ..functions import codes, text
 from ..operators.joins import staff_with_site, with_area
 from ..plans import reports
+from ..plans.sites import site_filter
 from ..tables import Register
 
 
@@ -65,7 +66,7 @@ def report_bundle_export(reg: Register, root: str, run_date: date | str) -> Data
     folder = run_folder(root, run_date)
     export_csv(bundle_sites(reg), f"{folder}/sites")
     staff = bundle_staff(reg)
-    export_csv(staff, f"{folder}/staff")
+    export_csv(staff.drop("staff_id"), f"{folder}/staff")
     return staff
 
 
@@ -95,7 +96,6 @@ SITE_EXPORT_HEADERS = {
 def site_export(reg: Register, search: str = "", site_type: str = "", area_id: str = "",
                 status: str = "Priv") -> DataFrame:
     """Filtered site export rows in name order (columns named by ``SITE_EXPORT_HEADERS``)."""
-    from ..plans.sites import site_filter
     sites = reg.sites.where(site_filter(search, site_type, area_id, status))
     sites = with_area(sites, reg.areas, "area_name", "district", spread_by=None)
     return sites.orderBy("site_name", "site_id").select(
@@ -117,7 +117,6 @@ def staff_export(reg: Register, search: str = "", corps: str = "", job: str = ""
     ``sex``: 'M' (male codes) or 'F'; ``placement``: 'affecte' (a site or a non-blank
     service) or 'non_affecte'.
     """
-    from ..functions import text
     cond = F.lit(True)
     if text.is_given(search):
         cond = cond & text.any_contains(["last_name", "first_name"], search.strip())

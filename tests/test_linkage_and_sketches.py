@@ -120,3 +120,20 @@ def test_register_reads_once_for_synthesis(spark, sf001, tmp_path):
     shares = spark.read.json(str(tmp_path / "run_date=2024-12-31" / "type_share"))
     assert shares.agg(F.sum("sites")).first()[0] == figures.total_sites
     assert "site_type" in shares.columns
+
+
+def test_bundle_export_round_trip(spark, sf0001, tmp_path):
+    from terrastat.sinks import export
+    reg = Register.read(spark, sf0001)
+    staff = export.report_bundle_export(reg, str(tmp_path), "2024-12-31")
+    folder = tmp_path / "run_date=2024-12-31"
+    read_back = spark.read.option("header", True).option("escape", '"').csv(
+        str(folder / "staff"))
+    assert read_back.columns == ["last_name", "first_name", "gender", "corps", "grade", "job",
+                                 "site_name", "area_name"]
+    assert read_back.count() == reg.staff.count() == staff.count()
+    sites = spark.read.option("header", True).option("escape", '"').csv(str(folder / "sites"))
+    assert sites.count() == reg.sites.count()
+    # CSV keeps row order across part files: names come back in the written order
+    expected = [(r.last_name, r.first_name) for r in staff.collect()]
+    assert [(r.last_name, r.first_name) for r in read_back.collect()] == expected
