@@ -116,7 +116,7 @@ def is_given(value: str | None) -> bool:
 
 
 def _accent_table() -> tuple[str, str]:
-    """Accented Latin letters (U+00C0–U+024F) and their base letters, from Unicode decomposition."""
+    """Accented Latin letters (U+00C0–U+024F) and their base letters, by Unicode decomposition."""
     src, dst = [], []
     for code in range(0xC0, 0x250):
         ch = chr(code)

@@ -58,7 +58,8 @@ WITH s AS (SELECT count(*) AS total_sites, count_if({q.PUBLIC}) AS public_sites,
            FROM sites),
      p AS (SELECT count(*) AS total_staff, count_if({q.MALE}) AS male_staff,
                   count_if({q.FEMALE}) AS female_staff,
-                  count_if(site_id IS NOT NULL OR service IS NOT NULL) AS assigned_staff FROM staff),
+                  count_if(site_id IS NOT NULL OR service IS NOT NULL) AS assigned_staff
+           FROM staff),
      a AS (SELECT count(*) AS total_areas FROM areas)
 SELECT total_sites, total_staff, total_areas, public_sites, private_sites, community_sites,
        male_staff, female_staff, assigned_staff, total_staff - assigned_staff AS unassigned_staff,

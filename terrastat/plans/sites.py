@@ -13,13 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import codes, metrics, text
-from ..operators.joins import child_counts, left_lookup, staff_per_site, with_area, \
-    with_child_counts
+from ..operators.joins import child_counts, staff_per_site, with_area, with_child_counts
 from ..operators.paging import page_info, page_of
-from ..operators.rollup import rollup_children
 from ..schemas import SITE, columns
 from ..tables import Register
 from . import sql_text as q
+from .reports import area_rollup
 
 
 def _zero():
@@ -143,22 +142,11 @@ FROM site_n WHERE site_type IS NOT NULL GROUP BY site_type
 """
 
 
-def _area_rollup(reg: Register) -> DataFrame:
-    """Per area having sites: children (sites), child_rows (as-is), grandchildren (staff),
-    site_types; joined to the area's name and district (inner: unknown areas drop out)."""
-    sites = staff_per_site(reg.sites.where(F.col("area_id").isNotNull()), reg.staff)
-    per_area = rollup_children(sites, ["area_id"], extra={
-        "site_types": F.count_distinct("site_type")})
-    return per_area.join(reg.areas.select("area_id", "area_name", "district"), on="area_id")
-
-
 def area_analysis_asis(reg: Register) -> DataFrame:
     """Per area, sites counted once per staff member as the published figures do."""
-    r = _area_rollup(reg)
-    return (r.select("area_id", "area_name", "district",
-                     F.col("child_rows").alias("site_rows"), "site_types",
-                     F.col("grandchildren").alias("staff"),
-                     metrics.ratio("grandchildren", "child_rows").alias("ratio"))
+    r = area_rollup(reg)
+    return (r.select("area_id", "area_name", "district", "site_rows", "site_types", "staff",
+                     metrics.ratio("staff", "site_rows").alias("ratio"))
             .orderBy(F.desc("site_rows"), "area_name", "area_id"))
 
 
@@ -175,10 +163,9 @@ ORDER BY site_rows DESC, area_name, area_id
 
 def area_analysis(reg: Register) -> DataFrame:
     """Per area: sites, site types, staff and staff per site, each site counted once."""
-    r = _area_rollup(reg)
-    return r.select("area_id", "area_name", "district", F.col("children").alias("sites"),
-                    "site_types", F.col("grandchildren").alias("staff"),
-                    metrics.ratio("grandchildren", "children").alias("ratio"))
+    r = area_rollup(reg)
+    return r.select("area_id", "area_name", "district", "sites", "site_types", "staff",
+                    metrics.ratio("staff", "sites").alias("ratio"))
 
 
 AREA_ANALYSIS_SQL = f"""
