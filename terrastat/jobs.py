@@ -14,7 +14,7 @@ import os
 
 from .plans import ledger, load, matching, options, overview, reports, sites, sketches, staff
 from .session import checkpoint_dir
-from .sinks import export
+from .sinks import export, publish
 from .sources import delimited, feeds
 from .streaming import site_counts
 from .tables import Register, read_table
@@ -122,8 +122,13 @@ def site_listing_count(spark: SparkSession, data_dir: str, **params) -> DataFram
     return sites.site_listing_count(_reg(spark, data_dir), **params)
 
 
-def site_search_page(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return sites.site_search_page(_reg(spark, data_dir), **params)
+def site_search_page(spark: SparkSession, data_dir: str, json_out: str | None = None,
+                     **params) -> DataFrame:
+    """The data-service site search; the page is also written as JSON with its metadata."""
+    rows = sites.site_search_page(_reg(spark, data_dir), **params)
+    export.export_page_json(rows, json_out or _work_folder(spark, data_dir, "site-search"),
+                            page=params.get("page", 1), per_page=params.get("per_page", 20))
+    return rows
 
 
 def view_site_complete(spark: SparkSession, data_dir: str, **params) -> DataFrame:
@@ -139,8 +144,13 @@ def staff_listing_count(spark: SparkSession, data_dir: str, **params) -> DataFra
     return staff.staff_listing_count(_reg(spark, data_dir), **params)
 
 
-def staff_search_page(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return staff.staff_search_page(_reg(spark, data_dir), **params)
+def staff_search_page(spark: SparkSession, data_dir: str, json_out: str | None = None,
+                      **params) -> DataFrame:
+    """The data-service staff search; the page is also written as JSON with its metadata."""
+    rows = staff.staff_search_page(_reg(spark, data_dir), **params)
+    export.export_page_json(rows, json_out or _work_folder(spark, data_dir, "staff-search"),
+                            page=params.get("page", 1), per_page=params.get("per_page", 25))
+    return rows
 
 
 def staff_of_corps(spark: SparkSession, data_dir: str, **params) -> DataFrame:
@@ -310,13 +320,21 @@ def _staff_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.staff_feed_clean(read_table(spark, data_dir, "staff_feed"))
 
 
-def csv_read_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _quarantine = delimited.read_site_lines(read_table(spark, data_dir, "feed_lines"))
+def csv_read_sites(spark: SparkSession, data_dir: str, quarantine_out: str | None = None
+                   ) -> DataFrame:
+    """Site file lines as text fields by header name; malformed lines go to quarantine."""
+    rows, quarantine = delimited.read_site_lines(read_table(spark, data_dir, "feed_lines"))
+    quarantine.write.mode("overwrite").parquet(
+        quarantine_out or _work_folder(spark, data_dir, "quarantine") + "/site_lines")
     return rows
 
 
-def csv_read_staff(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _quarantine = delimited.read_staff_lines(read_table(spark, data_dir, "feed_lines"))
+def csv_read_staff(spark: SparkSession, data_dir: str, quarantine_out: str | None = None
+                   ) -> DataFrame:
+    """Staff file lines as text fields by header name; malformed lines go to quarantine."""
+    rows, quarantine = delimited.read_staff_lines(read_table(spark, data_dir, "feed_lines"))
+    quarantine.write.mode("overwrite").parquet(
+        quarantine_out or _work_folder(spark, data_dir, "quarantine") + "/staff_lines")
     return rows
 
 
@@ -324,34 +342,72 @@ def site_feed_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return _site_clean(spark, data_dir)
 
 
-def site_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.site_feed_rejects(read_table(spark, data_dir, "site_feed"))
+def site_feed_rejects(spark: SparkSession, data_dir: str, quarantine_out: str | None = None
+                      ) -> DataFrame:
+    """Unusable site lines, also written to the quarantine table."""
+    rejects = feeds.site_feed_rejects(read_table(spark, data_dir, "site_feed"))
+    rejects.write.mode("overwrite").parquet(
+        quarantine_out or _work_folder(spark, data_dir, "quarantine") + "/site_feed")
+    return rejects
 
 
 def staff_feed_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return _staff_clean(spark, data_dir)
 
 
-def staff_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.staff_feed_rejects(read_table(spark, data_dir, "staff_feed"))
+def staff_feed_rejects(spark: SparkSession, data_dir: str, quarantine_out: str | None = None
+                       ) -> DataFrame:
+    """Unusable staff lines with their reason, also written to the quarantine table."""
+    rejects = feeds.staff_feed_rejects(read_table(spark, data_dir, "staff_feed"))
+    rejects.write.mode("overwrite").parquet(
+        quarantine_out or _work_folder(spark, data_dir, "quarantine") + "/staff_feed")
+    return rejects
+
+
+def _register_target(spark: SparkSession, data_dir: str, target: str | None) -> str:
+    return target or _work_folder(spark, data_dir, "register")
 
 
-def area_dimension(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return load.area_dimension(_site_clean(spark, data_dir), **params)
+def area_dimension(spark: SparkSession, data_dir: str, target: str | None = None,
+                   **params) -> DataFrame:
+    """The area dimension, published as the ``areas`` table of ``target``."""
+    areas = load.area_dimension(_site_clean(spark, data_dir), **params)
+    root = _register_target(spark, data_dir, target)
+    publish.publish(areas, root, "areas", load.new_version())
+    return publish.read_published(spark, root, "areas")
 
 
-def area_dimension_append(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return load.area_dimension_append(read_table(spark, data_dir, "areas"),
-                                      _site_clean(spark, data_dir), **params)
+def area_dimension_append(spark: SparkSession, data_dir: str, target: str | None = None,
+                          **params) -> DataFrame:
+    """The existing areas plus the feed's new names, published as a new areas version."""
+    merged = load.area_dimension_append(read_table(spark, data_dir, "areas"),
+                                        _site_clean(spark, data_dir), **params)
+    root = _work_folder(spark, data_dir, "areas-append") if target is None else target
+    publish.publish(merged, root, "areas", load.new_version())
+    return publish.read_published(spark, root, "areas")
 
 
-def site_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def _site_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     site_clean = _site_clean(spark, data_dir)
     return load.site_load(site_clean, load.area_dimension(site_clean))
 
 
-def staff_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load.staff_load(_staff_clean(spark, data_dir), site_load(spark, data_dir))
+def site_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Loaded site lines; the site table (register schema) is published under ``target``."""
+    rows = _site_rows(spark, data_dir).checkpoint(eager=True)
+    publish.publish(load.site_table(rows), _register_target(spark, data_dir, target), "sites",
+                    load.new_version())
+    return rows
+
+
+def staff_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Loaded staff lines; the staff table is published only when no staff number repeats."""
+    staff_clean = _staff_clean(spark, data_dir)
+    rows = load.staff_load(staff_clean, _site_rows(spark, data_dir)).checkpoint(eager=True)
+    if load.staff_number_duplicates(staff_clean).limit(1).count() == 0:
+        publish.publish(load.staff_table(rows), _register_target(spark, data_dir, target),
+                        "staff", load.new_version())
+    return rows
 
 
 def staff_number_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

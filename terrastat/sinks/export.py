@@ -39,6 +39,20 @@ def export_json(df: DataFrame, path: str) -> str:
     return path
 
 
+def export_page_json(rows: DataFrame, path: str, meta_cols: tuple[str, ...] = ("total",
+                                                                              "pages"),
+                     page: int | None = None, per_page: int | None = None) -> str:
+    """Write one result page as JSON: ``<path>/rows`` (one object per row, NULLs kept) and
+    ``<path>/meta`` (one object: the page metadata columns plus page and per_page)."""
+    data_cols = [c for c in rows.columns if c not in meta_cols]
+    export_json(rows.select(*data_cols), f"{path}/rows")
+    meta = rows.select(*meta_cols).limit(1)
+    if page is not None:
+        meta = meta.withColumn("page", F.lit(page)).withColumn("per_page", F.lit(per_page))
+    export_json(meta, f"{path}/meta")
+    return path
+
+
 def bundle_sites(reg: Register) -> DataFrame:
     """Site section of the combined export, ordered by district, area, name, id."""
     sites = reg.sites.select("site_id", "site_name", "site_type", "status", "director",

@@ -63,12 +63,30 @@ def parse_lines(lines: DataFrame, file_prefix: str, headers: dict[str, str]
     return rows, quarantine
 
 
-def read_site_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return parse_lines(lines, "sites_", SITE_FILE_HEADERS)
+class MalformedLinesError(ValueError):
+    """Raised in fail-fast mode when some line has fewer fields than its header."""
 
 
-def read_staff_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return parse_lines(lines, "staff_", STAFF_FILE_HEADERS)
+def fail_on_malformed(quarantine: DataFrame) -> None:
+    """Fail-fast mode: raise, naming the first malformed line, if the quarantine is not empty."""
+    first = quarantine.orderBy("file_name", "line_no").limit(1).collect()
+    if first:
+        raise MalformedLinesError(
+            f"{first[0].file_name} line {first[0].line_no}: fewer fields than the header")
+
+
+def read_site_lines(lines: DataFrame, fail_fast: bool = False) -> tuple[DataFrame, DataFrame]:
+    rows, quarantine = parse_lines(lines, "sites_", SITE_FILE_HEADERS)
+    if fail_fast:
+        fail_on_malformed(quarantine)
+    return rows, quarantine
+
+
+def read_staff_lines(lines: DataFrame, fail_fast: bool = False) -> tuple[DataFrame, DataFrame]:
+    rows, quarantine = parse_lines(lines, "staff_", STAFF_FILE_HEADERS)
+    if fail_fast:
+        fail_on_malformed(quarantine)
+    return rows, quarantine
 
 
 def read_text_files(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:

@@ -62,3 +62,15 @@ def test_read_text_files_latin1(spark, tmp_path):
     lines = delimited.read_text_files(spark, str(path))
     rows, _ = delimited.read_site_lines(lines)
     assert [(r.site_name, r.area_name) for r in rows.collect()] == [("École Ndèye", "Mama")]
+
+
+def test_fail_fast_names_the_first_malformed_line(spark):
+    import pytest
+    # Made-up file lines for the test.
+    lines = spark.createDataFrame([
+        (1, "staff_x.csv", 1, "matricule;nom;prenom"),
+        (2, "staff_x.csv", 2, "1/A;DIOP;Awa"),
+        (3, "staff_x.csv", 3, "2/B;FALL"),
+    ], "line_id long, file_name string, line_no int, line_text string")
+    with pytest.raises(delimited.MalformedLinesError, match="staff_x.csv line 3"):
+        delimited.read_staff_lines(lines, fail_fast=True)

@@ -137,3 +137,21 @@ def test_bundle_export_round_trip(spark, sf0001, tmp_path):
     # CSV keeps row order across part files: names come back in the written order
     expected = [(r.last_name, r.first_name) for r in staff.collect()]
     assert [(r.last_name, r.first_name) for r in read_back.collect()] == expected
+
+
+def test_search_page_json_keeps_nulls(spark, sf001, tmp_path):
+    import json
+    import pathlib
+    out = tmp_path / "page"
+    rows = jobs.staff_search_page(spark, sf001, json_out=str(out))
+    objects = [json.loads(line) for f in sorted(pathlib.Path(out / "rows").glob("part-*.json"))
+               for line in f.read_text().splitlines()]
+    assert len(objects) == rows.count()
+    assert all(set(o) == {"staff_id", "staff_no", "last_name", "first_name", "gender", "corps",
+                          "grade", "job", "site_id", "site_name", "area_name", "district"}
+               for o in objects)
+    assert any(o["site_id"] is None for o in objects)
+    meta = [json.loads(line) for f in pathlib.Path(out / "meta").glob("part-*.json")
+            for line in f.read_text().splitlines()]
+    assert meta == [{"total": rows.first().total, "pages": rows.first().pages, "page": 1,
+                     "per_page": 25}]
