@@ -1,7 +1,8 @@
 """Command line: ``python -m terrastat list`` or
 ``python -m terrastat run JOB --data DIR [--out PATH --format parquet|csv|json] [--param k=v]``.
 
-Without ``--out`` the first rows are printed; with it the whole result is written by Spark.
+Without ``--out`` the first rows are printed; with it the whole result is written by Spark to
+that path, which must not exist yet.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.format == "json":
         export_json(df, args.out)
     else:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     spark.stop()
 
 

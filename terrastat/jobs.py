@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import hashlib
 import os
+from datetime import date
 
 from .plans import ledger, load, matching, options, overview, reports, sites, sketches, staff
 from .session import checkpoint_dir
@@ -126,7 +127,8 @@ def site_search_page(spark: SparkSession, data_dir: str, json_out: str | None =
                      **params) -> DataFrame:
     """The data-service site search; the page is also written as JSON with its metadata."""
     rows = sites.site_search_page(_reg(spark, data_dir), **params)
-    export.export_page_json(rows, json_out or _work_folder(spark, data_dir, "site-search"),
+    export.export_page_json(rows, json_out or export.run_folder(
+                                _work_folder(spark, data_dir, "site-search"), date.today()),
                             page=params.get("page", 1), per_page=params.get("per_page", 20))
     return rows
 
@@ -148,7 +150,8 @@ def staff_search_page(spark: SparkSession, data_dir: str, json_out: str | None =
                       **params) -> DataFrame:
     """The data-service staff search; the page is also written as JSON with its metadata."""
     rows = staff.staff_search_page(_reg(spark, data_dir), **params)
-    export.export_page_json(rows, json_out or _work_folder(spark, data_dir, "staff-search"),
+    export.export_page_json(rows, json_out or export.run_folder(
+                                _work_folder(spark, data_dir, "staff-search"), date.today()),
                             page=params.get("page", 1), per_page=params.get("per_page", 25))
     return rows
 
@@ -324,8 +327,8 @@ def csv_read_sites(spark: SparkSession, data_dir: str, quarantine_out: str | Non
                    ) -> DataFrame:
     """Site file lines as text fields by header name; malformed lines go to quarantine."""
     rows, quarantine = delimited.read_site_lines(read_table(spark, data_dir, "feed_lines"))
-    quarantine.write.mode("overwrite").parquet(
-        quarantine_out or _work_folder(spark, data_dir, "quarantine") + "/site_lines")
+    publish.publish(quarantine, quarantine_out or _work_folder(spark, data_dir, "quarantine"),
+                    "site_lines", load.new_version())
     return rows
 
 
@@ -333,8 +336,8 @@ def csv_read_staff(spark: SparkSession, data_dir: str, quarantine_out: str | Non
                    ) -> DataFrame:
     """Staff file lines as text fields by header name; malformed lines go to quarantine."""
     rows, quarantine = delimited.read_staff_lines(read_table(spark, data_dir, "feed_lines"))
-    quarantine.write.mode("overwrite").parquet(
-        quarantine_out or _work_folder(spark, data_dir, "quarantine") + "/staff_lines")
+    publish.publish(quarantine, quarantine_out or _work_folder(spark, data_dir, "quarantine"),
+                    "staff_lines", load.new_version())
     return rows
 
 
@@ -346,8 +349,8 @@ def site_feed_rejects(spark: SparkSession, data_dir: str, quarantine_out: str |
                       ) -> DataFrame:
     """Unusable site lines, also written to the quarantine table."""
     rejects = feeds.site_feed_rejects(read_table(spark, data_dir, "site_feed"))
-    rejects.write.mode("overwrite").parquet(
-        quarantine_out or _work_folder(spark, data_dir, "quarantine") + "/site_feed")
+    publish.publish(rejects, quarantine_out or _work_folder(spark, data_dir, "quarantine"),
+                    "site_feed", load.new_version())
     return rejects
 
 
@@ -359,8 +362,8 @@ def staff_feed_rejects(spark: SparkSession, data_dir: str, quarantine_out: str |
                        ) -> DataFrame:
     """Unusable staff lines with their reason, also written to the quarantine table."""
     rejects = feeds.staff_feed_rejects(read_table(spark, data_dir, "staff_feed"))
-    rejects.write.mode("overwrite").parquet(
-        quarantine_out or _work_folder(spark, data_dir, "quarantine") + "/staff_feed")
+    publish.publish(rejects, quarantine_out or _work_folder(spark, data_dir, "quarantine"),
+                    "staff_feed", load.new_version())
     return rejects
 
 
@@ -461,15 +464,17 @@ def staff_feed_stream_site_counts(spark: SparkSession, data_dir: str,
 
 
 def report_bundle_export(spark: SparkSession, data_dir: str, out_root: str | None = None,
-                         run_date: str = "2024-12-31") -> DataFrame:
+                         run_date: str | None = None, run_id: str | None = None) -> DataFrame:
     root = out_root or _work_folder(spark, data_dir, "exports")
-    return export.report_bundle_export(_reg(spark, data_dir), root, run_date)
+    return export.report_bundle_export(_reg(spark, data_dir), root,
+                                       run_date or date.today().isoformat(), run_id)
 
 
 def synthesis_report(spark: SparkSession, data_dir: str, out_root: str | None = None,
-                     run_date: str = "2024-12-31") -> DataFrame:
+                     run_date: str | None = None, run_id: str | None = None) -> DataFrame:
     root = out_root or _work_folder(spark, data_dir, "synthesis")
-    return export.synthesis_report(_reg(spark, data_dir), root, run_date)
+    return export.synthesis_report(_reg(spark, data_dir), root,
+                                   run_date or date.today().isoformat(), run_id)
 
 
 def site_export(spark: SparkSession, data_dir: str, **params) -> DataFrame:

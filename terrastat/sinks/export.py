@@ -3,12 +3,14 @@
 CSV: header row, standard quoting with doubled quotes, empty strings kept as empty
 fields, CRLF line ends; written as a folder of part files in row order (no single-task
 ``coalesce(1)``). JSON: one object per row with NULL fields written as ``null``, not dropped.
-Outputs of one run go under ``<root>/run_date=<yyyy-MM-dd>/``.
+Outputs of one run go under ``<root>/run_date=<yyyy-MM-dd>/run=<run id>/``: a target that
+already exists is an error, so an export never replaces (deletes) earlier output.
 """
 
 from __future__ import annotations
 
-from datetime import date
+import uuid
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,22 +22,25 @@ from ..plans.sites import site_filter
 from ..tables import Register
 
 
-def run_folder(root: str, run_date: date | str) -> str:
-    return f"{root.rstrip('/')}/run_date={run_date}"
+def run_folder(root: str, run_date: date | str, run_id: str | None = None) -> str:
+    """``<root>/run_date=<date>/run=<run id>``; a fresh run id unless one is given."""
+    if run_id is None:
+        run_id = f"{datetime.now(timezone.utc):%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return f"{root.rstrip('/')}/run_date={run_date}/run={run_id}"
 
 
 def export_csv(df: DataFrame, path: str, headers: dict[str, str] | None = None,
                encoding: str = "UTF-8") -> str:
     """Write ``df`` as CSV (optionally renaming columns to display headers)."""
     out = df if headers is None else df.select(*[F.col(c).alias(h) for c, h in headers.items()])
-    (out.write.mode("overwrite").option("header", True).option("quote", '"')
+    (out.write.mode("errorifexists").option("header", True).option("quote", '"')
      .option("escape", '"').option("emptyValue", "").option("lineSep", "\r\n")
      .option("encoding", encoding).csv(path))
     return path
 
 
 def export_json(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    df.write.mode("errorifexists").option("ignoreNullFields", False).json(path)
     return path
 
 
@@ -75,22 +80,24 @@ def bundle_staff(reg: Register) -> DataFrame:
             .orderBy("last_name", "first_name", "staff_id"))
 
 
-def report_bundle_export(reg: Register, root: str, run_date: date | str) -> DataFrame:
+def report_bundle_export(reg: Register, root: str, run_date: date | str,
+                         run_id: str | None = None) -> DataFrame:
     """Write both sections as CSV folders under one run-dated path; return the staff section."""
-    folder = run_folder(root, run_date)
+    folder = run_folder(root, run_date, run_id)
     export_csv(bundle_sites(reg), f"{folder}/sites")
     staff = bundle_staff(reg)
     export_csv(staff.drop("staff_id"), f"{folder}/staff")
     return staff
 
 
-def synthesis_report(reg: Register, root: str, run_date: date | str) -> DataFrame:
+def synthesis_report(reg: Register, root: str, run_date: date | str,
+                     run_id: str | None = None) -> DataFrame:
     """Key figures, type shares and top areas written as JSON sections; returns key figures.
 
     All three come from the same ``Register`` — the same file listings of the three tables —
     so their totals agree.
     """
-    folder = run_folder(root, run_date)
+    folder = run_folder(root, run_date, run_id)
     figures = reports.report_key_figures(reg)
     export_json(figures, f"{folder}/key_figures")
     export_json(reports.report_type_share(reg), f"{folder}/type_share")

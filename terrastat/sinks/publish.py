@@ -1,10 +1,12 @@
-"""Writing tables so that readers never see a half-written one.
-
-A table ``<root>/<name>`` is a set of immutable versions ``<root>/<name>/v=<version>`` plus a
-small pointer file ``<root>/<name>/_CURRENT`` naming the published version. A job writes a new
-version completely, then replaces the pointer (write to a temporary file, rename over). Until
-the rename, readers keep reading the previous version; a job that fails leaves the pointer
-untouched, and rerunning it writes the same version again.
+"""Writing tables so that readers never see a half-written one, and nothing is ever deleted.
+
+A table ``<root>/<name>`` is a set of immutable versions ``<root>/<name>/v=<version>``. A job
+writes a new version completely, then records it by creating the marker file
+``<root>/<name>/_published/<version>`` (written under a temporary name and renamed into place,
+so it appears whole or not at all). The current version is the greatest recorded version name;
+version names start with the UTC time of the run, so the latest publication wins. Until the
+marker exists readers keep reading the previous version; a failed job leaves no marker; a rerun
+publishes a new version. Old versions are kept (their retention is an operations decision).
 """
 
 from __future__ import annotations
@@ -20,28 +22,22 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: temporary file in the same folder, then rename."""
+def _create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file atomically: a temporary file renamed to ``path``."""
     fs, target, jvm = _fs(spark, path)
+    fs.mkdirs(target.getParent())
     tmp = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"._tmp-{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    fs.create(tmp, False).close()
+    if not fs.rename(tmp, target):
+        raise RuntimeError(f"could not record {path}")
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, target, jvm = _fs(spark, path)
+def _list_names(spark: SparkSession, folder: str) -> list[str]:
+    fs, target, _ = _fs(spark, folder)
     if not fs.exists(target):
-        return None
-    stream = fs.open(target)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    try:
-        return reader.readLine()
-    finally:
-        reader.close()
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(target)
+            if not st.getPath().getName().startswith(".")]
 
 
 def version_path(root: str, name: str, version: str) -> str:
@@ -56,12 +52,13 @@ def publish(df: DataFrame, root: str, name: str, version: str) -> str:
     """
     path = version_path(root, name, version)
     df.write.mode("errorifexists").parquet(path)
-    _write_text(df.sparkSession, f"{root.rstrip('/')}/{name}/_CURRENT", version)
+    _create_marker(df.sparkSession, f"{root.rstrip('/')}/{name}/_published/{version}")
     return path
 
 
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    return _read_text(spark, f"{root.rstrip('/')}/{name}/_CURRENT")
+    versions = _list_names(spark, f"{root.rstrip('/')}/{name}/_published")
+    return max(versions) if versions else None
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -8,8 +8,9 @@ Pipeline (Structured Streaming):
    lateness (no watermark): the de-duplication state keeps every line key, in the RocksDB state
    store under the checkpoint location;
 4. stateful count per (site_name, staff_no) in update mode: lines and latest receipt;
-5. ``foreachBatch`` writes each micro-batch's changed pairs to ``changes/epoch=<id>`` with
-   overwrite, so a replayed epoch replaces its own output (exactly-once with the checkpoint).
+5. ``foreachBatch`` writes each micro-batch's changed pairs to a staging folder and moves it to
+   ``changes/epoch=<id>`` in one rename; a replayed epoch that is already there is skipped, so
+   with the checkpoint every epoch lands exactly once.
 
 The current result per site is read from the change log: the latest row of every pair, summed
 per site. Restarting the query resumes from the checkpoint without counting anything twice.
@@ -17,12 +18,15 @@ per site. Restarting the query resumes from the checkpoint without counting anyt
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import is_missing_token, uni_trim
 from ..plans.sql_text import trim_sql
 from ..schemas import STAFF_FEED
+from ..sinks import publish
 
 
 def clean_stream(stream: DataFrame) -> DataFrame:
@@ -51,8 +55,12 @@ def run_site_counts(spark: SparkSession, source_dir: str, file_glob: str, work_d
     changes = f"{work_dir.rstrip('/')}/changes"
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        (batch.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{changes}/epoch={epoch_id}"))
+        final = f"{changes}/epoch={epoch_id}"
+        if publish.path_exists(spark, final):
+            return  # a replayed epoch that was already committed
+        staging = f"{work_dir.rstrip('/')}/_staging/epoch={epoch_id}-{uuid.uuid4().hex}"
+        batch.withColumn("epoch", F.lit(epoch_id).cast("bigint")).write.parquet(staging)
+        publish.commit_folder(spark, staging, final)
 
     query = (pair_counts(stream).writeStream.outputMode("update")
              .foreachBatch(write_epoch)

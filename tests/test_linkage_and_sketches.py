@@ -116,8 +116,8 @@ def test_name_matching_resolves_case_and_typos(spark):
 def test_register_reads_once_for_synthesis(spark, sf001, tmp_path):
     from terrastat.sinks import export
     reg = Register.read(spark, sf001)
-    figures = export.synthesis_report(reg, str(tmp_path), "2024-12-31").first()
-    shares = spark.read.json(str(tmp_path / "run_date=2024-12-31" / "type_share"))
+    figures = export.synthesis_report(reg, str(tmp_path), "2024-12-31", run_id="t").first()
+    shares = spark.read.json(str(tmp_path / "run_date=2024-12-31" / "run=t" / "type_share"))
     assert shares.agg(F.sum("sites")).first()[0] == figures.total_sites
     assert "site_type" in shares.columns
 
@@ -125,8 +125,8 @@ def test_register_reads_once_for_synthesis(spark, sf001, tmp_path):
 def test_bundle_export_round_trip(spark, sf0001, tmp_path):
     from terrastat.sinks import export
     reg = Register.read(spark, sf0001)
-    staff = export.report_bundle_export(reg, str(tmp_path), "2024-12-31")
-    folder = tmp_path / "run_date=2024-12-31"
+    staff = export.report_bundle_export(reg, str(tmp_path), "2024-12-31", run_id="t")
+    folder = tmp_path / "run_date=2024-12-31" / "run=t"
     read_back = spark.read.option("header", True).option("escape", '"').csv(
         str(folder / "staff"))
     assert read_back.columns == ["last_name", "first_name", "gender", "corps", "grade", "job",
@@ -155,3 +155,15 @@ def test_search_page_json_keeps_nulls(spark, sf001, tmp_path):
             for line in f.read_text().splitlines()]
     assert meta == [{"total": rows.first().total, "pages": rows.first().pages, "page": 1,
                      "per_page": 25}]
+
+
+def test_exports_never_replace_earlier_output(spark, sf0001, tmp_path):
+    import pytest
+    from terrastat.sinks import export
+    reg = Register.read(spark, sf0001)
+    export.synthesis_report(reg, str(tmp_path), "2024-12-31", run_id="a")
+    with pytest.raises(Exception):
+        export.synthesis_report(reg, str(tmp_path), "2024-12-31", run_id="a")
+    export.synthesis_report(reg, str(tmp_path), "2024-12-31")
+    runs = sorted(p.name for p in (tmp_path / "run_date=2024-12-31").iterdir())
+    assert len(runs) == 2 and "run=a" in runs
