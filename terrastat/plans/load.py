@@ -267,8 +267,11 @@ def register_full_refresh(spark: SparkSession, site_feed: DataFrame, staff_feed:
     under a new version; readers switch only when the pointer moves.
     """
     checkpoint_dir(spark)
-    site_clean = feeds.site_feed_clean(site_feed).checkpoint(eager=True)
-    staff_clean = feeds.staff_feed_clean(staff_feed).checkpoint(eager=True)
+    # Each feed is de-duplicated once; clean rows and rejects are split from that one result.
+    site_flagged = feeds.flag_site_lines(site_feed).checkpoint(eager=True)
+    staff_flagged = feeds.flag_staff_lines(staff_feed).checkpoint(eager=True)
+    site_clean = feeds.clean_site_lines(site_flagged)
+    staff_clean = feeds.clean_staff_lines(staff_flagged).checkpoint(eager=True)
 
     areas = area_dimension(site_clean, department)
     pub.publish(areas, target, "areas", version)
@@ -278,8 +281,8 @@ def register_full_refresh(spark: SparkSession, site_feed: DataFrame, staff_feed:
     pub.publish(site_table(site_rows, loaded_at), target, "sites", version)
     sites = pub.read_published(spark, target, "sites")
 
-    pub.publish(feeds.site_feed_rejects(site_feed), target, "site_rejects", version)
-    pub.publish(feeds.staff_feed_rejects(staff_feed), target, "staff_rejects", version)
+    pub.publish(feeds.rejected_site_lines(site_flagged), target, "site_rejects", version)
+    pub.publish(feeds.rejected_staff_lines(staff_flagged), target, "staff_rejects", version)
 
     dup_count = staff_number_duplicates(staff_clean).count()
     staff_rows = staff_load(staff_clean, sites)

@@ -31,11 +31,22 @@ def _site_name_missing() -> Column:
     return (name == "") | is_missing_token(name)
 
 
-def site_feed_clean(site_feed: DataFrame) -> DataFrame:
-    """Distinct site lines with a usable site name, trimmed and renamed to register fields."""
-    lines = distinct_lines(site_feed).where(~_site_name_missing())
+REJECT = "__reject_reason"
+
+
+def flag_site_lines(site_feed: DataFrame) -> DataFrame:
+    """Distinct site lines with the reason each one cannot be loaded (NULL when it can).
+
+    One de-duplication serves both the clean rows and the rejects; checkpoint the result when
+    both are needed, so the feed is shuffled once.
+    """
+    return distinct_lines(site_feed).withColumn(
+        REJECT, F.when(_site_name_missing(), F.lit("missing site name")))
+
+
+def clean_site_lines(flagged: DataFrame) -> DataFrame:
     area = uni_trim("area_name")
-    return lines.select(
+    return flagged.where(F.col(REJECT).isNull()).select(
         "batch_id", "line_no",
         uni_trim("site_name").alias("site_name"),
         uni_trim("site_type").alias("site_type"),
@@ -50,11 +61,19 @@ def site_feed_clean(site_feed: DataFrame) -> DataFrame:
     )
 
 
+def rejected_site_lines(flagged: DataFrame) -> DataFrame:
+    return flagged.where(F.col(REJECT).isNotNull()).select(
+        "batch_id", "line_no", "site_name", F.col(REJECT).alias("reason"))
+
+
+def site_feed_clean(site_feed: DataFrame) -> DataFrame:
+    """Distinct site lines with a usable site name, trimmed and renamed to register fields."""
+    return clean_site_lines(flag_site_lines(site_feed))
+
+
 def site_feed_rejects(site_feed: DataFrame) -> DataFrame:
     """Distinct site lines without a usable site name ('' or 'nan' once trimmed)."""
-    return (distinct_lines(site_feed).where(_site_name_missing())
-            .select("batch_id", "line_no", "site_name",
-                    F.lit("missing site name").alias("reason")))
+    return rejected_site_lines(flag_site_lines(site_feed))
 
 
 def _staff_reject_reason() -> Column:
@@ -62,11 +81,14 @@ def _staff_reject_reason() -> Column:
             .when(uni_trim("last_name") == "", F.lit("missing last name")))
 
 
-def staff_feed_clean(staff_feed: DataFrame) -> DataFrame:
-    """Distinct staff lines with a staff number and a last name, trimmed field by field."""
-    lines = distinct_lines(staff_feed).where(_staff_reject_reason().isNull())
+def flag_staff_lines(staff_feed: DataFrame) -> DataFrame:
+    """Distinct staff lines with the reason each one cannot be loaded (NULL when it can)."""
+    return distinct_lines(staff_feed).withColumn(REJECT, _staff_reject_reason())
+
+
+def clean_staff_lines(flagged: DataFrame) -> DataFrame:
     specialty = uni_trim("specialty")
-    return lines.select(
+    return flagged.where(F.col(REJECT).isNull()).select(
         "batch_id", "line_no",
         uni_trim("staff_no").alias("staff_no"),
         uni_trim("last_name").alias("last_name"),
@@ -80,11 +102,19 @@ def staff_feed_clean(staff_feed: DataFrame) -> DataFrame:
     )
 
 
+def rejected_staff_lines(flagged: DataFrame) -> DataFrame:
+    return flagged.where(F.col(REJECT).isNotNull()).select(
+        "batch_id", "line_no", "staff_no", "last_name", F.col(REJECT).alias("reason"))
+
+
+def staff_feed_clean(staff_feed: DataFrame) -> DataFrame:
+    """Distinct staff lines with a staff number and a last name, trimmed field by field."""
+    return clean_staff_lines(flag_staff_lines(staff_feed))
+
+
 def staff_feed_rejects(staff_feed: DataFrame) -> DataFrame:
     """Distinct staff lines lacking a staff number or, failing that, a last name."""
-    reason = _staff_reject_reason()
-    return (distinct_lines(staff_feed).where(reason.isNotNull())
-            .select("batch_id", "line_no", "staff_no", "last_name", reason.alias("reason")))
+    return rejected_staff_lines(flag_staff_lines(staff_feed))
 
 
 # Reference SQL of the cleaning steps, over the tables ``site_feed`` and ``staff_feed``.
