@@ -33,7 +33,8 @@ def batch_rows(feed: DataFrame, feed_name: str) -> DataFrame:
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"))
     batch_date = F.try_to_date(F.substring("batch_id", 2, 8), "yyyyMMdd")
-    deadline = batch_date.cast("timestamp") + F.make_interval(days=F.lit(LATE_AFTER_DAYS))
+    # Midnight UTC of the batch date plus the grace days, independent of the session time zone.
+    deadline = F.timestamp_seconds((F.unix_date(batch_date) + LATE_AFTER_DAYS) * 86400)
     return per_batch.select(
         F.lit(feed_name).alias("feed"), "batch_id", batch_date.alias("batch_date"), "lines",
         "rows", (F.col("rows") - F.col("lines")).alias("repeated_rows"),

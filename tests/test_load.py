@@ -115,3 +115,33 @@ def test_stream_restart_counts_once(spark, sf0001, tmp_path):
     assert sorted(again.collect()) == rows
     assert_same(again, duck(sf0001), site_counts.STAFF_FEED_STREAM_SITE_COUNTS_SQL,
                 ordered=False)
+
+
+def test_ledger_flags_late_batches_in_any_time_zone(spark, data_root):
+    from terrastat.tables import read_table
+    data_dir = f"{data_root}/sf0.1"
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "Pacific/Honolulu", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            rows = ledger.feed_batch_ledger(read_table(spark, data_dir, "site_feed"),
+                                            read_table(spark, data_dir, "staff_feed"))
+            assert sorted((r.feed, r.batch_id, r.late) for r in rows.collect()) == sorted(
+                (r[0], r[1], r[8]) for r in duck(data_dir).execute(
+                    ledger.FEED_BATCH_LEDGER_SQL).fetchall())
+            assert rows.where("late").count() > 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_pending_rows_skip_recorded_batches(spark, sf0001, tmp_path):
+    from terrastat.tables import read_table
+    site_feed = read_table(spark, sf0001, "site_feed")
+    staff_feed = read_table(spark, sf0001, "staff_feed")
+    root = str(tmp_path / "ledger")
+    recorded = ledger.update_ledger(spark, root, site_feed.limit(0), staff_feed)
+    assert ledger.pending_rows(staff_feed, recorded, "staff").count() == 0
+    assert ledger.pending_rows(site_feed, recorded, "site").count() == site_feed.count()
+    recorded = ledger.update_ledger(spark, root, site_feed, staff_feed)
+    assert ledger.pending_rows(site_feed, recorded, "site").count() == 0
+    assert recorded.count() == recorded.select("feed", "batch_id").distinct().count()

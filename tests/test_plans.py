@@ -54,3 +54,27 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_filters_reach_the_scan(spark, sf001):
     text = plan_text(jobs.sites_of_type(spark, sf001))
     assert "PushedFilters: [IsNotNull(site_type), EqualTo(site_type,daara)]" in text
+
+
+def test_hot_site_is_split_by_adaptive_skew_join(spark, no_broadcast):
+    from terrastat.operators.joins import staff_with_site
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # A third of all staff rows at site 1, the rest spread over 200 sites.
+        staff = spark.range(0, 30000).selectExpr(
+            "id AS staff_id", "CASE WHEN id % 3 = 0 THEN 1 ELSE id % 200 + 2 END AS site_id",
+            "concat('name', id) AS last_name")
+        sites = spark.range(1, 203).selectExpr("id AS site_id", "concat('site ', id) AS site_name")
+        out = staff_with_site(staff, sites, "site_name")
+        assert len(out.collect()) == 30000
+        final = out._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" in final
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
