@@ -68,7 +68,7 @@ def site_duplicate_groups(sites: DataFrame) -> DataFrame:
 
 # ---- approximate resolution of typed site names -------------------------------------------
 
-SIMILARITY_THRESHOLD = 0.9
+SIMILARITY_THRESHOLD = 0.8
 BLOCKING_GRAMS = 3
 
 
@@ -80,6 +80,26 @@ def _trigrams(norm: str) -> F.Column:
         lambda i: F.substring(c, i, 3)))
 
 
+def _words(norm: str) -> F.Column:
+    return F.array_distinct(F.filter(F.split(F.col(norm), " "), lambda t: F.length(t) > 0))
+
+
+def name_similarity(a: str, b: str) -> F.Column:
+    """Similarity of two normalised names, 0 when their numbers differ.
+
+    Words the names share ('école', 'élémentaire', …) are set aside and the edit distance is
+    taken between the remaining words, relative to the longer remainder: a shared type prefix
+    cannot make two different places look alike.
+    """
+    rest_a = F.array_join(F.array_except(_words(a), _words(b)), " ")
+    rest_b = F.array_join(F.array_except(_words(b), _words(a)), " ")
+    longer = F.greatest(F.length(rest_a), F.length(rest_b), F.lit(1))
+    same_numbers = (F.regexp_extract_all(F.col(a), F.lit(r"(\d+)"), 1)
+                    == F.regexp_extract_all(F.col(b), F.lit(r"(\d+)"), 1))
+    score = F.lit(1.0) - F.levenshtein(rest_a, rest_b) / longer
+    return F.when(same_numbers, score).otherwise(F.lit(0.0))
+
+
 def staff_site_name_matching(staff_feed: DataFrame, site_feed: DataFrame,
                              threshold: float = SIMILARITY_THRESHOLD,
                              blocking_grams: int = BLOCKING_GRAMS) -> DataFrame:
@@ -88,13 +108,14 @@ def staff_site_name_matching(staff_feed: DataFrame, site_feed: DataFrame,
     1. exact match of the normalised name (case, accents, inner spaces ignored), the last site
        of a name winning as in the load;
     2. otherwise candidates are the sites sharing one of the typed name's ``blocking_grams``
-       rarest character trigrams (rarest among site names), scored by
-       1 − edit distance / longer length on the normalised names; the best score at or above
-       ``threshold`` wins (ties: larger site id). Rare trigrams sit in the distinctive part of
-       a name (the place), so a generic prefix ('école élémentaire') never forms a block.
+       rarest character trigrams (rarest among site names), scored by ``name_similarity``; the
+       best score at or above ``threshold`` wins; when several sites share the best score the
+       name is reported as 'ambiguous' and left unresolved. Rare trigrams sit in the
+       distinctive part of a name (the place), so a generic prefix never forms a block.
 
     One row per unresolved typed name other than 'nan': site_name, lines, matched_site_id,
-    matched_site_name, similarity, method ('normalised', 'similar', or NULL if none qualifies).
+    matched_site_name, similarity, method ('normalised', 'similar', 'ambiguous', or NULL when
+    no site qualifies).
     """
     site_clean = feeds.site_feed_clean(site_feed)
     staff_clean = feeds.staff_feed_clean(staff_feed)
@@ -122,19 +143,23 @@ def staff_site_name_matching(staff_feed: DataFrame, site_feed: DataFrame,
     candidates = blocks.join(site_grams.select(
         "gram", F.col("site_id").alias("c_id"), F.col("site_name").alias("c_name"),
         F.col("norm").alias("c_norm")), on="gram").dropDuplicates(["site_name", "c_id"])
-    longer = F.greatest(F.length("norm"), F.length("c_norm"))
-    scored = candidates.withColumn(
-        "score", F.lit(1.0) - F.levenshtein("norm", "c_norm") / longer)
-    best = (scored.where(F.col("score") >= threshold).groupBy("site_name")
-            .agg(F.max_by(F.struct("c_id", "c_name", "score"),
-                          F.struct("score", "c_id")).alias("b")))
+    scored = candidates.withColumn("score", name_similarity("norm", "c_norm"))
+    qualified = scored.where(F.col("score") >= threshold)
+    top = qualified.groupBy("site_name").agg(F.max("score").alias("top"))
+    best = (qualified.join(top, on="site_name").where(F.col("score") == F.col("top"))
+            .groupBy("site_name")
+            .agg(F.count(F.lit(1)).alias("ties"),
+                 F.max_by(F.struct("c_id", "c_name", "score"), "c_id").alias("b")))
+    unique = F.col("ties") == 1
 
     out = exact.join(best, on="site_name", how="left")
     return out.select(
         "site_name", "lines",
-        F.coalesce(F.col("m.site_id"), F.col("b.c_id")).alias("matched_site_id"),
-        F.coalesce(F.col("m.site_name"), F.col("b.c_name")).alias("matched_site_name"),
+        F.coalesce(F.col("m.site_id"), F.when(unique, F.col("b.c_id"))).alias("matched_site_id"),
+        F.coalesce(F.col("m.site_name"), F.when(unique, F.col("b.c_name")))
+        .alias("matched_site_name"),
         F.when(F.col("m").isNotNull(), F.lit(1.0)).otherwise(F.col("b.score"))
         .alias("similarity"),
         F.when(F.col("m").isNotNull(), F.lit("normalised"))
-        .when(F.col("b").isNotNull(), F.lit("similar")).alias("method"))
+        .when(unique, F.lit("similar"))
+        .when(F.col("b").isNotNull(), F.lit("ambiguous")).alias("method"))

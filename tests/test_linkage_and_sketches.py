@@ -167,3 +167,17 @@ def test_exports_never_replace_earlier_output(spark, sf0001, tmp_path):
     export.synthesis_report(reg, str(tmp_path), "2024-12-31")
     runs = sorted(p.name for p in (tmp_path / "run_date=2024-12-31").iterdir())
     assert len(runs) == 2 and "run=a" in runs
+
+
+def test_name_matching_leaves_ties_unresolved(spark):
+    from datetime import datetime
+    from terrastat.schemas import SITE_FEED, STAFF_FEED
+    at = datetime(2024, 5, 2)
+    # Made-up feed rows: the typed name is one letter away from two different sites.
+    sites = [("S1", i + 2, at, n, "elementaire", "Mama", "Tivaro", "", "", "", "", "", "")
+             for i, n in enumerate(["École élémentaire Kabala", "École élémentaire Kabali"])]
+    staff = [("P1", 2, at, "1/A", "N", "P", "F", "École élémentaire Kabalu", "", "", "", "", "", "",
+              "", "")]
+    row = matching.staff_site_name_matching(spark.createDataFrame(staff, STAFF_FEED),
+                                            spark.createDataFrame(sites, SITE_FEED)).first()
+    assert row.method == "ambiguous" and row.matched_site_id is None
