@@ -176,8 +176,8 @@ def test_name_matching_leaves_ties_unresolved(spark):
     # Made-up feed rows: the typed name is one letter away from two different sites.
     sites = [("S1", i + 2, at, n, "elementaire", "Mama", "Tivaro", "", "", "", "", "", "")
              for i, n in enumerate(["École élémentaire Kabala", "École élémentaire Kabali"])]
-    staff = [("P1", 2, at, "1/A", "N", "P", "F", "École élémentaire Kabalu", "", "", "", "", "", "",
-              "", "")]
+    staff = [("P1", 2, at, "1/A", "N", "P", "F", "École élémentaire Kabalu", "", "", "", "", "",
+              "", "", "")]
     row = matching.staff_site_name_matching(spark.createDataFrame(staff, STAFF_FEED),
                                             spark.createDataFrame(sites, SITE_FEED)).first()
     assert row.method == "ambiguous" and row.matched_site_id is None

@@ -82,8 +82,8 @@ def test_staff_table_written_when_numbers_are_unique(spark, tmp_path):
     # Made-up feed rows for the test.
     site_rows = [("S20240501-0", 2, at, " École A ", "elementaire", "Mama", "Tivaro", "", "Public",
                   "", "Dir A", "77 1", ""),
-                 ("S20240501-0", 3, at, "École B", "elementaire", "mama", "Garlo", "", "Privé", "",
-                  "", "", "")]
+                 ("S20240501-0", 3, at, "École B", "elementaire", "mama", "Garlo", "", "Privé",
+                  "", "", "", "")]
     staff_rows = [("P20240501-0", 2, at, "1/A", "DIOP", "Awa", "F", "École A", "", "", "", "", "",
                    "", "", ""),
                   ("P20240501-0", 3, at, "2/B", "FALL", "Ali", "M", "Ailleurs", "", "", "", "", "",
@@ -145,3 +145,29 @@ def test_pending_rows_skip_recorded_batches(spark, sf0001, tmp_path):
     recorded = ledger.update_ledger(spark, root, site_feed, staff_feed)
     assert ledger.pending_rows(site_feed, recorded, "site").count() == 0
     assert recorded.count() == recorded.select("feed", "batch_id").distinct().count()
+
+
+def test_stream_resumes_across_files_without_double_counting(spark, sf0001, tmp_path):
+    import shutil
+    from pyspark.sql import functions as F
+    feed = spark.read.parquet(f"{sf0001}/staff_feed.parquet")
+    batches = sorted(r.batch_id for r in feed.select("batch_id").distinct().collect())
+    first = feed.where(F.col("batch_id") == batches[0])
+    # the second file repeats a slice of the first one's lines: they must count once
+    second = feed.where(F.col("batch_id") != batches[0]).unionByName(first.limit(50))
+    staging = tmp_path / "staging"
+    first.coalesce(1).write.parquet(str(staging / "a"))
+    second.coalesce(1).write.parquet(str(staging / "b"))
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def part(name):
+        return next(p for p in (staging / name).iterdir() if p.name.endswith(".parquet"))
+
+    shutil.copy(part("a"), inbox / "feed-1.parquet")
+    work = str(tmp_path / "work")
+    site_counts.run_site_counts(spark, str(inbox), "*.parquet", work)
+    shutil.copy(part("b"), inbox / "feed-2.parquet")
+    site_counts.run_site_counts(spark, str(inbox), "*.parquet", work)
+    got = site_counts.site_counts(spark, work)
+    assert_same(got, duck(sf0001), site_counts.STAFF_FEED_STREAM_SITE_COUNTS_SQL, ordered=False)
