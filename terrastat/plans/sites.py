@@ -230,9 +230,16 @@ WHERE s.coord_x IS NOT NULL AND s.coord_y IS NOT NULL
 """
 
 
-def default_site_selection(reg: Register) -> DataFrame:
+SHEET_SAMPLE_EVERY = 97
+
+
+def sample_sites(col: str = "site_id") -> Column:
     """The printable-sheet sample of sites: every site whose id is a multiple of 97."""
-    return reg.sites.select("site_id").where(F.col("site_id") % 97 == 0)
+    return F.col(col) % SHEET_SAMPLE_EVERY == 0
+
+
+def default_site_selection(reg: Register) -> DataFrame:
+    return reg.sites.select("site_id").where(sample_sites())
 
 
 def _ids(ids: DataFrame | list[int], name: str, spark) -> DataFrame:
@@ -241,11 +248,17 @@ def _ids(ids: DataFrame | list[int], name: str, spark) -> DataFrame:
     return spark.createDataFrame([(int(i),) for i in ids], f"{name} bigint").distinct()
 
 
+def select_by_ids(df: DataFrame, key: str, ids: DataFrame | list[int] | None,
+                  default: Column) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in ``ids`` (a semi-join), or matching ``default``."""
+    if ids is None:
+        return df.where(default)
+    return df.join(_ids(ids, key, df.sparkSession), on=key, how="left_semi")
+
+
 def site_detail(reg: Register, site_ids: DataFrame | list[int] | None = None) -> DataFrame:
     """Full records of the given sites with area name and district (a semi-join on the ids)."""
-    ids = _ids(default_site_selection(reg) if site_ids is None else site_ids, "site_id",
-               reg.sites.sparkSession)
-    sites = reg.sites.join(ids, on="site_id", how="left_semi")
+    sites = select_by_ids(reg.sites, "site_id", site_ids, sample_sites())
     return with_area(sites, reg.areas, "area_name", "district", spread_by=None).select(
         *columns(SITE), "area_name", "district")
 
@@ -291,9 +304,7 @@ SHEET_COLUMNS = ["site_id", "staff_id", "staff_no", "last_name", "first_name", "
 
 def site_roster_sheet(reg: Register, site_ids: DataFrame | list[int] | None = None) -> DataFrame:
     """Printable staff sheet per site, ordered by corps, grade and name (NULL first)."""
-    ids = _ids(default_site_selection(reg) if site_ids is None else site_ids, "site_id",
-               reg.staff.sparkSession)
-    staff = reg.staff.join(ids, on="site_id", how="left_semi")
+    staff = select_by_ids(reg.staff, "site_id", site_ids, sample_sites())
     return staff.select(*SHEET_COLUMNS).orderBy(
         "site_id", F.asc_nulls_first("corps"), F.asc_nulls_first("grade"), "last_name",
         "first_name", "staff_id")

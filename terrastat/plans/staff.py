@@ -19,6 +19,7 @@ from ..operators.ranking import top_k
 from ..schemas import STAFF, columns
 from ..tables import Register
 from . import sql_text as q
+from .sites import select_by_ids
 
 NAME_ORDER = ["last_name", "first_name", "staff_id"]
 
@@ -380,21 +381,17 @@ GROUP BY a.district HAVING sum(s.n) > 0 ORDER BY staff DESC, district
 """
 
 
-def default_staff_selection(reg: Register) -> DataFrame:
+DETAIL_SAMPLE_EVERY = 1009
+
+
+def sample_staff(col: str = "staff_id") -> Column:
     """The detail-sheet sample of staff: every staff whose id is a multiple of 1009."""
-    return reg.staff.select("staff_id").where(F.col("staff_id") % 1009 == 0)
+    return F.col(col) % DETAIL_SAMPLE_EVERY == 0
 
 
 def staff_detail(reg: Register, staff_ids: DataFrame | list[int] | None = None) -> DataFrame:
     """Full staff records of the given ids with site name, type, status, area and district."""
-    if staff_ids is None:
-        ids = default_staff_selection(reg)
-    elif isinstance(staff_ids, DataFrame):
-        ids = staff_ids.select("staff_id").distinct()
-    else:
-        ids = reg.staff.sparkSession.createDataFrame([(int(i),) for i in staff_ids],
-                                                     "staff_id bigint")
-    rows = reg.staff.join(ids, on="staff_id", how="left_semi")
+    rows = select_by_ids(reg.staff, "staff_id", staff_ids, sample_staff())
     sites = reg.sites.select("site_id", "site_name", "site_type",
                              F.col("status").alias("site_status"), "area_id")
     site_dim = with_area(sites, reg.areas, "area_name", "district", spread_by=None).drop(
