@@ -18,20 +18,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NULL_KEY_SPREAD = 64
+MIN_NULL_KEY_SPREAD = 64
 _SALT = "__null_key_salt"
 
 
+def null_key_spread(spark) -> int:
+    """Salt values for NULL keys: as many as the session's shuffle partitions (at least 64), so
+    NULL-key rows spread like any other key however large the table."""
+    return max(MIN_NULL_KEY_SPREAD, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def left_lookup(fact: DataFrame, dim: DataFrame, key: str, spread_by: str | Column | None = None,
-                buckets: int = NULL_KEY_SPREAD) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """Left join ``fact`` to ``dim`` on the column ``key`` present in both.
 
     ``dim`` must be unique on ``key`` (a dimension, or a pre-aggregate keyed by it). When
     ``spread_by`` is given, fact rows with a NULL key are salted by a hash of that column so a
-    shuffle join spreads them over ``buckets`` tasks; matching rows keep salt 0 on both sides.
+    shuffle join spreads them over ``buckets`` tasks (default ``null_key_spread``); matching
+    rows keep salt 0 on both sides.
     """
     if spread_by is None:
         return fact.join(dim, on=key, how="left")
+    buckets = buckets or null_key_spread(fact.sparkSession)
     spread = F.col(spread_by) if isinstance(spread_by, str) else spread_by
     salt = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(spread), F.lit(buckets)) + 1
                   ).otherwise(F.lit(0))
