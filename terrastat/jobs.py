@@ -406,7 +406,8 @@ def site_load(spark: SparkSession, data_dir: str, target: str | None = None) ->
 def staff_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Loaded staff lines; the staff table is published only when no staff number repeats."""
     staff_clean = _staff_clean(spark, data_dir)
-    rows = load.staff_load(staff_clean, _site_rows(spark, data_dir)).checkpoint(eager=True)
+    sites = load.site_ids(_site_clean(spark, data_dir))
+    rows = load.staff_load(staff_clean, sites).checkpoint(eager=True)
     if load.staff_number_duplicates(staff_clean).limit(1).count() == 0:
         publish.publish(load.staff_table(rows), _register_target(spark, data_dir, target),
                         "staff", load.new_version())

@@ -92,6 +92,13 @@ def site_load(site_clean: DataFrame, areas: DataFrame) -> DataFrame:
         *SITE_LOAD_COLUMNS)
 
 
+def site_ids(site_clean: DataFrame) -> DataFrame:
+    """(site_id, site_name) of kept site lines: the ids ``site_load`` gives, without resolving
+    areas — all that name-to-site resolution needs."""
+    return sequential_ids(site_clean.select("batch_id", "line_no", "site_name"),
+                          ["batch_id", "line_no"], "site_id").select("site_id", "site_name")
+
+
 def site_table(site_rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """``site_load`` rows conformed to the register's site schema (absent columns NULL)."""
     stamp = F.lit(loaded_at or datetime.now(timezone.utc)).cast("timestamp")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import text
 from ..session import checkpoint_dir
 from ..sources import feeds
-from .load import area_dimension, site_load, site_name_index
+from .load import site_ids, site_name_index
 from .load import staff_unresolved_sites as unresolved_names
 
 MIN_CONTACT_DIGITS = 7
@@ -121,7 +121,7 @@ def staff_site_name_matching(staff_feed: DataFrame, site_feed: DataFrame,
     staff_clean = feeds.staff_feed_clean(staff_feed)
     names = unresolved_names(staff_clean, site_clean).where(
         ~text.is_missing_token("site_name"))
-    sites = site_load(site_clean, area_dimension(site_clean)).select("site_id", "site_name")
+    sites = site_ids(site_clean)
     index = site_name_index(sites).withColumn("norm", text.normalise_name("site_name"))
 
     # 1. normalised exact match
