@@ -181,3 +181,18 @@ def test_name_matching_leaves_ties_unresolved(spark):
     row = matching.staff_site_name_matching(spark.createDataFrame(staff, STAFF_FEED),
                                             spark.createDataFrame(sites, SITE_FEED)).first()
     assert row.method == "ambiguous" and row.matched_site_id is None
+
+
+def test_composite_views_agree(spark, sf001):
+    from terrastat.plans import composite
+    reg = composite.shared_register(Register.read(spark, sf001))
+    try:
+        dash = composite.dashboard_view(reg)
+        total = dash["overview"].first().total_sites
+        assert dash["sites_by_type"].agg(F.sum("sites")).first()[0] == total
+        summary = composite.synthesis_view(reg)
+        assert summary["key_figures"].first().total_sites == total
+        assert summary["type_share"].agg(F.sum("sites")).first()[0] == total
+    finally:
+        for df in (reg.areas, reg.sites, reg.staff):
+            df.unpersist()
