@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import codes, text
 from ..operators.joins import staff_with_site, with_area
-from ..plans import reports
+from ..plans import composite
 from ..plans.sites import site_filter
 from ..tables import Register
 
@@ -98,11 +98,10 @@ def synthesis_report(reg: Register, root: str, run_date: date | str,
     so their totals agree.
     """
     folder = run_folder(root, run_date, run_id)
-    figures = reports.report_key_figures(reg)
-    export_json(figures, f"{folder}/key_figures")
-    export_json(reports.report_type_share(reg), f"{folder}/type_share")
-    export_json(reports.report_top_areas(reg), f"{folder}/top_areas")
-    return figures
+    sections = composite.synthesis_view(reg)
+    for name, df in sections.items():
+        export_json(df, f"{folder}/{name}")
+    return sections["key_figures"]
 
 
 # Column headers of the site export, in output order.
