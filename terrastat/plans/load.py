@@ -339,7 +339,7 @@ def full_refresh_from_folder(spark: SparkSession, data_dir: str, target: str | N
 
 
 
-# ---- reference SQL over ``site_feed``, ``staff_feed`` and ``areas`` ------------------------
+# ---- defining SQL over ``site_feed``, ``staff_feed`` and ``areas`` ------------------------
 
 _SITE_CLEAN = f"site_clean AS ({feeds.SITE_FEED_CLEAN_SQL})"
 _STAFF_CLEAN = f"staff_clean AS ({feeds.STAFF_FEED_CLEAN_SQL})"

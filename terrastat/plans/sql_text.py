@@ -1,6 +1,6 @@
-"""Pieces of portable SQL text used to write the reference SQL kept beside each report.
+"""Pieces of portable SQL text used to write the defining SQL kept beside each report.
 
-The reference SQL states, in plain SQL over the tables ``areas``, ``sites`` and ``staff``, what a
+The defining SQL states, in plain SQL over the tables ``areas``, ``sites`` and ``staff``, what a
 report returns; tests run it in an embedded SQL engine and compare with the Spark result.
 """
 

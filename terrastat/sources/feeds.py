@@ -117,7 +117,7 @@ def staff_feed_rejects(staff_feed: DataFrame) -> DataFrame:
     return rejected_staff_lines(flag_staff_lines(staff_feed))
 
 
-# Reference SQL of the cleaning steps, over the tables ``site_feed`` and ``staff_feed``.
+# Defining SQL of the cleaning steps, over the tables ``site_feed`` and ``staff_feed``.
 def _t(expr: str) -> str:
     from ..plans.sql_text import trim_sql
     return trim_sql(expr)

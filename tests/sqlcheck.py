@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same Parquet tables."""
+"""Compare a Spark result with defining SQL run by DuckDB over the same Parquet tables."""
 
 import math
 import os

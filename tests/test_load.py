@@ -1,4 +1,4 @@
-"""The register load: every stage against its reference SQL, the full refresh and its guards."""
+"""The register load: every stage against its defining SQL, the full refresh and its guards."""
 
 import pytest
 
