@@ -56,10 +56,6 @@ def area_attrs(areas: DataFrame, *cols: str) -> DataFrame:
     return areas.select("area_id", *cols)
 
 
-def site_attrs(sites: DataFrame, *cols: str) -> DataFrame:
-    return sites.select("site_id", *cols)
-
-
 def with_area(sites: DataFrame, areas: DataFrame, *cols: str,
               spread_by: str | None = "site_id") -> DataFrame:
     """Sites with the given area columns (NULL when the area is missing or unknown)."""

@@ -395,9 +395,6 @@ def site_filter(search: str | None = None, site_type: str | None = None,
 # Listing columns: the site record without its timestamp, coordinates last.
 LISTING_COLUMNS = [c for c in columns(SITE, exclude=("created_at", "coord_x", "coord_y"))] + [
     "coord_x", "coord_y"]
-LISTING_DEFAULTS = dict(search="ka", site_type="elementaire", area_id="", status="public",
-                        page=2, per_page=50)
-
 
 def site_listing_page(reg: Register, search: str = "ka", site_type: str = "elementaire",
                       area_id: str = "", status: str = "public", page: int = 2,
