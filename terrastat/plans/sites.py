@@ -396,6 +396,7 @@ def site_filter(search: str | None = None, site_type: str | None = None,
 LISTING_COLUMNS = [c for c in columns(SITE, exclude=("created_at", "coord_x", "coord_y"))] + [
     "coord_x", "coord_y"]
 
+
 def site_listing_page(reg: Register, search: str = "ka", site_type: str = "elementaire",
                       area_id: str = "", status: str = "public", page: int = 2,
                       per_page: int = 50) -> DataFrame:
