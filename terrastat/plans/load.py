@@ -195,12 +195,15 @@ def register_integrity_checks(reg: Register) -> DataFrame:
 
 REGISTER_INTEGRITY_CHECKS_SQL = """
 SELECT 'areas' AS table_name, 'not_null' AS check_name, 'area_name' AS column_name,
-       count_if(area_name IS NULL) AS violations FROM areas
+       count(CASE WHEN area_name IS NULL THEN 1 END) AS violations FROM areas
 UNION ALL SELECT 'areas', 'unique', 'area_name', count(*) FROM
   (SELECT area_name FROM areas WHERE area_name IS NOT NULL GROUP BY area_name HAVING count(*) > 1)
-UNION ALL SELECT 'sites', 'not_null', 'site_name', count_if(site_name IS NULL) FROM sites
-UNION ALL SELECT 'staff', 'not_null', 'last_name', count_if(last_name IS NULL) FROM staff
-UNION ALL SELECT 'staff', 'not_null', 'first_name', count_if(first_name IS NULL) FROM staff
+UNION ALL SELECT 'sites', 'not_null', 'site_name',
+                 count(CASE WHEN site_name IS NULL THEN 1 END) FROM sites
+UNION ALL SELECT 'staff', 'not_null', 'last_name',
+                 count(CASE WHEN last_name IS NULL THEN 1 END) FROM staff
+UNION ALL SELECT 'staff', 'not_null', 'first_name',
+                 count(CASE WHEN first_name IS NULL THEN 1 END) FROM staff
 UNION ALL SELECT 'staff', 'unique', 'staff_no', count(*) FROM
   (SELECT staff_no FROM staff WHERE staff_no IS NOT NULL GROUP BY staff_no HAVING count(*) > 1)
 """

@@ -53,12 +53,13 @@ def overview_stats(reg: Register) -> DataFrame:
 
 
 OVERVIEW_STATS_SQL = f"""
-WITH s AS (SELECT count(*) AS total_sites, count_if({q.PUBLIC}) AS public_sites,
-                  count_if({q.PRIVATE}) AS private_sites, count_if({q.COMMUNITY}) AS community_sites
+WITH s AS (SELECT count(*) AS total_sites, {q.N_PUBLIC} AS public_sites,
+                  {q.N_PRIVATE} AS private_sites, {q.N_COMMUNITY} AS community_sites
            FROM sites),
-     p AS (SELECT count(*) AS total_staff, count_if({q.MALE}) AS male_staff,
-                  count_if({q.FEMALE}) AS female_staff,
-                  count_if(site_id IS NOT NULL OR service IS NOT NULL) AS assigned_staff
+     p AS (SELECT count(*) AS total_staff, {q.N_MALE} AS male_staff,
+                  {q.N_FEMALE} AS female_staff,
+                  count(CASE WHEN site_id IS NOT NULL OR service IS NOT NULL THEN 1 END)
+                    AS assigned_staff
            FROM staff),
      a AS (SELECT count(*) AS total_areas FROM areas)
 SELECT total_sites, total_staff, total_areas, public_sites, private_sites, community_sites,

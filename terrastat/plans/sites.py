@@ -38,8 +38,8 @@ def site_type_stats(reg: Register, site_type: str = "moyen_second") -> DataFrame
 
 
 SITE_TYPE_STATS_SQL = f"""
-SELECT 'moyen_second' AS site_type, count(*) AS total, count_if({q.PUBLIC}) AS public,
-       count_if({q.PRIVATE}) AS private, count_if(coord_x IS NOT NULL) AS geolocated
+SELECT 'moyen_second' AS site_type, count(*) AS total, {q.N_PUBLIC} AS public,
+       {q.N_PRIVATE} AS private, {q.N_GEO} AS geolocated
 FROM sites WHERE site_type = 'moyen_second'
 """
 
@@ -63,11 +63,11 @@ def site_stats(reg: Register) -> DataFrame:
 
 SITE_STATS_SQL = f"""
 SELECT count(*) AS total_sites, (SELECT count(*) FROM areas) AS total_areas,
-       count_if({q.PUBLIC}) AS public_sites, count_if({q.PRIVATE}) AS private_sites,
-       count_if({q.COMMUNITY_NARROW}) AS community_sites,
-       count_if(coord_x IS NOT NULL) AS geolocated,
-       count_if(director IS NOT NULL AND director <> '') AS with_director,
-       count_if(contact_1 IS NOT NULL AND contact_1 <> '') AS with_contact
+       {q.N_PUBLIC} AS public_sites, {q.N_PRIVATE} AS private_sites,
+       {q.N_COMMUNITY_NARROW} AS community_sites,
+       {q.N_GEO} AS geolocated,
+       count(CASE WHEN director IS NOT NULL AND director <> '' THEN 1 END) AS with_director,
+       count(CASE WHEN contact_1 IS NOT NULL AND contact_1 <> '' THEN 1 END) AS with_contact
 FROM sites
 """
 
@@ -81,8 +81,8 @@ def site_type_profile(reg: Register) -> DataFrame:
 
 
 SITE_TYPE_PROFILE_SQL = f"""
-SELECT site_type, count(*) AS sites, count_if({q.PUBLIC}) AS public,
-       count_if({q.PRIVATE}) AS private
+SELECT site_type, count(*) AS sites, {q.N_PUBLIC} AS public,
+       {q.N_PRIVATE} AS private
 FROM sites GROUP BY site_type ORDER BY sites DESC, site_type ASC NULLS FIRST
 """
 
@@ -106,10 +106,11 @@ def site_completeness(reg: Register) -> DataFrame:
 
 
 SITE_COMPLETENESS_SQL = f"""
-WITH c AS (SELECT count(*) AS total, count_if(coord_x IS NOT NULL) AS with_coordinates,
-                  count_if(director IS NOT NULL AND director <> '') AS with_director,
-                  count_if(contact_1 IS NOT NULL AND contact_1 <> '') AS with_contact,
-                  count_if(director_email IS NOT NULL AND director_email <> '') AS with_email
+WITH c AS (SELECT count(*) AS total, {q.N_GEO} AS with_coordinates,
+                  {q.count_where("director IS NOT NULL AND director <> ''")} AS with_director,
+                  {q.count_where("contact_1 IS NOT NULL AND contact_1 <> ''")} AS with_contact,
+                  {q.count_where("director_email IS NOT NULL AND director_email <> ''")}
+                    AS with_email
            FROM sites)
 SELECT *, {q.rate_sql('with_coordinates', 'total')} AS coordinates_rate,
        {q.rate_sql('with_director', 'total')} AS director_rate,
@@ -134,10 +135,10 @@ def site_type_analysis(reg: Register) -> DataFrame:
 
 SITE_TYPE_ANALYSIS_SQL = f"""
 WITH {q.SITE_N}
-SELECT site_type, count(*) AS total, count_if({q.PUBLIC}) AS public,
-       count_if({q.PRIVATE}) AS private, count_if({q.COMMUNITY}) AS community,
-       avg(n) AS mean_staff, count_if(coord_x IS NOT NULL) AS geolocated,
-       {q.rate_sql('count_if(coord_x IS NOT NULL)', 'count(*)')} AS geolocated_rate
+SELECT site_type, count(*) AS total, {q.N_PUBLIC} AS public,
+       {q.N_PRIVATE} AS private, {q.N_COMMUNITY} AS community,
+       avg(n) AS mean_staff, {q.N_GEO} AS geolocated,
+       {q.rate_sql(q.N_GEO, 'count(*)')} AS geolocated_rate
 FROM site_n WHERE site_type IS NOT NULL GROUP BY site_type
 """
 
@@ -191,8 +192,8 @@ def site_type_performance(reg: Register) -> DataFrame:
 SITE_TYPE_PERFORMANCE_SQL = f"""
 WITH {q.SITE_N}
 SELECT site_type, count(*) AS sites, avg(n) AS mean_staff,
-       count_if(director IS NOT NULL) AS with_director,
-       {q.rate_sql('count_if(director IS NOT NULL)', 'count(*)')} AS director_rate
+       count(CASE WHEN director IS NOT NULL THEN 1 END) AS with_director,
+       {q.rate_sql('count(CASE WHEN director IS NOT NULL THEN 1 END)', 'count(*)')} AS director_rate
 FROM site_n WHERE site_type IS NOT NULL GROUP BY site_type
 ORDER BY mean_staff DESC, site_type
 """
@@ -335,9 +336,9 @@ def site_staff_stats(reg: Register) -> DataFrame:
 
 
 SITE_STAFF_STATS_SQL = f"""
-SELECT s.site_id, count(p.staff_id) AS total, coalesce(count_if(p.{q.MALE}), 0) AS men,
-       coalesce(count_if(p.{q.FEMALE}), 0) AS women,
-       coalesce(count_if(p.contact IS NOT NULL AND p.contact <> ''), 0) AS with_contact,
+SELECT s.site_id, count(p.staff_id) AS total, count(CASE WHEN p.{q.MALE} THEN 1 END) AS men,
+       count(CASE WHEN p.{q.FEMALE} THEN 1 END) AS women,
+       count(CASE WHEN p.contact IS NOT NULL AND p.contact <> '' THEN 1 END) AS with_contact,
        count(DISTINCT p.corps) AS corps, count(DISTINCT p.grade) AS grades,
        count(DISTINCT p.job) AS jobs
 FROM sites s LEFT JOIN staff p ON p.site_id = s.site_id

@@ -32,6 +32,21 @@ COMMUNITY_NARROW = like_ci("status", "com_ass")
 MALE = "gender IN ('M', 'H')"
 FEMALE = "gender = 'F'"
 
+
+def count_where(cond: str) -> str:
+    """SQL counting the rows where ``cond`` holds (0, not NULL, over no rows)."""
+    return f"count(CASE WHEN {cond} THEN 1 END)"
+
+
+N_PUBLIC = count_where(PUBLIC)
+N_PRIVATE = count_where(PRIVATE)
+N_COMMUNITY = count_where(COMMUNITY)
+N_COMMUNITY_NARROW = count_where(COMMUNITY_NARROW)
+N_MALE = count_where(MALE)
+N_FEMALE = count_where(FEMALE)
+N_AT_SITE = count_where("site_id IS NOT NULL")
+N_GEO = count_where("coord_x IS NOT NULL")
+
 # Staff rows per site, every site kept (0 when none).
 SITE_N = """site_n AS (
   SELECT s.*, coalesce(c.n, 0) AS n

@@ -152,8 +152,8 @@ def corps_stats(reg: Register, corps: str = "Instituteur") -> DataFrame:
 
 
 CORPS_STATS_SQL = f"""
-SELECT 'Instituteur' AS corps, count(*) AS total, count_if({q.MALE}) AS men,
-       count_if({q.FEMALE}) AS women, count_if(site_id IS NOT NULL) AS at_site,
+SELECT 'Instituteur' AS corps, count(*) AS total, {q.N_MALE} AS men,
+       {q.N_FEMALE} AS women, {q.N_AT_SITE} AS at_site,
        count(DISTINCT grade) AS grades
 FROM staff WHERE corps = 'Instituteur'
 """
@@ -198,7 +198,7 @@ def staff_unassigned_stats(reg: Register) -> DataFrame:
 
 
 STAFF_UNASSIGNED_STATS_SQL = f"""
-SELECT count(*) AS total, count_if({q.MALE}) AS men, count_if({q.FEMALE}) AS women,
+SELECT count(*) AS total, {q.N_MALE} AS men, {q.N_FEMALE} AS women,
        count(DISTINCT corps) AS corps, count(DISTINCT grade) AS grades
 FROM staff WHERE {UNASSIGNED}
 """
@@ -226,7 +226,7 @@ def central_staff_stats(reg: Register) -> DataFrame:
 
 
 CENTRAL_STAFF_STATS_SQL = f"""
-SELECT count(*) AS total, count_if({q.MALE}) AS men, count_if({q.FEMALE}) AS women,
+SELECT count(*) AS total, {q.N_MALE} AS men, {q.N_FEMALE} AS women,
        count(DISTINCT job) AS jobs
 FROM staff WHERE service IS NOT NULL AND service <> ''
 """
@@ -255,11 +255,11 @@ def staff_totals(reg: Register) -> DataFrame:
 
 
 STAFF_TOTALS_SQL = f"""
-SELECT count(*) AS total, count_if({q.MALE}) AS men, count_if({q.FEMALE}) AS women,
-       count_if(site_id IS NOT NULL) AS at_site,
-       count_if(service IS NOT NULL AND service <> '') AS at_service,
-       count_if({UNASSIGNED}) AS unassigned,
-       count_if(site_id IS NOT NULL) + count_if(service IS NOT NULL AND service <> '')
+SELECT count(*) AS total, {q.N_MALE} AS men, {q.N_FEMALE} AS women,
+       {q.N_AT_SITE} AS at_site,
+       count(CASE WHEN service IS NOT NULL AND service <> '' THEN 1 END) AS at_service,
+       count(CASE WHEN {UNASSIGNED} THEN 1 END) AS unassigned,
+       {q.N_AT_SITE} + count(CASE WHEN service IS NOT NULL AND service <> '' THEN 1 END)
          AS assigned_sum
 FROM staff
 """
@@ -272,7 +272,7 @@ def staff_by_corps_gender_top8(reg: Register, k: int = 8) -> DataFrame:
 
 
 STAFF_BY_CORPS_GENDER_TOP8_SQL = f"""
-SELECT corps, count(*) AS staff, count_if({q.MALE}) AS men, count_if({q.FEMALE}) AS women
+SELECT corps, count(*) AS staff, {q.N_MALE} AS men, {q.N_FEMALE} AS women
 FROM staff WHERE corps IS NOT NULL AND corps <> '' GROUP BY corps
 ORDER BY staff DESC, corps LIMIT 8
 """
@@ -295,9 +295,9 @@ YEAR_SQL = ("coalesce(TRY_CAST(regexp_extract(substr(entry_date, 1, 4), "
             "'^[ \\t\\n\\r\\f\\v]*([+-]?[0-9]+)', 1) AS BIGINT), 0)")
 
 CORPS_ANALYSIS_SQL = f"""
-SELECT corps, count(*) AS total, count_if({q.MALE}) AS men, count_if({q.FEMALE}) AS women,
-       count_if(site_id IS NOT NULL) AS at_site,
-       count_if(service IS NOT NULL AND service <> '') AS at_service,
+SELECT corps, count(*) AS total, {q.N_MALE} AS men, {q.N_FEMALE} AS women,
+       {q.N_AT_SITE} AS at_site,
+       count(CASE WHEN service IS NOT NULL AND service <> '' THEN 1 END) AS at_service,
        count(DISTINCT site_id) AS sites,
        avg(CASE WHEN entry_date IS NOT NULL THEN 2024 - {YEAR_SQL} END) AS mean_seniority
 FROM staff WHERE corps IS NOT NULL AND corps <> '' GROUP BY corps
@@ -314,9 +314,9 @@ def job_analysis(reg: Register) -> DataFrame:
 
 
 JOB_ANALYSIS_SQL = f"""
-SELECT job, count(*) AS total, count_if({q.MALE}) AS men, count_if({q.FEMALE}) AS women,
-       count_if(site_id IS NOT NULL) AS at_site,
-       {q.rate_sql('count_if(site_id IS NOT NULL)', 'count(*)')} AS at_site_rate
+SELECT job, count(*) AS total, {q.N_MALE} AS men, {q.N_FEMALE} AS women,
+       {q.N_AT_SITE} AS at_site,
+       {q.rate_sql(q.N_AT_SITE, 'count(*)')} AS at_site_rate
 FROM staff WHERE job IS NOT NULL AND job <> '' GROUP BY job ORDER BY total DESC, job
 """
 
@@ -329,8 +329,8 @@ def grade_analysis(reg: Register) -> DataFrame:
 
 
 GRADE_ANALYSIS_SQL = f"""
-SELECT grade, count(*) AS total, count_if(site_id IS NOT NULL) AS at_site,
-       {q.rate_sql('count_if(site_id IS NOT NULL)', 'count(*)')} AS at_site_rate
+SELECT grade, count(*) AS total, {q.N_AT_SITE} AS at_site,
+       {q.rate_sql(q.N_AT_SITE, 'count(*)')} AS at_site_rate
 FROM staff WHERE grade IS NOT NULL AND grade <> '' GROUP BY grade ORDER BY total DESC, grade
 """
 
@@ -342,8 +342,8 @@ def qualification_top15(reg: Register, k: int = 15) -> DataFrame:
 
 
 QUALIFICATION_TOP15_SQL = f"""
-SELECT degree_academic, count(*) AS staff, count_if({q.MALE}) AS men,
-       count_if({q.FEMALE}) AS women
+SELECT degree_academic, count(*) AS staff, {q.N_MALE} AS men,
+       {q.N_FEMALE} AS women
 FROM staff WHERE degree_academic IS NOT NULL AND degree_academic <> ''
 GROUP BY degree_academic ORDER BY staff DESC, degree_academic LIMIT 15
 """
@@ -377,7 +377,7 @@ SELECT a.district, sum(s.n)::BIGINT AS staff, count(*) AS sites,
         WHERE a2.district IS NOT DISTINCT FROM a.district) AS corps,
        {q.ratio_sql('sum(s.n)', 'count(*)')} AS ratio
 FROM site_n s JOIN areas a ON s.area_id = a.area_id
-GROUP BY a.district HAVING sum(s.n) > 0 ORDER BY staff DESC, district
+GROUP BY a.district HAVING sum(s.n) > 0 ORDER BY staff DESC, district NULLS FIRST
 """
 
 
