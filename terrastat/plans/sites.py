@@ -239,10 +239,6 @@ def sample_sites(col: str = "site_id") -> Column:
     return F.col(col) % SHEET_SAMPLE_EVERY == 0
 
 
-def default_site_selection(reg: Register) -> DataFrame:
-    return reg.sites.select("site_id").where(sample_sites())
-
-
 def _ids(ids: DataFrame | list[int], name: str, spark) -> DataFrame:
     if isinstance(ids, DataFrame):
         return ids.select(name).distinct()
@@ -282,11 +278,16 @@ def _largest_site(reg: Register) -> DataFrame:
 
 
 def site_roster(reg: Register, site_ids: DataFrame | list[int] | None = None) -> DataFrame:
-    """Staff of each given site in name order (default: the sheet sample plus the largest site)."""
+    """Staff of each given site in name order (default: the sheet sample plus the largest site).
+
+    The largest site is a one-row frame, so it is broadcast (a bound known by construction).
+    """
     if site_ids is None:
-        site_ids = default_site_selection(reg).unionByName(_largest_site(reg))
-    ids = _ids(site_ids, "site_id", reg.staff.sparkSession)
-    staff = reg.staff.join(ids, on="site_id", how="left_semi")
+        largest = F.broadcast(_largest_site(reg).withColumn("__largest", F.lit(True)))
+        staff = (reg.staff.join(largest, on="site_id", how="left")
+                 .where(sample_sites() | F.coalesce(F.col("__largest"), F.lit(False))))
+    else:
+        staff = select_by_ids(reg.staff, "site_id", site_ids, F.lit(False))
     return staff.select(*ROSTER_COLUMNS).orderBy("site_id", "last_name", "first_name",
                                                  "staff_id")
 
