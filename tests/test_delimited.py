@@ -74,3 +74,34 @@ def test_fail_fast_names_the_first_malformed_line(spark):
     ], "line_id long, file_name string, line_no int, line_text string")
     with pytest.raises(delimited.MalformedLinesError, match="staff_x.csv line 3"):
         delimited.read_staff_lines(lines, fail_fast=True)
+
+
+def test_round_trip_of_random_fields(spark):
+    import io
+    import random
+    rnd = random.Random(7)
+    # Made-up field values: separators, quotes, spaces and accents inside values.
+    alphabet = list("ab ;\"éÉ'-x") + [" "]
+    headers = list(SITE_FILE_HEADERS)
+    rows, expected = [], []
+    for f in range(3):
+        order = headers[:]
+        rnd.shuffle(order)
+        out = io.StringIO()
+        writer = csv.writer(out, delimiter=";", lineterminator="\n")
+        writer.writerow(order)
+        values = []
+        for _ in range(40):
+            record = {h: "".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 6)))
+                      for h in order}
+            writer.writerow([record[h] for h in order])
+            values.append(record)
+        for i, line in enumerate(out.getvalue().splitlines(), start=1):
+            rows.append((len(rows) + 1, f"sites_{f}.csv", i, line))
+        expected += [(f"sites_{f}.csv", i + 2, *[r[h] for h in headers])
+                     for i, r in enumerate(values)]
+    lines = spark.createDataFrame(rows, "line_id long, file_name string, line_no int, "
+                                        "line_text string")
+    parsed, quarantine = delimited.read_site_lines(lines)
+    assert sorted(tuple(r) for r in parsed.collect()) == sorted(expected)
+    assert quarantine.count() == 0
