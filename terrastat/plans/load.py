@@ -281,7 +281,7 @@ def register_full_refresh(spark: SparkSession, site_feed: DataFrame, staff_feed:
     site_flagged = feeds.flag_site_lines(site_feed).checkpoint(eager=True)
     staff_flagged = feeds.flag_staff_lines(staff_feed).checkpoint(eager=True)
     site_clean = feeds.clean_site_lines(site_flagged)
-    staff_clean = feeds.clean_staff_lines(staff_flagged).checkpoint(eager=True)
+    staff_clean = feeds.clean_staff_lines(staff_flagged)
 
     areas = area_dimension(site_clean, department)
     pub.publish(areas, target, "areas", version)
