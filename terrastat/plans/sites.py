@@ -321,19 +321,28 @@ ORDER BY site_id, corps NULLS FIRST, grade NULLS FIRST, last_name, first_name, s
 
 
 def site_staff_stats(reg: Register) -> DataFrame:
-    """Staff profile of every site (zeros for sites without staff)."""
-    per_site = reg.staff.where(F.col("site_id").isNotNull()).groupBy("site_id").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(codes.is_male()).alias("men"),
-        F.count_if(codes.is_female()).alias("women"),
-        F.count_if(text.non_blank("contact")).alias("with_contact"),
+    """Staff profile of every site (zeros for sites without staff).
+
+    Staff are first reduced to one row per (site, corps, grade, job) with their counts, so the
+    three distinct counts run over these combinations rather than over every staff row.
+    """
+    combos = (reg.staff.where(F.col("site_id").isNotNull())
+              .groupBy("site_id", "corps", "grade", "job").agg(
+                  F.count(F.lit(1)).alias("n"),
+                  F.count_if(codes.is_male()).alias("m"),
+                  F.count_if(codes.is_female()).alias("w"),
+                  F.count_if(text.non_blank("contact")).alias("c")))
+    per_site = combos.groupBy("site_id").agg(
+        F.sum("n").alias("total"), F.sum("m").alias("men"), F.sum("w").alias("women"),
+        F.sum("c").alias("with_contact"),
         F.count_distinct("corps").alias("corps"),
         F.count_distinct("grade").alias("grades"),
         F.count_distinct("job").alias("jobs"),
     )
     measures = ["total", "men", "women", "with_contact", "corps", "grades", "jobs"]
     joined = reg.sites.select("site_id").join(per_site, on="site_id", how="left")
-    return joined.select("site_id", *[F.coalesce(F.col(m), _zero()).alias(m) for m in measures])
+    return joined.select("site_id", *[F.coalesce(F.col(m).cast("bigint"), _zero()).alias(m)
+                                      for m in measures])
 
 
 SITE_STAFF_STATS_SQL = f"""
