@@ -78,3 +78,10 @@ def test_hot_site_is_split_by_adaptive_skew_join(spark, no_broadcast):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("name", ["view_staff_complete", "view_site_complete", "site_staff_stats",
+                                  "options_area_site_names", "staff_unassigned", "site_geo"])
+def test_large_outputs_never_pass_through_one_partition(spark, sf001, no_broadcast, name):
+    text = plan_text(getattr(jobs, name)(spark, sf001))
+    assert "SinglePartition" not in text
