@@ -116,9 +116,10 @@ def is_given(value: str | None) -> bool:
 
 
 def _accent_table() -> tuple[str, str]:
-    """Accented Latin letters (U+00C0–U+024F) and their base letters, by Unicode decomposition."""
+    """Accented Latin letters (U+00C0–U+024F, U+1E00–U+1EFF) and their base letters, by Unicode
+    decomposition."""
     src, dst = [], []
-    for code in range(0xC0, 0x250):
+    for code in [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)]:
         ch = chr(code)
         base = unicodedata.normalize("NFD", ch)[0]
         if base != ch and base.isascii():
