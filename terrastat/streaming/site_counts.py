@@ -21,6 +21,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from ..functions.text import is_missing_token, uni_trim
@@ -45,9 +46,14 @@ def pair_counts(stream: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), F.max("received_at").alias("last_received_at"))
 
 
-def run_site_counts(spark: SparkSession, source_dir: str, file_glob: str, work_dir: str,
-                    max_files_per_trigger: int = 1) -> None:
-    """Process every staff feed file available now, then stop (restartable)."""
+def start_site_counts(spark: SparkSession, source_dir: str, file_glob: str, work_dir: str,
+                      max_files_per_trigger: int = 1,
+                      interval: str | None = None) -> StreamingQuery:
+    """Start the counting stream over the staff feed files of ``source_dir``.
+
+    With ``interval`` (e.g. '1 minute') it keeps watching the folder; without, it processes the
+    files available now and stops. Either way it resumes from its checkpoint under ``work_dir``.
+    """
     stream = (spark.readStream.schema(STAFF_FEED)
               .option("pathGlobFilter", file_glob)
               .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -62,12 +68,19 @@ def run_site_counts(spark: SparkSession, source_dir: str, file_glob: str, work_d
         batch.withColumn("epoch", F.lit(epoch_id).cast("bigint")).write.parquet(staging)
         publish.commit_folder(spark, staging, final)
 
-    query = (pair_counts(stream).writeStream.outputMode("update")
-             .foreachBatch(write_epoch)
-             .option("checkpointLocation", f"{work_dir.rstrip('/')}/checkpoint")
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    writer = (pair_counts(stream).writeStream.outputMode("update")
+              .foreachBatch(write_epoch)
+              .option("checkpointLocation", f"{work_dir.rstrip('/')}/checkpoint"))
+    writer = (writer.trigger(processingTime=interval) if interval
+              else writer.trigger(availableNow=True))
+    return writer.start()
+
+
+def run_site_counts(spark: SparkSession, source_dir: str, file_glob: str, work_dir: str,
+                    max_files_per_trigger: int = 1) -> None:
+    """Process every staff feed file available now, then stop (restartable)."""
+    start_site_counts(spark, source_dir, file_glob, work_dir,
+                      max_files_per_trigger).awaitTermination()
 
 
 def site_counts(spark: SparkSession, work_dir: str) -> DataFrame:
