@@ -61,6 +61,8 @@ def update_ledger(spark: SparkSession, root: str, site_feed: DataFrame,
     existing = read_ledger(spark, root)
     new = computed if existing is None else computed.join(
         existing.select("feed", "batch_id"), on=["feed", "batch_id"], how="left_anti")
+    if existing is not None and new.limit(1).count() == 0:
+        return existing  # every batch is already recorded: nothing to write
     staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     new.write.mode("error").parquet(staging)
     written = spark.read.parquet(staging)
