@@ -118,3 +118,18 @@ def test_sequential_ids_match_global_rank(spark):
 def test_normalised_name(spark):
     df = one_col(spark, ["  École   ÉLÉMENTAIRE Ndèye "])
     assert df.select(text.normalise_name("x")).first()[0] == "ecole elementaire ndeye"
+
+
+def test_pages_past_the_end_are_empty_and_bad_pages_rejected(spark, sf001):
+    import pytest
+    from terrastat.plans import sites, staff
+    from terrastat.tables import Register
+    reg = Register.read(spark, sf001)
+    assert sites.site_search_page(reg, page=10_000).count() == 0
+    assert staff.staff_listing_page(reg, page=10_000).count() == 0
+    info = sites.site_listing_count(reg, search="no such site anywhere").first()
+    assert (info.total, info.pages, info.has_next) == (0, 0, False)
+    with pytest.raises(ValueError):
+        sites.site_listing_page(reg, page=0)
+    with pytest.raises(ValueError):
+        staff.staff_search_page(reg, per_page=100_000)
