@@ -245,11 +245,20 @@ def _ids(ids: DataFrame | list[int], name: str, spark) -> DataFrame:
     return spark.createDataFrame([(int(i),) for i in ids], f"{name} bigint").distinct()
 
 
+MAX_LISTED_IDS = 10_000
+
+
 def select_by_ids(df: DataFrame, key: str, ids: DataFrame | list[int] | None,
                   default: Column) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is in ``ids`` (a semi-join), or matching ``default``."""
+    """Rows of ``df`` whose ``key`` is in ``ids``, or matching ``default`` when ids is None.
+
+    A short list of ids becomes an ``IN`` filter pushed to the Parquet scan (row groups whose
+    key range misses every id are skipped); a DataFrame or a long list is a semi-join.
+    """
     if ids is None:
         return df.where(default)
+    if not isinstance(ids, DataFrame) and len(ids) <= MAX_LISTED_IDS:
+        return df.where(F.col(key).isin([int(i) for i in ids]))
     return df.join(_ids(ids, key, df.sparkSession), on=key, how="left_semi")
 
 

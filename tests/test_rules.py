@@ -133,3 +133,16 @@ def test_pages_past_the_end_are_empty_and_bad_pages_rejected(spark, sf001):
         sites.site_listing_page(reg, page=0)
     with pytest.raises(ValueError):
         staff.staff_search_page(reg, per_page=100_000)
+
+
+def test_id_lists_and_frames_select_the_same_rows(spark, sf001):
+    from terrastat.plans import sites, staff
+    from terrastat.tables import Register
+    reg = Register.read(spark, sf001)
+    ids = [3, 97, 194, 999_999]
+    by_list = sites.site_detail(reg, ids)
+    by_frame = sites.site_detail(reg, spark.createDataFrame([(i,) for i in ids], "site_id long"))
+    assert sorted(by_list.collect()) == sorted(by_frame.collect())
+    assert "In(site_id" in by_list._jdf.queryExecution().executedPlan().toString()
+    assert staff.staff_detail(reg, [1009, 2018]).count() == staff.staff_detail(
+        reg, spark.createDataFrame([(1009,), (2018,)], "staff_id long")).count()
