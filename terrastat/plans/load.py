@@ -31,6 +31,7 @@ from ..session import checkpoint_dir
 from ..sinks import publish as pub
 from ..sources import feeds
 from ..tables import Register, read_table
+from . import ledger
 
 # Department of the register's territory, written on every area row.
 DEFAULT_DEPARTMENT = "Tivaro"
@@ -413,3 +414,27 @@ SELECT row_number() OVER (ORDER BY lines DESC, specialty)::INTEGER AS rank, spec
         WHERE site_name <> '' AND site_name <> 'nan') AS site_names
 FROM top ORDER BY rank
 """
+
+
+def refresh_when_new_batches(spark: SparkSession, site_feed: DataFrame, staff_feed: DataFrame,
+                             target: str, ledger_root: str,
+                             department: str = DEFAULT_DEPARTMENT) -> DataFrame | None:
+    """Rebuild the register only when the feeds hold batches the ledger has not recorded.
+
+    Returns the load report, or None when every batch was already loaded. Batches are recorded
+    after the tables are published: a stop in between makes the next run rebuild the same
+    tables once more (the content is the same) and then record them, so no batch is ever
+    recorded without its tables, and a recorded batch is never loaded again.
+    """
+    recorded = ledger.read_ledger(spark, ledger_root)
+    if recorded is not None:
+        new_site = ledger.pending_rows(site_feed, recorded, "site").limit(1).count()
+        new_staff = ledger.pending_rows(staff_feed, recorded, "staff").limit(1).count()
+        if new_site + new_staff == 0:
+            return None
+    stamp = site_feed.select("received_at").unionByName(staff_feed.select("received_at")).agg(
+        F.max("received_at")).first()[0]
+    report = register_full_refresh(spark, site_feed, staff_feed, target, new_version(),
+                                   department, loaded_at=stamp).checkpoint(eager=True)
+    ledger.update_ledger(spark, ledger_root, site_feed, staff_feed)
+    return report

@@ -171,3 +171,19 @@ def test_stream_resumes_across_files_without_double_counting(spark, sf0001, tmp_
     site_counts.run_site_counts(spark, str(inbox), "*.parquet", work)
     got = site_counts.site_counts(spark, work)
     assert_same(got, duck(sf0001), site_counts.STAFF_FEED_STREAM_SITE_COUNTS_SQL, ordered=False)
+
+
+def test_refresh_runs_only_for_new_batches(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+    from terrastat.tables import read_table
+    site_feed = read_table(spark, sf001, "site_feed")
+    staff_feed = read_table(spark, sf001, "staff_feed")
+    target, root = str(tmp_path / "reg"), str(tmp_path / "ledger")
+    first_batch = sorted(r.batch_id for r in site_feed.select("batch_id").distinct().collect())[0]
+    partial = site_feed.where(F.col("batch_id") == first_batch)
+    assert load.refresh_when_new_batches(spark, partial, staff_feed, target, root) is not None
+    assert load.refresh_when_new_batches(spark, partial, staff_feed, target, root) is None
+    report = load.refresh_when_new_batches(spark, site_feed, staff_feed, target, root)
+    assert report is not None
+    assert report.first().sites == publish.read_published(spark, target, "sites").count()
+    assert load.refresh_when_new_batches(spark, site_feed, staff_feed, target, root) is None
