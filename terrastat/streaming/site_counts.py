@@ -2,7 +2,7 @@
 
 Pipeline (Structured Streaming):
 
-1. file stream of staff feed Parquet files, one file per micro-batch;
+1. file stream of staff feed Parquet files, at most 16 files per micro-batch by default;
 2. trim, keep lines with a staff number and a usable site name;
 3. ``dropDuplicates(batch_id, line_no)`` — a line read twice counts once. Nothing is dropped for
    lateness (no watermark): the de-duplication state keeps every line key, in the RocksDB state
@@ -47,7 +47,7 @@ def pair_counts(stream: DataFrame) -> DataFrame:
 
 
 def start_site_counts(spark: SparkSession, source_dir: str, file_glob: str, work_dir: str,
-                      max_files_per_trigger: int = 1,
+                      max_files_per_trigger: int = 16,
                       interval: str | None = None) -> StreamingQuery:
     """Start the counting stream over the staff feed files of ``source_dir``.
 
@@ -77,7 +77,7 @@ def start_site_counts(spark: SparkSession, source_dir: str, file_glob: str, work
 
 
 def run_site_counts(spark: SparkSession, source_dir: str, file_glob: str, work_dir: str,
-                    max_files_per_trigger: int = 1) -> None:
+                    max_files_per_trigger: int = 16) -> None:
     """Process every staff feed file available now, then stop (restartable)."""
     start_site_counts(spark, source_dir, file_glob, work_dir,
                       max_files_per_trigger).awaitTermination()
