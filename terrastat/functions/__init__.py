@@ -1,0 +1 @@
+"""Column expressions: text matching and trimming, coded attributes, rates and labels."""

@@ -1,0 +1 @@
+"""Generic DataFrame operators: lookups without hot tasks, rollups, ranking, paging."""

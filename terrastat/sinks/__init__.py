@@ -1,0 +1 @@
+"""Outputs: atomic table publication and CSV/JSON exports."""

@@ -1,0 +1 @@
+"""Inputs: feed cleaning and delimited-file parsing."""
