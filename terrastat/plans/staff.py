@@ -191,10 +191,15 @@ FROM staff WHERE {UNASSIGNED} ORDER BY last_name, first_name, staff_id
 
 
 def staff_unassigned_stats(reg: Register) -> DataFrame:
-    rows = reg.staff.where(codes.is_unassigned())
-    return rows.agg(F.count(F.lit(1)).alias("total"), *_gender_counts(),
-                    F.count_distinct("corps").alias("corps"),
-                    F.count_distinct("grade").alias("grades"))
+    """Profile of unassigned staff. Rows are first reduced to (corps, grade) combinations, so
+    the two distinct counts run over those rather than over every unassigned staff row."""
+    combos = (reg.staff.where(codes.is_unassigned()).groupBy("corps", "grade")
+              .agg(F.count(F.lit(1)).alias("n"), *_gender_counts()))
+    return combos.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total"),
+                      F.coalesce(F.sum("men"), F.lit(0)).cast("bigint").alias("men"),
+                      F.coalesce(F.sum("women"), F.lit(0)).cast("bigint").alias("women"),
+                      F.count_distinct("corps").alias("corps"),
+                      F.count_distinct("grade").alias("grades"))
 
 
 STAFF_UNASSIGNED_STATS_SQL = f"""
