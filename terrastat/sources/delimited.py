@@ -7,8 +7,9 @@ taken by header name per file: the header row of every file is joined to its dat
 Parsing is done with Spark SQL expressions: a quote-aware split (a ';' separates fields only
 when an even number of quotes follows it on the line), then quotes are removed from quoted
 fields and doubled quotes inside them become one. Values keep their spaces and are never NULL;
-a missing header column gives ''. Lines with fewer fields than their header are quarantined
-with file name, line number and raw text instead of being loaded.
+a missing header column gives ''. Lines with fewer fields than their header, and lines of a
+file without a header line, are quarantined with file name, line number, raw text and reason
+instead of being loaded.
 """
 
 from __future__ import annotations
@@ -49,17 +50,19 @@ def parse_lines(lines: DataFrame, file_prefix: str, headers: dict[str, str]
     body = (files.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
             .select("file_name", "line_no", "line_text",
                     F.transform(split_fields("line_text"), unquote).alias("fields")))
-    joined = body.join(header, on="file_name", how="inner")
-    good = F.size("fields") >= F.size("header")
+    joined = body.join(header, on="file_name", how="left")
+    reason = (F.when(F.col("header").isNull(), F.lit("no header line"))
+              .when(F.size("fields") < F.size("header"), F.lit("too few fields")))
+    joined = joined.withColumn("__reason", reason)
     values = []
     for header_name, field in headers.items():
         pos = F.array_position(F.col("header"), F.lit(header_name)).cast("int")
         values.append(F.when(pos > 0, F.element_at(F.col("fields"), pos))
                       .otherwise(F.lit("")).alias(field))
-    rows = joined.where(good).select("file_name", F.col("line_no").cast("int"), *values)
-    quarantine = joined.where(~good).select(
-        "file_name", F.col("line_no").cast("int"), "line_text",
-        F.lit("too few fields").alias("reason"))
+    rows = joined.where(F.col("__reason").isNull()).select(
+        "file_name", F.col("line_no").cast("int"), *values)
+    quarantine = joined.where(F.col("__reason").isNotNull()).select(
+        "file_name", F.col("line_no").cast("int"), "line_text", F.col("__reason").alias("reason"))
     return rows, quarantine
 
 

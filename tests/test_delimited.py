@@ -105,3 +105,16 @@ def test_round_trip_of_random_fields(spark):
     parsed, quarantine = delimited.read_site_lines(lines)
     assert sorted(tuple(r) for r in parsed.collect()) == sorted(expected)
     assert quarantine.count() == 0
+
+
+def test_lines_of_a_file_without_header_are_quarantined(spark):
+    # Made-up file lines for the test: the second file lost its header line.
+    lines = spark.createDataFrame([
+        (1, "sites_a.csv", 1, "nom_etablissement;commune"),
+        (2, "sites_a.csv", 2, "École A;Mama"),
+        (3, "sites_b.csv", 2, "École B;Kasi"),
+    ], "line_id long, file_name string, line_no int, line_text string")
+    rows, quarantine = delimited.read_site_lines(lines)
+    assert [(r.file_name, r.site_name) for r in rows.collect()] == [("sites_a.csv", "École A")]
+    assert [(r.file_name, r.line_no, r.reason) for r in quarantine.collect()] == [
+        ("sites_b.csv", 2, "no header line")]
