@@ -275,7 +275,7 @@ def register_full_refresh(spark: SparkSession, site_feed: DataFrame, staff_feed:
     place: ``version`` must be new, see ``new_version``). Rejects of both feeds are published to
     quarantine tables. The staff table is published only when no staff number repeats; areas
     and sites are published regardless. A rerun after a failure publishes the same content
-    under a new version; readers switch only when the pointer moves.
+    under a new version; readers switch to a version only once it is fully written and recorded.
     """
     checkpoint_dir(spark)
     # Each feed is de-duplicated once; clean rows and rejects are split from that one result.
@@ -296,8 +296,8 @@ def register_full_refresh(spark: SparkSession, site_feed: DataFrame, staff_feed:
     pub.publish(feeds.rejected_staff_lines(staff_flagged), target, "staff_rejects", version)
 
     dup_count = staff_number_duplicates(staff_clean).count()
-    staff_rows = staff_load(staff_clean, sites)
     if dup_count == 0:
+        staff_rows = staff_load(staff_clean, sites)
         pub.publish(staff_table(staff_rows, loaded_at), target, "staff", version)
 
     unresolved = staff_unresolved_sites(staff_clean, site_clean).agg(
