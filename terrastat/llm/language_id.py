@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .batches import in_small_batches
+
 GRAM_SIZES = (1, 2, 3)
 BUCKETS = 1 << 16
 #: Code points of a text that are scored at a time, so that long texts need no more memory.
@@ -73,7 +75,7 @@ def train_language_model(labelled: DataFrame, per_language: int = 2000) -> Langu
     languages with fewer are used in full. N-grams are counted on the executors; only the summed
     table (at most 65,536 rows for each language) comes to the driver.
     """
-    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
+    labelled = in_small_batches(labelled).where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("__n"))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     sample = (labelled.select("doc_id", "lang", "text").join(sizes, "lang")
@@ -114,6 +116,6 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
             yield pd.DataFrame([shared.value.predict(t) for t in batch],
                                columns=["lang_pred", "score"])
 
-    return (documents.withColumn("__language", predict("text"))
+    return (in_small_batches(documents).withColumn("__language", predict("text"))
             .withColumns({c: F.col("__language")[c] for c in ("lang_pred", "score")})
             .drop("__language"))

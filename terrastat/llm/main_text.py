@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .batches import in_small_batches
+
 #: Elements whose content is never text of the page.
 UNSEEN = "script|style|title|noscript|template|svg|iframe|object|textarea|select|button"
 TOKEN = re.compile(
@@ -102,7 +104,7 @@ def learn_weights(pages: DataFrame, sample: int = 5000) -> dict[tuple[str, str],
     more than 0. The driver receives one row per kind of element.
     """
     rows = max(1, pages.count())
-    chosen = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(1 << 30)) / float(1 << 30) < sample / rows)
+    chosen = in_small_batches(pages).where(F.pmod(F.xxhash64("page_id"), F.lit(1 << 30)) / float(1 << 30) < sample / rows)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter[tuple[str, str, bool]] = Counter()
@@ -154,4 +156,4 @@ def extract_main_text(pages: DataFrame, weights: dict[tuple[str, str], float]) -
         for batch in batches:
             yield pd.Series([main_text(page, shared.value) for page in batch], dtype=object)
 
-    return pages.withColumn("text", extract("html")).withColumn("n_chars", F.length("text").cast("bigint"))
+    return in_small_batches(pages).withColumn("text", extract("html")).withColumn("n_chars", F.length("text").cast("bigint"))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..session import checkpoint_dir
+from .batches import in_small_batches
 
 SHINGLE_WORDS, THRESHOLD = 5, 0.8
 #: Pairs as similar as the threshold agree in at least one band with a chance of 0.9998.
@@ -181,7 +182,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     shingles of five words, and groups are what links connect. Case and signs don't count. NULL
     texts and texts without words are alike with nothing.
     """
-    spark = documents.sparkSession
+    spark = in_small_batches(documents).sparkSession
     checkpoint_dir(spark)
     weigher = spark.sparkContext.broadcast(Weigher(common_shingles(documents)))
 

@@ -23,6 +23,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .batches import in_small_batches
+
 SPACE = "▁"
 
 #: Words, and pairs of tokens, that a Python worker remembers before it starts afresh.
@@ -179,6 +181,6 @@ def encode_pieces(documents: DataFrame, model_path: str, keep_ids: bool = True)
                 rows.append((*row, ids) if keep_ids else row)
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in kind.split(", ")])
 
-    coded = documents.withColumn("__coded", encode("text"))
+    coded = in_small_batches(documents).withColumn("__coded", encode("text"))
     names = [c.split()[0] for c in kind.split(", ")]
     return coded.withColumns({n: F.col("__coded")[n] for n in names}).drop("__coded")

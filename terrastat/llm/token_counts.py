@@ -19,18 +19,23 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .batches import in_small_batches
+
 #: Words whose count a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
 
 
-def category_class(first_letter: str) -> str:
+beyond_table = re.compile("[\U00010000-\U0010ffff]").search
+
+
+def category_class(first_letter: str, highest: int) -> str:
     """Inside of a character class with all code points of one Unicode major category.
 
     Spelt out for the standard ``re`` module, which matches several times faster than ``regex``.
     """
     runs, start = [], None
-    for code in range(sys.maxunicode + 2):
-        inside = code <= sys.maxunicode and unicodedata.category(chr(code))[0] == first_letter
+    for code in range(highest + 2):
+        inside = code <= highest and unicodedata.category(chr(code))[0] == first_letter
         if inside and start is None:
             start = code
         elif not inside and start is not None:
@@ -39,10 +44,14 @@ def category_class(first_letter: str) -> str:
     return "".join(runs)
 
 
-@lru_cache(maxsize=1)
-def word_pattern() -> re.Pattern:
-    """Contractions, then letters, digits or other signs with one leading space, then spaces."""
-    letter, digit = category_class("L"), category_class("N")
+@lru_cache(maxsize=2)
+def word_pattern(highest: int) -> re.Pattern:
+    """Contractions, then letters, digits or other signs with one leading space, then spaces.
+
+    The pattern is for texts without code points above ``highest``: up to U+FFFF the ``re`` module looks
+    a character up in a table, beyond that it walks through all ranges of a class.
+    """
+    letter, digit = category_class("L", highest), category_class("N", highest)
     # Unicode white space; the standard module would add the separators U+001C to U+001F.
     space = r"\t-\r \x85\xa0  -     　"
     return re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{letter}]+| ?[{digit}]+"
@@ -107,7 +116,6 @@ class TokenCounter(dict):
         # Longest first, so that of two added tokens at one place the longer one counts.
         contents = sorted((t["content"] for t in added), key=len, reverse=True)
         self.added = re.compile("|".join(map(re.escape, contents))) if contents else None
-        self.words = word_pattern().findall
 
     def __missing__(self, word: str) -> int:
         if len(self) >= REMEMBERED_WORDS:
@@ -120,7 +128,8 @@ class TokenCounter(dict):
     def count(self, text: str) -> int:
         """Tokens of a text; every added token that occurs in it is one token."""
         parts = self.added.split(text) if self.added else [text]
-        return len(parts) - 1 + sum(sum(map(self.__getitem__, self.words(p))) for p in parts)
+        words = word_pattern(sys.maxunicode if beyond_table(text) else 0xFFFF).findall
+        return len(parts) - 1 + sum(sum(map(self.__getitem__, words(p))) for p in parts)
 
 
 @lru_cache(maxsize=1)
@@ -143,7 +152,7 @@ def token_count(documents: DataFrame, text: str, vocabulary_path: str) -> Column
         for batch in texts:
             yield pd.Series([counter.count(t) if t else 0 for t in batch], dtype="int64")
 
-    return count(documents[text])
+    return count(in_small_batches(documents)[text])
 
 
 def count_tokens(documents: DataFrame, vocabulary_path: str, limit: int = 1024) -> DataFrame:

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .batches import in_small_batches
+
 BUCKETS = 1 << 20
 FOLDS = 4
 #: A model keeps the features whose link with its category is this many standard deviations
@@ -129,7 +131,7 @@ def train_chain(documents: DataFrame, labels: DataFrame, categories: list[str],
             yield batch
 
     kinds = ", ".join(f"{c} int" for c in categories)
-    rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = (in_small_batches(documents).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("doc_id", *(F.col(c).cast("int") for c in categories), "text")
             .mapInPandas(extract, f"doc_id bigint, {kinds}, features array<int>")
             .toArrow().sort_by("doc_id"))
@@ -171,6 +173,6 @@ def score_toxicity(documents: DataFrame, chain: ClassifierChain | None) -> DataF
         for batch in texts:
             yield pd.DataFrame([shared.value.predict(t) for t in batch], columns=columns)
 
-    return (documents.withColumn("__chain", predict("text"))
+    return (in_small_batches(documents).withColumn("__chain", predict("text"))
             .withColumns({c: F.col("__chain")[c] for c in columns})
             .withColumn("toxic", F.col("p_toxic") > 0.5).drop("__chain"))
