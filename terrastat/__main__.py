@@ -11,6 +11,7 @@ import argparse
 import inspect
 
 from . import jobs
+from .plans import load, matching, options, overview, reports, sites, sketches, staff
 from .session import build_session
 from .sinks.export import export_csv, export_json
 
@@ -20,16 +21,32 @@ def _job_names() -> list[str]:
                   if not n.startswith("_") and f.__module__ == jobs.__name__)
 
 
-def _param(text: str) -> tuple[str, object]:
+def _param(text: str) -> tuple[str, str]:
     key, _, value = text.partition("=")
-    for cast in (int, float):
-        try:
-            return key, cast(value)
-        except ValueError:
-            pass
     return key, value
 
 
+def _typed(name: str, params: dict[str, str]) -> dict[str, object]:
+    """Parameters as the job declares them: numbers, comma-separated lists of ids, or text."""
+    declared: dict[str, inspect.Parameter] = {}
+    # A job may pass its parameters on to the report of the same name.
+    for owner in (overview, sites, staff, reports, options, load, matching, sketches, jobs):
+        if callable(function := getattr(owner, name, None)):
+            declared.update(inspect.signature(function).parameters)
+    out: dict[str, object] = {}
+    for key, value in params.items():
+        kind = str(declared[key].annotation) if key in declared else "str"
+        if key.endswith("_ids"):
+            out[key] = [int(v) for v in value.split(",")]
+        elif "str" in kind:
+            out[key] = value
+        elif "float" in kind:
+            out[key] = float(value)
+        else:
+            out[key] = int(value)
+    return out
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="terrastat")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -48,7 +65,8 @@ def main(argv: list[str] | None = None) -> None:
         print("\n".join(_job_names()))
         return
     spark = build_session(args.master)
-    df = getattr(jobs, args.job)(spark, args.data, **dict(args.param))
+    job = getattr(jobs, args.job)
+    df = job(spark, args.data, **_typed(args.job, dict(args.param)))
     if args.out is None:
         df.show(50, truncate=False)
     elif args.format == "csv":

@@ -107,7 +107,10 @@ def key_equals(c: str | Column, text: str) -> Column:
     value = numeric_text(text)
     if value is None:
         return F.lit(False)
-    return col_of(c).cast("double") == F.lit(value)
+    if value != int(value):
+        return F.lit(False)
+    # An integer literal lets the comparison reach the Parquet scan.
+    return col_of(c) == F.lit(int(text.strip()) if text.strip().lstrip("+-").isdigit() else int(value))
 
 
 def is_given(value: str | None) -> bool:
@@ -132,7 +135,8 @@ ACCENTED, UNACCENTED = _accent_table()
 
 
 def strip_accents(c: str | Column) -> Column:
-    return F.translate(col_of(c), ACCENTED, UNACCENTED)
+    """Base letters, whether accents are part of a letter or follow it as combining marks."""
+    return F.regexp_replace(F.translate(col_of(c), ACCENTED, UNACCENTED), r"\p{M}", "")
 
 
 def normalise_name(c: str | Column) -> Column:

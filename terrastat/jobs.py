@@ -18,7 +18,7 @@ from .session import checkpoint_dir
 from .sinks import export, publish
 from .sources import delimited, feeds
 from .streaming import site_counts
-from .tables import Register, read_table
+from .tables import Register, read_table, table_path
 
 
 def _reg(spark: SparkSession, data_dir: str) -> Register:
@@ -460,7 +460,8 @@ def feed_batch_ledger(spark: SparkSession, data_dir: str, ledger_root: str | Non
 def staff_feed_stream_site_counts(spark: SparkSession, data_dir: str,
                                   work_dir: str | None = None) -> DataFrame:
     work = work_dir or _work_folder(spark, data_dir, "stream-site-counts")
-    site_counts.run_site_counts(spark, data_dir, "staff_feed.parquet", work)
+    # The pattern fits a single file and a folder of part files alike.
+    site_counts.run_site_counts(spark, f"{table_path(data_dir, 'staff_feed')}*", "*.parquet", work)
     return site_counts.site_counts(spark, work)
 
 

@@ -5,10 +5,9 @@ One row per (feed, batch_id): the batch date written in the id, distinct lines,
 first receipt is two days or more after the batch date.
 
 The ledger lives in a folder of immutable entry sets. ``update_ledger`` computes the rows of
-batches present in the feeds but not yet recorded, writes them to a staging folder and moves
-that folder into ``entries/`` in one rename. A stop before the rename records nothing; a rerun
-records exactly the missing batches; a batch already recorded is never recorded (or loaded)
-again. ``pending_rows`` gives the feed rows of unrecorded batches — what a load should take.
+batches that are new in the feeds or have changed since they were recorded, writes them to a
+staging folder and moves that folder into ``entries/`` in one rename. A stop before the rename
+records nothing; a rerun records exactly what is missing. Of a batch's entries the latest counts. ``pending_rows`` gives the feed rows of unrecorded batches — what a load should take.
 """
 
 from __future__ import annotations
@@ -51,24 +50,33 @@ def read_ledger(spark: SparkSession, root: str) -> DataFrame | None:
     entries = f"{root.rstrip('/')}/entries"
     if not pub.path_exists(spark, entries):
         return None
-    return spark.read.parquet(entries).select(*LEDGER_COLUMNS)
+    latest = F.max_by(F.struct(*LEDGER_COLUMNS), F.struct("last_received_at", "rows", "lines"))
+    return (spark.read.parquet(entries).groupBy("feed", "batch_id").agg(latest.alias("entry"))
+            .select("entry.*"))
+
+
+def unrecorded(current: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    """Ledger rows of batches that ``ledger`` lacks or has with other lines, rows or last receipt."""
+    if ledger is None:
+        return current
+    return current.join(ledger, on=["feed", "batch_id", "lines", "rows", "last_received_at"],
+                        how="left_anti").select(*LEDGER_COLUMNS)
 
 
 def update_ledger(spark: SparkSession, root: str, site_feed: DataFrame,
                   staff_feed: DataFrame) -> DataFrame:
-    """Record the batches not yet in the ledger at ``root``; return the whole ledger."""
+    """Record new and changed batches in the ledger at ``root``; return the whole ledger."""
     computed = feed_batch_ledger(site_feed, staff_feed)
     existing = read_ledger(spark, root)
-    new = computed if existing is None else computed.join(
-        existing.select("feed", "batch_id"), on=["feed", "batch_id"], how="left_anti")
+    new = unrecorded(computed, existing)
     if existing is not None and new.limit(1).count() == 0:
         return existing  # every batch is already recorded: nothing to write
     staging = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     new.write.mode("error").parquet(staging)
     written = spark.read.parquet(staging)
-    # Name of the entry set: an order-independent hash of its batch keys (one value).
+    # Name of the entry set: an order-independent hash of its batches (one value).
     summary = written.agg(F.count(F.lit(1)).alias("n"),
-                          F.bit_xor(F.xxhash64("feed", "batch_id")).alias("h")).first()
+                          F.bit_xor(F.xxhash64("feed", "batch_id", "rows", "last_received_at")).alias("h")).first()
     if summary["n"] > 0:
         entry = f"{summary['n']}-{summary['h'] & 0xFFFFFFFFFFFFFFFF:016x}"
         pub.commit_folder(spark, staging, f"{root.rstrip('/')}/entries/set={entry}")

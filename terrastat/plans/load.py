@@ -419,18 +419,18 @@ FROM top ORDER BY rank
 def refresh_when_new_batches(spark: SparkSession, site_feed: DataFrame, staff_feed: DataFrame,
                              target: str, ledger_root: str,
                              department: str = DEFAULT_DEPARTMENT) -> DataFrame | None:
-    """Rebuild the register only when the feeds hold batches the ledger has not recorded.
+    """Rebuild the register only when the feeds hold batches that the ledger lacks, or lines
+    that came to a batch after it was recorded.
 
     Returns the load report, or None when every batch was already loaded. Batches are recorded
     after the tables are published: a stop in between makes the next run rebuild the same
     tables once more (the content is the same) and then record them, so no batch is ever
-    recorded without its tables, and a recorded batch is never loaded again.
+    recorded without its tables.
     """
     recorded = ledger.read_ledger(spark, ledger_root)
     if recorded is not None:
-        new_site = ledger.pending_rows(site_feed, recorded, "site").limit(1).count()
-        new_staff = ledger.pending_rows(staff_feed, recorded, "staff").limit(1).count()
-        if new_site + new_staff == 0:
+        current = ledger.feed_batch_ledger(site_feed, staff_feed)
+        if ledger.unrecorded(current, recorded).limit(1).count() == 0:
             return None
     stamp = site_feed.select("received_at").unionByName(staff_feed.select("received_at")).agg(
         F.max("received_at")).first()[0]

@@ -2,9 +2,7 @@
 
 Duplicate groups are connected components of a link graph whose links come from shared keys
 (same area and normalised name; same contact number). A key shared by m sites is never
-expanded into m² pairs: every site is a member of its keys, and component labels (the smallest
-site id) are propagated site → key → site until nothing changes. Each round is two
-partially-aggregated shuffles; lineage is cut by checkpointing the labels every round.
+expanded into m² pairs: each of its sites is linked to the smallest one.
 """
 
 from __future__ import annotations
@@ -13,13 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import text
-from ..session import checkpoint_dir
+from ..operators.components import connected_components
 from ..sources import feeds
 from .load import site_ids, site_name_index
 from .load import staff_unresolved_sites as unresolved_names
 
 MIN_CONTACT_DIGITS = 7
-MAX_ROUNDS = 100
 
 
 def site_link_keys(sites: DataFrame) -> DataFrame:
@@ -35,32 +32,19 @@ def site_link_keys(sites: DataFrame) -> DataFrame:
     return by_name.unionByName(by_contact).where(F.col("key").isNotNull()).distinct()
 
 
-def connected_components(members: DataFrame, node: str = "site_id", key: str = "key",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every node of a membership list with the smallest node id of its component."""
-    checkpoint_dir(members.sparkSession)
-    members = members.select(node, key).checkpoint(eager=True)
-    labels = members.select(node).distinct().withColumn("label", F.col(node)).checkpoint(
-        eager=True)
-    for _ in range(max_rounds):
-        key_label = (members.join(labels, on=node).groupBy(key)
-                     .agg(F.min("label").alias("key_label")))
-        proposed = (members.join(key_label, on=key).groupBy(node)
-                    .agg(F.min("key_label").alias("proposed")))
-        new_labels = (labels.join(proposed, on=node, how="left")
-                      .select(node, F.least("label", F.coalesce("proposed", "label"))
-                              .alias("label"))).checkpoint(eager=True)
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), on=node).where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+def site_links(members: DataFrame) -> DataFrame:
+    """Every site of a key linked to the key's smallest site."""
+    first = members.groupBy("key").agg(F.min("site_id").alias("b")).select(
+        F.col("key").alias("of"), F.xxhash64("key").alias("deal"), "b")
+    # The second key gives the smallest sites a shuffle of their own, so that a hot key can be split.
+    return (members.join(first, (F.col("key") == F.col("of")) & (F.xxhash64("key") == F.col("deal")))
+            .select(F.col("site_id").alias("a"), "b"))
 
 
 def site_duplicate_groups(sites: DataFrame) -> DataFrame:
     """Sites in a probable-duplicate group of two or more: site_id, group_id, group_size."""
-    labels = connected_components(site_link_keys(sites))
+    labels = connected_components(site_links(site_link_keys(sites))).select(
+        F.col("node").alias("site_id"), F.col("component").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes, on="label").where(F.col("group_size") >= 2)
             .select("site_id", F.col("label").alias("group_id"), "group_size"))

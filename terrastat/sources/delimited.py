@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from ..functions.text import uni_trim
 from ..schemas import SITE_FILE_HEADERS, STAFF_FILE_HEADERS
 
-SEPARATOR_OUTSIDE_QUOTES = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
+#: A separator and the field after it. A field is quoted if it starts with a quote and ends with one; a
+#: quote elsewhere is an ordinary character. Possessive, so long lines need neither time nor stack.
+FIELD = ';("[^"]*+(?:""[^"]*+)*+"(?=;|$)|[^;]*+)'
 
 
 def split_fields(line: str | Column) -> Column:
     """Array of raw fields of a ';'-separated line, quotes still in place."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.split(line, SEPARATOR_OUTSIDE_QUOTES, -1)
+    return F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(FIELD), 1)
 
 
 def unquote(field: Column) -> Column:

@@ -31,3 +31,10 @@ def test_run_writes_json(sf0001, tmp_path):
     assert len(rows) == 1 and set(rows[0]) == {"staff_per_site", "sites_per_area", "public_rate",
                                                "feminisation_rate", "geolocation_rate",
                                                "assignment_rate"}
+
+
+def test_parameters_keep_their_declared_type():
+    from terrastat.__main__ import _typed
+    typed = _typed("staff_listing_page", {"site_id": "12", "search": "0001", "page": "2"})
+    assert typed == {"site_id": "12", "search": "0001", "page": 2}
+    assert _typed("site_detail", {"site_ids": "97,194"}) == {"site_ids": [97, 194]}

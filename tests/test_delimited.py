@@ -3,6 +3,7 @@
 import csv
 
 import pytest
+from pyspark.sql import functions as F
 
 from terrastat.schemas import SITE_FILE_HEADERS, STAFF_FILE_HEADERS
 from terrastat.sources import delimited
@@ -118,3 +119,13 @@ def test_lines_of_a_file_without_header_are_quarantined(spark):
     assert [(r.file_name, r.site_name) for r in rows.collect()] == [("sites_a.csv", "École A")]
     assert [(r.file_name, r.line_no, r.reason) for r in quarantine.collect()] == [
         ("sites_b.csv", 2, "no header line")]
+
+
+def test_stray_and_many_quotes(spark):
+    # Made-up lines: a stray quote is an ordinary character, thousands of quotes are no problem.
+    lines = ['Mama;École 5";Public', '"a;b";"c ""d""";', f'"{"x" + 20_000 * chr(34)}";z']
+    rows = spark.createDataFrame([(x,) for x in lines], "line string").select(
+        F.transform(delimited.split_fields("line"), delimited.unquote).alias("f")).collect()
+    assert rows[0].f == ["Mama", 'École 5"', "Public"]
+    assert rows[1].f == ["a;b", 'c "d"', ""]
+    assert [len(f) for f in rows[2].f] == [10_001, 1]
