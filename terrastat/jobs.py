@@ -9,11 +9,15 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .plans import ledger, load, matching, options, overview, reports, sites, sketches, staff
+from .functions.metrics import display_timestamp
+from .plans import (coverage, history, ledger, load, matching, options, overview, reports, sites, sketches, staff,
+                    trends)
 from .session import checkpoint_dir
 from .sinks import export, publish
 from .sources import delimited, feeds
@@ -503,3 +507,52 @@ def site_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def staff_site_name_matching(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return matching.staff_site_name_matching(read_table(spark, data_dir, "staff_feed"),
                                              read_table(spark, data_dir, "site_feed"), **params)
+
+
+# Growth, targets and coverage
+def headcount_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.headcount_by_year(_reg(spark, data_dir))
+
+
+def kpi_targets(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Indicators against their targets, also written as a report that states when it was made."""
+    root = out_root or _work_folder(spark, data_dir, "kpi-targets")
+    report = trends.kpi_targets(_reg(spark, data_dir))
+    publish.publish(report.withColumn("created", display_timestamp(F.current_timestamp())), root, "kpi_targets",
+                    load.new_version())
+    return publish.read_published(spark, root, "kpi_targets").drop("created")
+
+
+def nearest_secondary_school(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.nearest_secondary_school(read_table(spark, data_dir, "sites"))
+
+
+# Registers from files, and what their staff lines say over time
+def register_from_files(spark: SparkSession, data_dir: str, files: str | None = None,
+                        target: str | None = None) -> DataFrame:
+    """Load delimited files into a new register and report key figures of it.
+
+    ``files`` is a path or pattern of ISO-8859-1 files; without it the lines come from the ``feed_lines``
+    table. Reports run on the new register when ``target`` is given to them as their data folder.
+    """
+    lines = delimited.read_text_files(spark, files) if files else read_table(spark, data_dir, "feed_lines")
+    target = target or f"{_work_folder(spark, data_dir, 'files-register')}-{uuid.uuid4().hex[:8]}"
+    return load.register_from_files(spark, lines, target, load.new_version())
+
+
+def staff_assignment_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Assignment periods, published as the table ``assignments``."""
+    root = _register_target(spark, data_dir, target)
+    periods = history.staff_assignment_history(_staff_clean(spark, data_dir), read_table(spark, data_dir, "sites"))
+    publish.publish(periods, root, "assignments", load.new_version())
+    return publish.read_published(spark, root, "assignments")
+
+
+def staff_register_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The merged staff register, published whole as a new version of ``staff`` under ``target``."""
+    root = target or _work_folder(spark, data_dir, "merged-register")
+    merged = history.staff_register_merge(read_table(spark, data_dir, "staff"), read_table(spark, data_dir, "sites"),
+                                          _staff_clean(spark, data_dir))
+    publish.publish(merged, root, "staff", load.new_version())
+    return publish.read_published(spark, root, "staff").select(
+        "staff_id", "staff_no", *history.UPDATED, "site_id", "action")

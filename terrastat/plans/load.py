@@ -22,16 +22,17 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions import metrics, text
 from ..operators.joins import left_lookup
 from ..operators.ranking import sequential_ids
-from ..schemas import SITE, STAFF
+from ..schemas import AREA, SITE, SITE_FEED, STAFF, STAFF_FEED
 from ..session import checkpoint_dir
 from ..sinks import publish as pub
-from ..sources import feeds
+from ..sources import delimited, feeds
 from ..tables import Register, read_table
-from . import ledger
+from . import ledger, reports
 
 # Department of the register's territory, written on every area row.
 DEFAULT_DEPARTMENT = "Tivaro"
@@ -100,14 +101,17 @@ def site_ids(site_clean: DataFrame) -> DataFrame:
                           ["batch_id", "line_no"], "site_id").select("site_id", "site_name")
 
 
+def conform(rows: DataFrame, schema: StructType, loaded_at: datetime | None = None) -> DataFrame:
+    """``rows`` with exactly the columns of ``schema``: absent ones are NULL, ``created_at`` is the load's time."""
+    absent = {f.name: F.lit(None) for f in schema.fields if f.name not in rows.columns}
+    if "created_at" in absent:
+        absent["created_at"] = F.lit(loaded_at or datetime.now(timezone.utc))
+    return rows.select(*[absent.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def site_table(site_rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
-    """``site_load`` rows conformed to the register's site schema (absent columns NULL)."""
-    stamp = F.lit(loaded_at or datetime.now(timezone.utc)).cast("timestamp")
-    present = set(site_rows.columns)
-    return site_rows.select(*[
-        (F.col(f.name) if f.name in present else
-         (stamp if f.name == "created_at" else F.lit(None))).cast(f.dataType).alias(f.name)
-        for f in SITE.fields])
+    """``site_load`` rows conformed to the register's site schema."""
+    return conform(site_rows, SITE, loaded_at)
 
 
 STAFF_LOAD_COLUMNS = ["staff_id", "batch_id", "line_no", "staff_no", "last_name", "first_name",
@@ -135,13 +139,8 @@ def staff_load(staff_clean: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def staff_table(staff_rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
-    """``staff_load`` rows conformed to the register's staff schema (absent columns NULL)."""
-    stamp = F.lit(loaded_at or datetime.now(timezone.utc)).cast("timestamp")
-    present = set(staff_rows.columns)
-    return staff_rows.select(*[
-        (F.col(f.name) if f.name in present else
-         (stamp if f.name == "created_at" else F.lit(None))).cast(f.dataType).alias(f.name)
-        for f in STAFF.fields])
+    """``staff_load`` rows conformed to the register's staff schema."""
+    return conform(staff_rows, STAFF, loaded_at)
 
 
 # ---- guards ------------------------------------------------------------------------------
@@ -285,7 +284,7 @@ def register_full_refresh(spark: SparkSession, site_feed: DataFrame, staff_feed:
     staff_clean = feeds.clean_staff_lines(staff_flagged)
 
     areas = area_dimension(site_clean, department)
-    pub.publish(areas, target, "areas", version)
+    pub.publish(conform(areas, AREA, loaded_at), target, "areas", version)
     areas = pub.read_published(spark, target, "areas")
 
     site_rows = site_load(site_clean, areas)
@@ -322,6 +321,34 @@ def register_full_refresh(spark: SparkSession, site_feed: DataFrame, staff_feed:
         F.lit(dup_count == 0).alias("staff_written"))
 
 
+def register_from_files(spark: SparkSession, lines: DataFrame, target: str, version: str) -> DataFrame:
+    """Load raw lines of site and staff files into a new register under ``target``; key figures of what was published.
+
+    Lines with too few fields, and those that cleaning rejects, go to quarantine tables beside the
+    register. If a staff number repeats, the staff table is published empty.
+    """
+    malformed, loaded = [], []
+    for read, schema, name in ((delimited.read_site_lines, SITE_FEED, "site_lines"),
+                               (delimited.read_staff_lines, STAFF_FEED, "staff_lines")):
+        rows, quarantine = read(lines)
+        pub.publish(quarantine, target, f"{name}_malformed", version)
+        malformed.append(pub.read_published(spark, target, f"{name}_malformed").select("line_no"))
+        # Every field is text that may be absent; the load expects blanks then.
+        feed = conform(rows.withColumnRenamed("file_name", "batch_id"), schema)
+        pub.publish(feed.na.fill("", [c for c in schema.names if c != "batch_id"]), target, name, version)
+        loaded.append(pub.read_published(spark, target, name))
+    report = register_full_refresh(spark, *loaded, target, version).first()
+    if not report.staff_written:
+        pub.publish(spark.createDataFrame([], STAFF), target, "staff", version)
+    register = Register.read(spark, target)
+    quarantined = report.sites_rejected + report.staff_rejected + sum(df.count() for df in malformed)
+    return (reports.report_key_figures(register)
+            .crossJoin(register.sites.agg(F.count("area_id").alias("sites_with_area")))
+            .crossJoin(register.staff.agg(F.count("site_id").alias("staff_at_site")))
+            .withColumns({"duplicate_staff_numbers": F.lit(report.duplicate_staff_numbers).cast("bigint"),
+                          "lines_quarantined": F.lit(quarantined).cast("bigint")}))
+
+
 def full_refresh_from_folder(spark: SparkSession, data_dir: str, target: str | None = None,
                              department: str = DEFAULT_DEPARTMENT) -> DataFrame:
     """``register_full_refresh`` over the feeds of a data folder.

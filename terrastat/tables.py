@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from .schemas import TABLE_SCHEMAS
+from .sinks.publish import current_version, version_path
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,12 +17,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema; Catalyst prunes columns and pushes filters."""
+    """Read one table with its declared schema; Catalyst prunes columns and pushes filters.
+
+    ``data_dir`` is a folder of Parquet tables or one that a load has published tables to; of these
+    the current version is read.
+    """
+    version = current_version(spark, data_dir, name)
+    path = table_path(data_dir, name) if version is None else version_path(data_dir, name, version)
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(path)
 
 
 @dataclass(frozen=True)
