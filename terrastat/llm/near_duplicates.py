@@ -35,7 +35,7 @@ BANDS, BAND_SAMPLES = 12, 3
 COMMON_SHARE = 0.01
 REMEMBERED_WORDS = 500_000
 #: Hashes that a task holds while it counts shingles, and cells it holds while it draws samples.
-COUNTED_AT_ONCE, DRAWN_AT_ONCE = 1 << 22, 1 << 20
+COUNTED_AT_ONCE, DRAWN_AT_ONCE = 1 << 22, 1 << 14
 
 words_of = re.compile(r"\w+").findall
 
@@ -83,7 +83,7 @@ def common_shingles(documents: DataFrame) -> dict[int, float]:
 
         for batch in batches:
             for text in batch["text"]:
-                own = np.unique(shingles(words_of(text.lower())))
+                own, _ = np.unique(shingles(words_of(text.lower())), return_counts=True)
                 waiting.append(own)
                 rows, held = rows + 1, held + len(own)
                 if held >= COUNTED_AT_ONCE:
@@ -130,18 +130,31 @@ def draws() -> tuple[np.ndarray, ...]:
     return r, np.log(c), random.random(1 << 16), odd
 
 
+@lru_cache(maxsize=1)
+def first_draws() -> np.ndarray:
+    """What a shingle of weight 1 draws, by row; most shingles have that weight."""
+    r, log_c, beta, _ = draws()
+    return log_c - r * (1 - beta)
+
+
 def bands(own: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """One hash for each band of samples of a weighted set."""
     r, log_c, beta, odd = draws()
+    at_one = first_draws()
     samples = np.zeros(len(odd), dtype=np.uint64)
     log_weights = np.log(weights)
+    others = np.flatnonzero(log_weights)
     step = max(1, DRAWN_AT_ONCE // len(own))
     for k in range(0, len(odd), step):
-        row = ((own * odd[k:k + step, None]) >> np.uint64(48)).astype(np.int64)
-        own_r, own_beta = r[row], beta[row]
-        times = np.floor(log_weights / own_r + own_beta)
-        first = np.argmin(log_c[row] - own_r * (times - own_beta + 1), axis=1)
-        level = times[np.arange(len(first)), first].astype(np.int64).astype(np.uint64)
+        row = ((own * odd[k:k + step, None]) >> np.uint64(48)).view(np.int64)
+        drawn = at_one.take(row)
+        if len(others):
+            rest = row[:, others]
+            times = np.floor(log_weights[others] / r[rest] + beta[rest])
+            drawn[:, others] = log_c[rest] - r[rest] * (times - beta[rest] + 1)
+        first = np.argmin(drawn, axis=1)
+        row = row[np.arange(len(first)), first]
+        level = np.floor(log_weights[first] / r[row] + beta[row]).astype(np.int64).astype(np.uint64)
         samples[k:k + step] = own[first] * np.uint64(31) + level
     out = np.arange(BANDS, dtype=np.uint64)
     for column in samples.reshape(BANDS, BAND_SAMPLES).T:
