@@ -8,20 +8,21 @@ verified on the whole sets.
 
 Copies are never expanded into pairs. Texts with the same words are one text from the start. In a
 bucket of candidates every text is first compared with two of them only; then, where a bucket
-still holds texts of different groups, those outside its main group are compared with all others.
+still holds texts of different groups, a join on the rarest shingles finds the links that are missing.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
@@ -33,6 +34,8 @@ SHINGLE_WORDS, THRESHOLD = 5, 0.8
 BANDS, BAND_SAMPLES = 12, 3
 #: Shingles in more than this share of all documents weigh less, down to half.
 COMMON_SHARE = 0.01
+#: Sums of weights may differ by this share, depending on their order.
+ROUNDING = 1e-9
 REMEMBERED_WORDS = 500_000
 #: Hashes that a task holds while it counts shingles, and cells it holds while it draws samples.
 COUNTED_AT_ONCE, DRAWN_AT_ONCE = 1 << 22, 1 << 14
@@ -187,6 +190,44 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, weigher) -> DataFrame:
             .select("a", "b", "text_a", "text_b").mapInPandas(verify, "a bigint, b bigint"))
 
 
+def possible_links(crowd: DataFrame, documents: DataFrame, weigher) -> DataFrame:
+    """All pairs (a, b) from different groups of ``crowd`` (doc_id, group) that can be similar enough.
+
+    The shingles of a text are put in order, the rarest of the crowd first. What two similar texts share
+    begins with one shingle, and from there on both must hold enough weight for the threshold. So only
+    the first shingles of a text are joined, and a passage that many texts share comes late in all of them.
+    No pair above the threshold is lost.
+    """
+    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, text in batch.itertuples(index=False):
+                own, weights = weigher.value.weigh(words_of(text.lower()))
+                yield pd.DataFrame({"doc_id": doc_id, "shingle": own.astype(np.int64), "weight": weights,
+                                    "total": weights.sum()})
+
+    spark = documents.sparkSession
+    folder = f"{checkpoint_dir(spark)}/shingles-{uuid.uuid4()}"
+    (documents.select("doc_id", "text").join(crowd.select("doc_id"), "doc_id")
+     .mapInPandas(weigh, "doc_id bigint, shingle bigint, weight double, total double").write.parquet(folder))
+    weighed = spark.read.parquet(folder)
+    # A shingle that one text alone has links nothing; it only adds to the text's total.
+    shared = weighed.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select(
+        F.col("shingle").alias("of"), F.xxhash64("shingle").alias("again"), "texts")
+    from_here = Window.partitionBy("doc_id").orderBy(F.desc("texts"), F.desc("shingle")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    first = (weighed.join(shared, (F.col("shingle") == F.col("of")) & (F.xxhash64("shingle") == F.col("again")))
+             .withColumn("left", F.sum("weight").over(from_here))
+             .where(F.col("left") > F.col("total") * (THRESHOLD - ROUNDING))
+             .select("doc_id", "shingle", "left", "total").join(crowd, "doc_id").checkpoint())
+    one, other = (first.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "group", "left", "total")))
+                  for side in "ab")
+    needed = (F.col("total_a") + F.col("total_b")) * (THRESHOLD / (1 + THRESHOLD) - ROUNDING)
+    return (one.join(other, "shingle")
+            .where((F.col("doc_id_a") > F.col("doc_id_b")) & (F.col("group_a") != F.col("group_b"))
+                   & (F.least("left_a", "left_b") > needed))
+            .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Groups of near-duplicate documents: doc_id, class_id, one row per distinct doc_id.
 
@@ -225,15 +266,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links = similar_pairs(pairs, documents, weigher).checkpoint()
     groups = connected_components(links).checkpoint()
 
-    # Buckets that still hold several groups: compare those outside the main one with all others.
+    # Texts in buckets that still hold several groups may have links that the comparisons above missed.
     grouped = members.join(groups, F.col("first_id") == F.col("node"), "left").select(
-        "first_id", "deal", "low", F.coalesce("component", "first_id").alias("group"))
-    main = (grouped.where("first_id = low").select("deal", F.col("group").alias("main")).distinct())
-    grouped = grouped.join(main, "deal").checkpoint()
-    outside = grouped.where("group <> main").select("deal", F.col("first_id").alias("a"), F.col("group").alias("group_a"))
-    rest = (outside.join(grouped.select("deal", F.col("first_id").alias("b"), F.col("group").alias("group_b")), "deal")
-            .where("group_a <> group_b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
+        "first_id", "deal", F.coalesce("component", "first_id").alias("group")).checkpoint()
+    mixed = (grouped.groupBy("deal").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
+             .select(F.col("deal").alias("of"), F.xxhash64("deal").alias("again")))
+    crowd = (grouped.join(mixed, (F.col("deal") == F.col("of")) & (F.xxhash64("deal") == F.col("again")))
+             .select(F.col("first_id").alias("doc_id"), "group").distinct().checkpoint())
+    rest = possible_links(crowd, documents, weigher).join(pairs, ["a", "b"], "left_anti")
     more = similar_pairs(rest, documents, weigher).checkpoint()
     if more.limit(1).count():
         groups = connected_components(links.unionByName(more)).checkpoint()

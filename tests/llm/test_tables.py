@@ -1,6 +1,8 @@
 """Operators on small tables with odd rows: NULLs, empty texts, copies, other columns."""
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from terrastat.llm import fingerprints, mixing, near_duplicates, url_filter
 
@@ -22,6 +24,24 @@ def test_near_duplicates(documents):
     assert near_duplicates.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_possible_links_are_few_and_miss_none(spark):
+    """Made-up texts that share a passage: every similar pair is found, and far fewer pairs than there are."""
+    random = np.random.default_rng(3)
+    texts = []
+    for i in range(150):
+        own = [f"own{i}x{k}" for k in range(random.integers(5, 60))]
+        texts.append(texts[i - 1][:-4] if i % 5 == 4 else WORDS[:100] + own)
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    weigher = near_duplicates.Weigher({})
+    found = near_duplicates.possible_links(documents.select("doc_id", F.col("doc_id").alias("group")), documents,
+                                           spark.sparkContext.broadcast(weigher)).collect()
+    found = {(r.a, r.b) for r in found}
+    sets = [set(weigher.weigh(t)[0].tolist()) for t in texts]
+    similar = {(a, b) for a in range(150) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert len(similar) >= 30 and similar <= found
+    assert len(found) < 2 * len(similar) + 50
+
+
 def test_mix_comes_near_its_targets(documents):
     rows = mixing.mix_sources(documents).collect()
     assert sorted(r.doc_id for r in rows) == [d[0] for d in DOCUMENTS]
