@@ -53,15 +53,23 @@ def site_duplicate_groups(sites: DataFrame) -> DataFrame:
 # ---- approximate resolution of typed site names -------------------------------------------
 
 SIMILARITY_THRESHOLD = 0.8
-BLOCKING_GRAMS = 3
+#: One edit changes at most this many trigrams of a name.
+GRAMS_PER_EDIT = 3
 
 
 def _trigrams(norm: str) -> F.Column:
-    """Distinct character trigrams of a normalised name."""
-    c = F.col(norm)
-    return F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(c) - 2, F.lit(1))),
-        lambda i: F.substring(c, i, 3)))
+    """Distinct character trigrams of a normalised name's words, each word with a space at both ends."""
+    return F.array_distinct(F.flatten(F.transform(_words(norm), lambda word: F.transform(
+        F.sequence(F.lit(1), F.length(word)),
+        lambda i: F.substring(F.concat(F.lit(" "), word, F.lit(" ")), i, F.lit(3))))))
+
+
+def _length(norm: str) -> F.Column:
+    return F.length(F.array_join(_words(norm), " "))
+
+
+def _numbers(norm: str) -> F.Column:
+    return F.array_join(F.regexp_extract_all(F.col(norm), F.lit(r"(\d+)"), 1), " ")
 
 
 def _words(norm: str) -> F.Column:
@@ -78,24 +86,22 @@ def name_similarity(a: str, b: str) -> F.Column:
     rest_a = F.array_join(F.array_except(_words(a), _words(b)), " ")
     rest_b = F.array_join(F.array_except(_words(b), _words(a)), " ")
     longer = F.greatest(F.length(rest_a), F.length(rest_b), F.lit(1))
-    same_numbers = (F.regexp_extract_all(F.col(a), F.lit(r"(\d+)"), 1)
-                    == F.regexp_extract_all(F.col(b), F.lit(r"(\d+)"), 1))
     score = F.lit(1.0) - F.levenshtein(rest_a, rest_b) / longer
-    return F.when(same_numbers, score).otherwise(F.lit(0.0))
+    return F.when(_numbers(a) == _numbers(b), score).otherwise(F.lit(0.0))
 
 
 def staff_site_name_matching(staff_feed: DataFrame, site_feed: DataFrame,
-                             threshold: float = SIMILARITY_THRESHOLD,
-                             blocking_grams: int = BLOCKING_GRAMS) -> DataFrame:
+                             threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """Resolve typed staff site names that match no site exactly.
 
     1. exact match of the normalised name (case, accents, inner spaces ignored), the last site
        of a name winning as in the load;
-    2. otherwise candidates are the sites sharing one of the typed name's ``blocking_grams``
-       rarest character trigrams (rarest among site names), scored by ``name_similarity``; the
-       best score at or above ``threshold`` wins; when several sites share the best score the
-       name is reported as 'ambiguous' and left unresolved. Rare trigrams sit in the
-       distinctive part of a name (the place), so a generic prefix never forms a block.
+    2. otherwise the site with the best ``name_similarity`` at or above ``threshold`` wins; when
+       several sites share the best score the name is reported as 'ambiguous' and left unresolved.
+
+    The threshold bounds how many edits may lie between two names, and so how many trigrams they
+    can spoil. Sites are looked up by one trigram more than that, the rarest of the typed name,
+    among sites with the same numbers and a length that the edits can reach: no similar site is missed.
 
     One row per unresolved typed name other than 'nan': site_name, lines, matched_site_id,
     matched_site_name, similarity, method ('normalised', 'similar', 'ambiguous', or NULL when
@@ -114,19 +120,20 @@ def staff_site_name_matching(staff_feed: DataFrame, site_feed: DataFrame,
     typed = names.withColumn("norm", text.normalise_name("site_name"))
     exact = typed.join(by_norm, on="norm", how="left")
 
-    # 2. rarest-trigram blocking for the rest
-    site_grams = index.select("site_id", "site_name", "norm",
-                              F.explode(_trigrams("norm")).alias("gram"))
+    # 2. the rarest trigrams of the rest
+    keys = ["gram", "length", "numbers"]
+    site_grams = index.select(F.col("site_id").alias("c_id"), F.col("site_name").alias("c_name"),
+                              F.col("norm").alias("c_norm"), _length("norm").alias("length"),
+                              _numbers("norm").alias("numbers"), F.explode(_trigrams("norm")).alias("gram"))
     gram_df = site_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-    pending = exact.where(F.col("m").isNull()).select("site_name", "norm")
-    pending_grams = (pending.select("site_name", "norm", F.explode(_trigrams("norm")).alias("gram"))
-                     .join(gram_df, on="gram"))
-    ranked = pending_grams.withColumn("r", F.row_number().over(
-        Window.partitionBy("site_name").orderBy("df", "gram")))
-    blocks = ranked.where(F.col("r") <= blocking_grams).select("site_name", "norm", "gram")
-    candidates = blocks.join(site_grams.select(
-        "gram", F.col("site_id").alias("c_id"), F.col("site_name").alias("c_name"),
-        F.col("norm").alias("c_norm")), on="gram").dropDuplicates(["site_name", "c_id"])
+    edits = F.floor(_length("norm") * ((1 - threshold) / threshold) + 1e-9).cast("int")
+    pending = exact.where(F.col("m").isNull()).select(
+        "site_name", "norm", edits.alias("edits"), _length("norm").alias("typed"), _numbers("norm").alias("numbers"))
+    ranked = (pending.withColumn("gram", F.explode(_trigrams("norm"))).join(gram_df, on="gram", how="left")
+              .withColumn("r", F.row_number().over(Window.partitionBy("site_name").orderBy("df", "gram"))))
+    blocks = ranked.where((F.col("r") <= GRAMS_PER_EDIT * F.col("edits") + 1) & F.col("df").isNotNull()).withColumn(
+        "length", F.explode(F.sequence(F.col("typed") - F.col("edits"), F.col("typed") + F.col("edits"))))
+    candidates = blocks.select("site_name", "norm", *keys).join(site_grams, on=keys).dropDuplicates(["site_name", "c_id"])
     scored = candidates.withColumn("score", name_similarity("norm", "c_norm"))
     qualified = scored.where(F.col("score") >= threshold)
     top = qualified.groupBy("site_name").agg(F.max("score").alias("top"))

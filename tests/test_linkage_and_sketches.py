@@ -1,13 +1,17 @@
 """Duplicate site groups against a brute-force union-find, approximate profiles against exact
 counts, and name matching on made-up names."""
 
+import random
 import re
 import unicodedata
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from terrastat import jobs
+from terrastat.functions import text
 from terrastat.plans import matching, sketches
+from terrastat.schemas import SITE_FEED, STAFF_FEED
 from terrastat.tables import Register
 
 from sqlcheck import duck
@@ -93,8 +97,6 @@ def test_quantiles_rank_error(spark, sf001):
 
 
 def test_name_matching_resolves_case_and_typos(spark):
-    from datetime import datetime
-    from terrastat.schemas import SITE_FEED, STAFF_FEED
     at = datetime(2024, 5, 2)
     # Made-up feed rows: one lower-case name, one typo, one unknown school.
     sites = [("S1", i + 2, at, n, "elementaire", "Mama", "Tivaro", "", "", "", "", "", "")
@@ -113,6 +115,34 @@ def test_name_matching_resolves_case_and_typos(spark):
     assert out["Case des tout-petits Difuma"].matched_site_id is None
 
 
+def test_name_matching_equals_a_comparison_of_all_pairs(spark):
+    """Made-up names, each with a few letters changed, dropped or added, words swapped or glued together."""
+    at, draw = datetime(2024, 5, 2), random.Random(4)
+    places = ["".join(draw.choices("abeiknorstu", k=draw.randint(2, 12))) for _ in range(60)]
+    names = ["Tambacounda", "Tambac", "Bacounda", "Kourouma", "Lumda"] + [
+        f"{draw.choice(['École élémentaire', 'CEM', 'Lycée', ''])} {p} {draw.choice(['', '', '2', draw.choice(places)])}".strip()
+        for p in places]
+    typed = {"Tambacoumda"}
+    for name in names:
+        letters = list(name)
+        for _ in range(draw.randint(1, 4)):
+            k = draw.randrange(len(letters))
+            letters[k] = draw.choice(["", "x", letters[k] + "o", " "])
+        typed |= {"".join(letters).strip() or "x", " ".join(reversed(name.split()))}
+    sites = spark.createDataFrame([("S1", i + 2, at, n, "", "Mama", "Tivaro", "", "", "", "", "", "")
+                                   for i, n in enumerate(names)], SITE_FEED)
+    staff = spark.createDataFrame([("P1", i + 2, at, f"{i}/A", "N", "P", "F", n, "", "", "", "", "", "", "", "")
+                                   for i, n in enumerate(sorted(typed))], STAFF_FEED)
+    found = {r.site_name: r for r in matching.staff_site_name_matching(staff, sites).collect()}
+    assert found["Tambacoumda"].matched_site_name == "Tambacounda"
+    pairs = spark.createDataFrame([(t, n) for t in found for n in set(names)], "t string, n string").select(
+        "t", text.normalise_name("t").alias("a"), text.normalise_name("n").alias("b")).withColumn(
+        "score", F.when(F.col("a") == F.col("b"), 1.0).otherwise(matching.name_similarity("a", "b")))
+    best = {r.t: r.score for r in pairs.groupBy("t").agg(F.max("score").alias("score")).collect()}
+    assert sum(score >= 0.8 for score in best.values()) > 40
+    assert {t: r.similarity for t, r in found.items()} == {t: s if s >= 0.8 else None for t, s in best.items()}
+
+
 def test_register_reads_once_for_synthesis(spark, sf001, tmp_path):
     from terrastat.sinks import export
     reg = Register.read(spark, sf001)
@@ -170,8 +200,6 @@ def test_exports_never_replace_earlier_output(spark, sf0001, tmp_path):
 
 
 def test_name_matching_leaves_ties_unresolved(spark):
-    from datetime import datetime
-    from terrastat.schemas import SITE_FEED, STAFF_FEED
     at = datetime(2024, 5, 2)
     # Made-up feed rows: the typed name is one letter away from two different sites.
     sites = [("S1", i + 2, at, n, "elementaire", "Mama", "Tivaro", "", "", "", "", "", "")
