@@ -37,8 +37,8 @@ COMMON_SHARE = 0.01
 #: Sums of weights may differ by this share, depending on their order.
 ROUNDING = 1e-9
 REMEMBERED_WORDS = 500_000
-#: Hashes that a task holds while it counts shingles, and cells it holds while it draws samples.
-COUNTED_AT_ONCE, DRAWN_AT_ONCE = 1 << 22, 1 << 14
+#: Hashes that a task holds while it counts or weighs shingles, and cells it holds while it draws samples.
+COUNTED_AT_ONCE, WEIGHED_AT_ONCE, DRAWN_AT_ONCE = 1 << 22, 1 << 18, 1 << 14
 
 words_of = re.compile(r"\w+").findall
 
@@ -86,7 +86,7 @@ def common_shingles(documents: DataFrame) -> dict[int, float]:
 
         for batch in batches:
             for text in batch["text"]:
-                own, _ = np.unique(shingles(words_of(text.lower())), return_counts=True)
+                own = np.unique(shingles(words_of(text.lower())))
                 waiting.append(own)
                 rows, held = rows + 1, held + len(own)
                 if held >= COUNTED_AT_ONCE:
@@ -198,12 +198,20 @@ def possible_links(crowd: DataFrame, documents: DataFrame, weigher) -> DataFrame
     the first shingles of a text are joined, and a passage that many texts share comes late in all of them.
     No pair above the threshold is lost.
     """
+    columns = ["doc_id", "shingle", "weight", "total"]
+
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            parts, held = [], 0
             for doc_id, text in batch.itertuples(index=False):
                 own, weights = weigher.value.weigh(words_of(text.lower()))
-                yield pd.DataFrame({"doc_id": doc_id, "shingle": own.astype(np.int64), "weight": weights,
-                                    "total": weights.sum()})
+                parts.append((np.full(len(own), doc_id), own.astype(np.int64), weights, np.full(len(own), weights.sum())))
+                held += len(own)
+                if held >= WEIGHED_AT_ONCE:
+                    yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*parts)))))
+                    parts, held = [], 0
+            if parts:
+                yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*parts)))))
 
     spark = documents.sparkSession
     folder = f"{checkpoint_dir(spark)}/shingles-{uuid.uuid4()}"
