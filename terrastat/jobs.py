@@ -29,6 +29,23 @@ def _reg(spark: SparkSession, data_dir: str) -> Register:
     return Register.read(spark, data_dir)
 
 
+def _written_page(spark: SparkSession, rows: DataFrame, info: DataFrame, path: str) -> DataFrame:
+    """Write a page and its metadata as JSON; returns the same rows with the totals on each."""
+    checkpoint_dir(spark)
+    rows, info = rows.checkpoint(), info.checkpoint()
+    export.export_page_json(rows, info, path)
+    # One row of metadata: the page keeps its order.
+    return rows.crossJoin(F.broadcast(info.select("total", "pages")))
+
+
+def _written_csv(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Write an export as CSV and return the same rows, computed once."""
+    checkpoint_dir(spark)
+    rows = rows.checkpoint()
+    export.export_csv(rows, path)
+    return rows
+
+
 # Dashboard overview
 def overview_stats(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return overview.overview_stats(_reg(spark, data_dir), **params)
@@ -130,11 +147,9 @@ def site_listing_count(spark: SparkSession, data_dir: str, **params) -> DataFram
 def site_search_page(spark: SparkSession, data_dir: str, json_out: str | None = None,
                      **params) -> DataFrame:
     """The data-service site search; the page is also written as JSON with its metadata."""
-    rows = sites.site_search_page(_reg(spark, data_dir), **params)
-    export.export_page_json(rows, json_out or export.run_folder(
-                                _work_folder(spark, data_dir, "site-search"), date.today()),
-                            page=params.get("page", 1), per_page=params.get("per_page", 20))
-    return rows
+    rows, info = sites.site_search(_reg(spark, data_dir), **params)
+    return _written_page(spark, rows, info, json_out or export.run_folder(
+        _work_folder(spark, data_dir, "site-search"), date.today()))
 
 
 def view_site_complete(spark: SparkSession, data_dir: str, **params) -> DataFrame:
@@ -153,11 +168,9 @@ def staff_listing_count(spark: SparkSession, data_dir: str, **params) -> DataFra
 def staff_search_page(spark: SparkSession, data_dir: str, json_out: str | None = None,
                       **params) -> DataFrame:
     """The data-service staff search; the page is also written as JSON with its metadata."""
-    rows = staff.staff_search_page(_reg(spark, data_dir), **params)
-    export.export_page_json(rows, json_out or export.run_folder(
-                                _work_folder(spark, data_dir, "staff-search"), date.today()),
-                            page=params.get("page", 1), per_page=params.get("per_page", 25))
-    return rows
+    rows, info = staff.staff_search(_reg(spark, data_dir), **params)
+    return _written_page(spark, rows, info, json_out or export.run_folder(
+        _work_folder(spark, data_dir, "staff-search"), date.today()))
 
 
 def staff_of_corps(spark: SparkSession, data_dir: str, **params) -> DataFrame:
@@ -483,12 +496,14 @@ def synthesis_report(spark: SparkSession, data_dir: str, out_root: str | None =
                                    run_date or date.today().isoformat(), run_id)
 
 
-def site_export(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return export.site_export(_reg(spark, data_dir), **params)
+def site_export(spark: SparkSession, data_dir: str, csv_out: str | None = None, **params) -> DataFrame:
+    return _written_csv(spark, export.site_export(_reg(spark, data_dir), **params), csv_out or export.run_folder(
+        _work_folder(spark, data_dir, "site-export"), date.today()))
 
 
-def staff_export(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    return export.staff_export(_reg(spark, data_dir), **params)
+def staff_export(spark: SparkSession, data_dir: str, csv_out: str | None = None, **params) -> DataFrame:
+    return _written_csv(spark, export.staff_export(_reg(spark, data_dir), **params), csv_out or export.run_folder(
+        _work_folder(spark, data_dir, "staff-export"), date.today()))
 
 
 # Approximate profiles and record linkage

@@ -44,9 +44,10 @@ def keyset_page(df: DataFrame, order: list[str], after: tuple | None, per_page:
     return rows.orderBy(*order).limit(per_page)
 
 
-def page_info(total: DataFrame, page: int, per_page: int, total_col: str = "total") -> DataFrame:
+def page_info(total: DataFrame, page: int, per_page: int, total_col: str = "total",
+              max_per_page: int = MAX_PER_PAGE) -> DataFrame:
     """One row: total, pages = ceil(total/per_page), page, per_page, has_prev, has_next."""
-    validate_page(page, per_page, max(per_page, MAX_PER_PAGE))
+    validate_page(page, per_page, max_per_page)
     pages = F.ceil(F.col(total_col) / F.lit(per_page)).cast("bigint")
     return (total.select(F.col(total_col).cast("bigint").alias("total"))
             .withColumn("pages", pages)

@@ -239,27 +239,18 @@ def sample_sites(col: str = "site_id") -> Column:
     return F.col(col) % SHEET_SAMPLE_EVERY == 0
 
 
-def _ids(ids: DataFrame | list[int], name: str, spark) -> DataFrame:
-    if isinstance(ids, DataFrame):
-        return ids.select(name).distinct()
-    return spark.createDataFrame([(int(i),) for i in ids], f"{name} bigint").distinct()
-
-
-MAX_LISTED_IDS = 10_000
-
-
 def select_by_ids(df: DataFrame, key: str, ids: DataFrame | list[int] | None,
                   default: Column) -> DataFrame:
     """Rows of ``df`` whose ``key`` is in ``ids``, or matching ``default`` when ids is None.
 
-    A short list of ids becomes an ``IN`` filter pushed to the Parquet scan (row groups whose
-    key range misses every id are skipped); a DataFrame or a long list is a semi-join.
+    A list of ids becomes an ``IN`` filter pushed to the Parquet scan (row groups whose key range
+    misses every id are skipped), a DataFrame a semi-join; pass long lists as a DataFrame.
     """
     if ids is None:
         return df.where(default)
-    if not isinstance(ids, DataFrame) and len(ids) <= MAX_LISTED_IDS:
-        return df.where(F.col(key).isin([int(i) for i in ids]))
-    return df.join(_ids(ids, key, df.sparkSession), on=key, how="left_semi")
+    if isinstance(ids, DataFrame):
+        return df.join(ids.select(key).distinct(), on=key, how="left_semi")
+    return df.where(F.col(key).isin([int(i) for i in ids]))
 
 
 def site_detail(reg: Register, site_ids: DataFrame | list[int] | None = None) -> DataFrame:
@@ -460,10 +451,9 @@ FROM t
 """
 
 
-def site_search_page(reg: Register, search: str = "mbe", site_type: str = "",
-                     area_id: str = "", status: str = "", page: int = 1,
-                     per_page: int = 20) -> DataFrame:
-    """Data-service site search over site name, director and area name; one page with totals."""
+def site_search(reg: Register, search: str = "mbe", site_type: str = "", area_id: str = "",
+                status: str = "", page: int = 1, per_page: int = 20) -> tuple[DataFrame, DataFrame]:
+    """Data-service site search over site name, director and area name: one page, and its metadata."""
     sites = reg.sites.select("site_id", "site_name", "site_type", "status", "area_id",
                              "director")
     sites = with_area(sites, reg.areas, "area_name", "district", spread_by=None)
@@ -472,11 +462,15 @@ def site_search_page(reg: Register, search: str = "mbe", site_type: str = "",
     total = matching.agg(F.count(F.lit(1)).alias("total"))
     rows = page_of(matching, ["site_name", "site_id"], page, per_page)
     rows = _attach_staff_counts(rows, reg)
-    info = page_info(total, page, per_page).select("total", "pages")
-    return (rows.crossJoin(info)
-            .select("site_id", "site_name", "site_type", "status", "area_id", "area_name",
-                    "district", "staff_count", "total", "pages")
-            .orderBy("site_name", "site_id"))
+    rows = rows.select("site_id", "site_name", "site_type", "status", "area_id", "area_name",
+                       "district", "staff_count")
+    return rows.orderBy("site_name", "site_id"), page_info(total, page, per_page)
+
+
+def site_search_page(reg: Register, **params) -> DataFrame:
+    """One page of ``site_search`` with the totals on every row."""
+    rows, info = site_search(reg, **params)
+    return rows.crossJoin(info.select("total", "pages")).orderBy("site_name", "site_id")
 
 
 SITE_SEARCH_PAGE_SQL = f"""

@@ -94,10 +94,10 @@ FROM t
 """
 
 
-def staff_search_page(reg: Register, site_id: str = "", corps: str = "Professeur",
-                      grade: str = "Classe 1", job: str = "", gender: str = "",
-                      search: str = "", page: int = 1, per_page: int = 25) -> DataFrame:
-    """Data-service staff search: five equality filters and a name search, one page + totals."""
+def staff_search(reg: Register, site_id: str = "", corps: str = "Professeur", grade: str = "Classe 1",
+                 job: str = "", gender: str = "", search: str = "", page: int = 1,
+                 per_page: int = 25) -> tuple[DataFrame, DataFrame]:
+    """Data-service staff search, five equality filters and a name search: one page, and its metadata."""
     matching = reg.staff.where(staff_filter(search, corps, grade, job, gender, site_id,
                                             male_macro=True))
     total = matching.agg(F.count(F.lit(1)).alias("total"))
@@ -105,10 +105,14 @@ def staff_search_page(reg: Register, site_id: str = "", corps: str = "Professeur
             "site_id"]
     rows = page_of(matching.select(*cols), NAME_ORDER, page, per_page)
     rows = _with_site_area(rows, reg, ("site_name",), ("area_name", "district"))
-    info = page_info(total, page, per_page).select("total", "pages")
-    return (rows.crossJoin(info)
-            .select(*cols, "site_name", "area_name", "district", "total", "pages")
-            .orderBy(*NAME_ORDER))
+    rows = rows.select(*cols, "site_name", "area_name", "district")
+    return rows.orderBy(*NAME_ORDER), page_info(total, page, per_page)
+
+
+def staff_search_page(reg: Register, **params) -> DataFrame:
+    """One page of ``staff_search`` with the totals on every row."""
+    rows, info = staff_search(reg, **params)
+    return rows.crossJoin(info.select("total", "pages")).orderBy(*NAME_ORDER)
 
 
 STAFF_SEARCH_PAGE_SQL = """

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import codes, text
 from ..operators.joins import staff_with_site, with_area
 from ..plans import composite
-from ..plans.sites import site_filter
+from ..plans.sites import site_filter, staff_per_site
 from ..tables import Register
 
 
@@ -44,17 +44,11 @@ def export_json(df: DataFrame, path: str) -> str:
     return path
 
 
-def export_page_json(rows: DataFrame, path: str, meta_cols: tuple[str, ...] = ("total",
-                                                                              "pages"),
-                     page: int | None = None, per_page: int | None = None) -> str:
+def export_page_json(rows: DataFrame, info: DataFrame, path: str) -> str:
     """Write one result page as JSON: ``<path>/rows`` (one object per row, NULLs kept) and
-    ``<path>/meta`` (one object: the page metadata columns plus page and per_page)."""
-    data_cols = [c for c in rows.columns if c not in meta_cols]
-    export_json(rows.select(*data_cols), f"{path}/rows")
-    meta = rows.select(*meta_cols).limit(1)
-    if page is not None:
-        meta = meta.withColumn("page", F.lit(page)).withColumn("per_page", F.lit(per_page))
-    export_json(meta, f"{path}/meta")
+    ``<path>/meta`` (one object with the page metadata, also for a page without rows)."""
+    export_json(rows, f"{path}/rows")
+    export_json(info, f"{path}/meta")
     return path
 
 
@@ -106,10 +100,11 @@ def synthesis_report(reg: Register, root: str, run_date: date | str,
 
 # Column headers of the site export, in output order.
 SITE_EXPORT_HEADERS = {
-    "site_name": "Nom", "code": "Code", "site_type": "Type", "cycle": "Cycle",
-    "status": "Statut", "status_type": "Type statut", "area_name": "Commune",
-    "district": "Arrondissement", "zone": "Zone", "director": "Directeur",
-    "contact_1": "Contact 1", "contact_2": "Contact 2", "director_email": "Email",
+    "site_name": "Nom Établissement", "code": "Code", "site_type": "Type", "status": "Statut",
+    "area_name": "Commune", "district": "Arrondissement", "director": "Directeur",
+    "contact_1": "Contact 1", "contact_2": "Contact 2", "director_email": "Email Directeur",
+    "address": "Adresse", "coord_x": "Longitude", "coord_y": "Latitude",
+    "staff_count": "Nombre Personnel",
 }
 
 
@@ -118,7 +113,7 @@ def site_export(reg: Register, search: str = "", site_type: str = "", area_id: s
     """Filtered site export rows in name order (columns named by ``SITE_EXPORT_HEADERS``)."""
     sites = reg.sites.where(site_filter(search, site_type, area_id, status))
     sites = with_area(sites, reg.areas, "area_name", "district", spread_by=None)
-    return sites.orderBy("site_name", "site_id").select(
+    return staff_per_site(sites, reg.staff, "staff_count").orderBy("site_name", "site_id").select(
         *[F.col(c).alias(h) for c, h in SITE_EXPORT_HEADERS.items()])
 
 
