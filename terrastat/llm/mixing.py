@@ -10,8 +10,6 @@ most one unsettled document, and these are rounded in turn, up a tree of blocks.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,7 +20,7 @@ from ..session import checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents in a block, and blocks whose unsettled documents form a block of the next level.
-BLOCK, FAN_IN = 20_000, 1_000
+BLOCK, FAN_IN = 2_000, 1_000
 
 
 def word_count(text: str) -> F.Column:
@@ -60,11 +58,11 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...], most_copies: int)
         limit, F.col("weight") * level).alias("target"))
 
 
-def settle(rows: pd.DataFrame, last: bool, seed: int) -> pd.DataFrame:
+def settle(rows: pd.DataFrame, seed: int) -> pd.DataFrame:
     """Round the fractional copies of one block until at most one document is unsettled.
 
-    Large documents go first, so that a small one tends to remain. In the ``last`` block of a
-    source the one that remains is rounded to the nearer whole number, and while the source is
+    Large documents go first, so that a small one tends to remain. In a source's only block
+    (``blocks`` is 1) the one that remains is rounded to the nearer whole number, and while the source is
     further from its target than a document would take it, that document is rounded the other way.
     """
     rows = rows.sort_values(["mass", "doc_id"], ascending=[False, True], kind="stable", ignore_index=True)
@@ -88,7 +86,7 @@ def settle(rows: pd.DataFrame, last: bool, seed: int) -> pd.DataFrame:
                 if min(part[x], 1 - part[x]) < 1e-9:
                     part[x] = round(part[x])
             free = next((x for x in (a, b) if 0 < part[x] < 1), None)
-    if last and free is not None:
+    if free is not None and rows["blocks"].iloc[0] == 1:
         missing = part[free] * mass[free]
         part[free] = float(part[free] >= 0.5)
         missing -= part[free] * mass[free]
@@ -99,12 +97,6 @@ def settle(rows: pd.DataFrame, last: bool, seed: int) -> pd.DataFrame:
     return rows.assign(part=part)
 
 
-def settler(last: bool, seed: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def settle_block(rows: pd.DataFrame) -> pd.DataFrame:
-        return settle(rows, last, seed)
-    return settle_block
-
-
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_copies: int = 3,
                 seed: int = 1) -> DataFrame:
     """How often the mix takes each document: doc_id, source, size, source_size, target, copies, taken.
@@ -125,17 +117,17 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most
                   F.col("source").eqNullSafe(F.col("__source"))).drop("__source")
             .withColumns({"whole": F.floor(copies), "part": copies - F.floor(copies),
                           "mass": (F.col("size") * F.col("rows")).cast("double"),
-                          "block": F.pmod(F.xxhash64("doc_id"), blocks)}))
+                          "block": F.pmod(F.xxhash64("doc_id"), blocks), "blocks": blocks}))
     left = targets.agg(F.max(blocks)).first()[0] or 1
     kind = rows.schema
     settled = []
     while True:
-        last = left == 1
-        done = rows.groupBy("place", "block").applyInPandas(settler(last, seed), kind).checkpoint()
-        if last:
+        done = rows.groupBy("place", "block").applyInPandas(lambda block: settle(block, seed), kind).checkpoint()
+        if left == 1:
             break
         settled.append(done.where("part IN (0, 1)"))
-        rows = done.where("part NOT IN (0, 1)").withColumn("block", F.floor(F.col("block") / FAN_IN))
+        rows = done.where("part NOT IN (0, 1)").withColumns({
+            "block": F.floor(F.col("block") / FAN_IN), "blocks": F.ceil(F.col("blocks") / FAN_IN)})
         left = -(-left // FAN_IN)
     for level in settled:
         done = done.unionByName(level)

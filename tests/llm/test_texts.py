@@ -61,12 +61,12 @@ def test_later_category_learns_from_earlier_probability():
 
 def test_rounding_keeps_words_and_settles_everything():
     import pandas as pd
-    rows = pd.DataFrame({"doc_id": range(3000), "mass": np.arange(3000) % 97 + 0.0, "part": 0.37, "place": 0, "block": 0})
-    done = mixing.settle(rows, last=True, seed=1)
+    rows = pd.DataFrame({"doc_id": range(3000), "mass": np.arange(3000) % 97 + 0.0, "part": 0.37, "place": 0, "block": 0, "blocks": 1})
+    done = mixing.settle(rows, seed=1)
     assert set(done["part"]) <= {0.0, 1.0}
     assert abs((done["part"] * done["mass"]).sum() - (rows["part"] * rows["mass"]).sum()) <= 97 / 2
     assert 0.3 < done["part"].mean() < 0.44
-    once_more = mixing.settle(rows, last=True, seed=1)
+    once_more = mixing.settle(rows, seed=1)
     assert done.equals(once_more)
 
 
