@@ -4,7 +4,8 @@ Documents are weighted sets of word shingles: a shingle counts as often as it oc
 a large share of all documents has it. Improved consistent weighted sampling draws samples
 from such a set so that two sets draw the same one with a chance equal to their weighted Jaccard
 similarity. Documents that agree in a band of samples are candidates, and each candidate pair is
-verified on the whole sets.
+verified on the whole sets. Two documents are also alike when they are similar with all shingles weighing
+the same: where a text has many edited copies, what the copies share is common and their edits are rare.
 
 Copies are never expanded into pairs. Texts with the same words are one text from the start. In a
 bucket of candidates every text is first compared with two of them only; then, where a bucket
@@ -22,7 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
@@ -98,27 +99,26 @@ def common_shingles(documents: DataFrame) -> dict[int, float]:
     counted = (documents.where("text IS NOT NULL").select("text").mapInPandas(count, "shingle bigint, n bigint, rows bigint")
                .groupBy("shingle").agg(F.sum("n").alias("n"), F.sum("rows").alias("rows")).checkpoint())
     total = counted.agg(F.sum("rows")).first()[0] or 0
-    # In a small table chance alone makes a shingle common: two copies would be.
-    common = counted.where(F.col("n") > max(total * COMMON_SHARE, 100)).select("shingle", "n").toArrow().to_pydict()
+    common = counted.where(F.col("n") > total * COMMON_SHARE).select("shingle", "n").toArrow().to_pydict()
     full = np.log(1 + 1 / COMMON_SHARE)
     return {int(s): max(0.5, min(1.0, np.log(1 + total / n) / full)) for s, n in zip(common["shingle"], common["n"])}
 
 
 class Weigher:
-    """Turns the words of a text into its weighted set of shingles."""
+    """Turns the words of a text into its set of shingles, how often each occurs, and what each weighs."""
 
     def __init__(self, common: dict[int, float]):
         order = sorted(common, key=lambda s: s % (1 << 64))
         self.common = np.array(order, dtype=np.int64).astype(np.uint64)
         self.weights = np.array([common[s] for s in order])
 
-    def weigh(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def weigh(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         own, times = np.unique(shingles(words), return_counts=True)
-        weights = times.astype(float)
+        times = weights = times.astype(float)
         if len(self.common):
             place = np.minimum(np.searchsorted(self.common, own), len(self.common) - 1)
-            weights = np.where(self.common[place] == own, weights * self.weights[place], weights)
-        return own, weights
+            weights = np.where(self.common[place] == own, times * self.weights[place], times)
+        return own, times, weights
 
 
 @lru_cache(maxsize=1)
@@ -166,8 +166,14 @@ def bands(own: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def all_bands(own: np.ndarray, times: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The bands of a set by weight and, where that differs, by mere occurrence."""
+    drawn = bands(own, weights)
+    return drawn if np.array_equal(times, weights) else np.union1d(drawn, bands(own, times))
+
+
 def similar_pairs(pairs: DataFrame, documents: DataFrame, weigher) -> DataFrame:
-    """Of the pairs (a, b) of document ids those whose weighted Jaccard similarity is high enough."""
+    """Of the pairs (a, b) of document ids those whose Jaccard similarity, weighted or not, is high enough."""
     texts = documents.select("doc_id", "text")
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -178,11 +184,13 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, weigher) -> DataFrame:
             for a, b, text_a, text_b in batch.itertuples(index=False):
                 if last[0] != b:
                     last = b, weigh(words_of(text_b.lower()))
-                (own, weights), (others, other_weights) = weigh(words_of(text_a.lower())), last[1]
+                (own, *measures), (others, *other_measures) = weigh(words_of(text_a.lower())), last[1]
                 _, i, j = np.intersect1d(own, others, assume_unique=True, return_indices=True)
-                shared = np.minimum(weights[i], other_weights[j]).sum()
-                if shared >= THRESHOLD * (weights.sum() + other_weights.sum() - shared):
-                    kept.append((a, b))
+                for one, other in zip(measures, other_measures):
+                    shared = np.minimum(one[i], other[j]).sum()
+                    if shared >= THRESHOLD * (one.sum() + other.sum() - shared):
+                        kept.append((a, b))
+                        break
             yield pd.DataFrame(kept, columns=["a", "b"])
 
     return (pairs.join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
@@ -196,16 +204,17 @@ def possible_links(crowd: DataFrame, documents: DataFrame, weigher) -> DataFrame
     The shingles of a text are put in order, the rarest of the crowd first. What two similar texts share
     begins with one shingle, and from there on both must hold enough weight for the threshold. So only
     the first shingles of a text are joined, and a passage that many texts share comes late in all of them.
-    No pair above the threshold is lost.
+    Both are asked for by weight and by mere occurrence, and one is enough. No pair above the threshold is lost.
     """
-    columns = ["doc_id", "shingle", "weight", "total"]
+    columns = ["doc_id", "shingle", "times", "all_times", "weight", "all_weight"]
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts, held = [], 0
             for doc_id, text in batch.itertuples(index=False):
-                own, weights = weigher.value.weigh(words_of(text.lower()))
-                parts.append((np.full(len(own), doc_id), own.astype(np.int64), weights, np.full(len(own), weights.sum())))
+                own, times, weights = weigher.value.weigh(words_of(text.lower()))
+                parts.append((np.full(len(own), doc_id), own.astype(np.int64), times, np.full(len(own), times.sum()),
+                              weights, np.full(len(own), weights.sum())))
                 held += len(own)
                 if held >= WEIGHED_AT_ONCE:
                     yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*parts)))))
@@ -216,7 +225,7 @@ def possible_links(crowd: DataFrame, documents: DataFrame, weigher) -> DataFrame
     spark = documents.sparkSession
     folder = f"{checkpoint_dir(spark)}/shingles-{uuid.uuid4()}"
     (documents.select("doc_id", "text").join(crowd.select("doc_id"), "doc_id")
-     .mapInPandas(weigh, "doc_id bigint, shingle bigint, weight double, total double").write.parquet(folder))
+     .mapInPandas(weigh, "doc_id bigint, shingle bigint, times double, all_times double, weight double, all_weight double").write.parquet(folder))
     weighed = spark.read.parquet(folder)
     # A shingle that one text alone has links nothing; it only adds to the text's total.
     shared = weighed.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select(
@@ -224,15 +233,20 @@ def possible_links(crowd: DataFrame, documents: DataFrame, weigher) -> DataFrame
     from_here = Window.partitionBy("doc_id").orderBy(F.desc("texts"), F.desc("shingle")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     first = (weighed.join(shared, (F.col("shingle") == F.col("of")) & (F.xxhash64("shingle") == F.col("again")))
-             .withColumn("left", F.sum("weight").over(from_here))
-             .where(F.col("left") > F.col("total") * (THRESHOLD - ROUNDING))
-             .select("doc_id", "shingle", "left", "total").join(crowd, "doc_id").checkpoint())
-    one, other = (first.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "group", "left", "total")))
+             .withColumn("times_left", F.sum("times").over(from_here)).withColumn("weight_left", F.sum("weight").over(from_here))
+             .where((F.col("times_left") > F.col("all_times") * (THRESHOLD - ROUNDING))
+                    | (F.col("weight_left") > F.col("all_weight") * (THRESHOLD - ROUNDING)))
+             .select("doc_id", "shingle", "times_left", "all_times", "weight_left", "all_weight").join(crowd, "doc_id").checkpoint())
+    one, other = (first.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in first.columns if c != "shingle"))
                   for side in "ab")
-    needed = (F.col("total_a") + F.col("total_b")) * (THRESHOLD / (1 + THRESHOLD) - ROUNDING)
+
+    def enough(measure: str) -> Column:
+        needed = (F.col(f"all_{measure}_a") + F.col(f"all_{measure}_b")) * (THRESHOLD / (1 + THRESHOLD) - ROUNDING)
+        return F.least(f"{measure}_left_a", f"{measure}_left_b") > needed
+
     return (one.join(other, "shingle")
             .where((F.col("doc_id_a") > F.col("doc_id_b")) & (F.col("group_a") != F.col("group_b"))
-                   & (F.least("left_a", "left_b") > needed))
+                   & (enough("times") | enough("weight")))
             .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
 
 
@@ -240,9 +254,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """Groups of near-duplicate documents: doc_id, class_id, one row per distinct doc_id.
 
     ``class_id`` is the smallest doc_id of the group, so a document without near duplicates has its own.
-    Documents are linked when their texts have a weighted Jaccard similarity of 0.8 or more over
-    shingles of five words, and groups are what links connect. Case and signs don't count. NULL
-    texts and texts without words are alike with nothing.
+    Documents are linked when their texts have a Jaccard similarity of 0.8 or more over shingles of
+    five words, with common shingles weighing less or all weighing the same, and groups are what links
+    connect. Case and signs don't count. NULL texts and texts without words are alike with nothing.
     """
     spark = in_small_batches(documents).sparkSession
     checkpoint_dir(spark)
@@ -255,19 +269,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             for text in batch:
                 words = words_of((text or "").lower())
                 rows.append((hashlib.blake2b(" ".join(words).encode("utf-8", "replace"), digest_size=16).digest(),
-                             bands(*weigher.value.weigh(words))) if words else (None, None))
+                             all_bands(*weigher.value.weigh(words))) if words else (None, None))
             yield pd.DataFrame(rows, columns=["content", "bands"])
 
     signed = documents.select("doc_id", sign("text").alias("signed")).select("doc_id", "signed.*").checkpoint()
     # Texts with the same words: the smallest id stands for all.
     texts = signed.where("content IS NOT NULL").groupBy("content").agg(
         F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")).checkpoint()
-    members = texts.select("first_id", F.posexplode("bands").alias("band", "value"))
-    buckets = members.groupBy("band", "value").agg(
+    members = texts.select("first_id", F.explode("bands").alias("value"))
+    buckets = members.groupBy("value").agg(
         F.min("first_id").alias("low"), F.max("first_id").alias("high")).where("low < high")
     # The extra key gives the buckets a shuffle of their own, so that a hot bucket can be split.
-    buckets = buckets.withColumn("deal", F.xxhash64("band", "value")).checkpoint()
-    members = (members.withColumn("deal", F.xxhash64("band", "value")).join(buckets, ["band", "value", "deal"])
+    buckets = buckets.withColumn("deal", F.xxhash64("value")).checkpoint()
+    members = (members.withColumn("deal", F.xxhash64("value")).join(buckets, ["value", "deal"])
                .select("first_id", "deal", "low", "high").checkpoint())
     pairs = (members.select(F.col("first_id").alias("a"), F.explode(F.array("low", "high")).alias("b"))
              .where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())

@@ -24,6 +24,19 @@ def test_near_duplicates(documents):
     assert near_duplicates.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_edited_copies_of_a_third_of_the_table_are_found(spark):
+    """Made-up texts: each copy has two words of its own, which leaves 0.81 of its shingles in common with the first text."""
+    original = WORDS[:100]
+    copies = [[f"new{i}x{k}" if k in (10 + i % 5, 50 + i % 5) else w for k, w in enumerate(original)] for i in range(3500)]
+    others = [[f"other{i}x{k}" for k in range(30)] for i in range(7000)]
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([original, *copies, *others])],
+                                      "doc_id bigint, text string").repartition(8, "doc_id")
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(documents).collect()}
+    apart = sum(classes[i] != 0 for i in range(3501))
+    assert apart <= 3  # samples miss one pair in some thousands
+    assert all(classes[i] == i for i in range(3501, 10501))
+
+
 def test_possible_links_are_few_and_miss_none(spark):
     """Made-up texts that share a passage: every similar pair is found, and far fewer pairs than there are."""
     random = np.random.default_rng(3)
