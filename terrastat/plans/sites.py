@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import codes, metrics, text
 from ..operators.joins import child_counts, staff_per_site, with_area, with_child_counts
 from ..operators.paging import page_info, page_of
-from ..schemas import SITE, columns
+from ..schemas import SITE, STAFF, columns
 from ..tables import Register
 from . import sql_text as q
 from .reports import area_rollup
@@ -266,57 +266,34 @@ FROM sites s LEFT JOIN areas a ON s.area_id = a.area_id
 WHERE s.site_id % 97 = 0
 """
 
-ROSTER_COLUMNS = ["site_id", "staff_id", "staff_no", "last_name", "first_name", "gender", "corps",
-                  "grade", "job", "contact"]
-
-
-def _largest_site(reg: Register) -> DataFrame:
-    """The site with the most staff rows (smallest id on ties), as a one-id frame."""
-    counts = child_counts(reg.staff, "site_id", "n").join(
-        reg.sites.select("site_id"), on="site_id", how="left_semi")
-    return counts.orderBy(F.desc("n"), "site_id").limit(1).select("site_id")
-
 
 def site_roster(reg: Register, site_ids: DataFrame | list[int] | None = None) -> DataFrame:
-    """Staff of each given site in name order (default: the sheet sample plus the largest site).
+    """Full records of the staff of each given site, in name order (default: of every site)."""
+    staff = select_by_ids(reg.staff, "site_id", site_ids, F.col("site_id").isNotNull())
+    return staff.select(*columns(STAFF)).orderBy("site_id", "last_name", "first_name", "staff_id")
 
-    The largest site is a one-row frame, so it is broadcast (a bound known by construction).
-    """
-    if site_ids is None:
-        largest = F.broadcast(_largest_site(reg).withColumn("__largest", F.lit(True)))
-        staff = (reg.staff.join(largest, on="site_id", how="left")
-                 .where(sample_sites() | F.coalesce(F.col("__largest"), F.lit(False))))
-    else:
-        staff = select_by_ids(reg.staff, "site_id", site_ids, F.lit(False))
-    return staff.select(*ROSTER_COLUMNS).orderBy("site_id", "last_name", "first_name",
-                                                 "staff_id")
-
-
-SITE_ROSTER_SQL = """
-WITH big AS (SELECT p.site_id FROM staff p JOIN sites s ON p.site_id = s.site_id
-             GROUP BY p.site_id ORDER BY count(*) DESC, p.site_id LIMIT 1)
-SELECT site_id, staff_id, staff_no, last_name, first_name, gender, corps, grade, job, contact
-FROM staff WHERE site_id % 97 = 0 OR site_id IN (SELECT site_id FROM big)
+
+SITE_ROSTER_SQL = f"""
+SELECT {", ".join(columns(STAFF))}
+FROM staff WHERE site_id IS NOT NULL
 ORDER BY site_id, last_name, first_name, staff_id
 """
 
-SHEET_COLUMNS = ["site_id", "staff_id", "staff_no", "last_name", "first_name", "gender", "corps",
-                 "grade", "job", "specialty", "contact", "entry_date"]
+SHEET_COLUMNS = ["site_id", "staff_id", "last_name", "first_name", "gender", "corps", "grade", "job",
+                 "degree_academic", "degree_professional", "contact", "entry_date"]
 
 
 def site_roster_sheet(reg: Register, site_ids: DataFrame | list[int] | None = None) -> DataFrame:
-    """Printable staff sheet per site, ordered by corps, grade and name (NULL first)."""
-    staff = select_by_ids(reg.staff, "site_id", site_ids, sample_sites())
-    return staff.select(*SHEET_COLUMNS).orderBy(
-        "site_id", F.asc_nulls_first("corps"), F.asc_nulls_first("grade"), "last_name",
-        "first_name", "staff_id")
+    """Printable staff sheet of each given site, by corps, grade and name, NULL first (default: of every site)."""
+    staff = select_by_ids(reg.staff, "site_id", site_ids, F.col("site_id").isNotNull())
+    return staff.select(*SHEET_COLUMNS).orderBy("site_id", "corps", "grade", "last_name", "first_name", "staff_id")
 
 
 SITE_ROSTER_SHEET_SQL = """
-SELECT site_id, staff_id, staff_no, last_name, first_name, gender, corps, grade, job, specialty,
-       contact, entry_date
-FROM staff WHERE site_id % 97 = 0
-ORDER BY site_id, corps NULLS FIRST, grade NULLS FIRST, last_name, first_name, staff_id
+SELECT site_id, staff_id, last_name, first_name, gender, corps, grade, job, degree_academic,
+       degree_professional, contact, entry_date
+FROM staff WHERE site_id IS NOT NULL
+ORDER BY site_id, corps NULLS FIRST, grade NULLS FIRST, last_name NULLS FIRST, first_name NULLS FIRST, staff_id
 """
 
 

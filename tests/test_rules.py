@@ -146,3 +146,13 @@ def test_id_lists_and_frames_select_the_same_rows(spark, sf001):
     assert "In(site_id" in by_list._jdf.queryExecution().executedPlan().toString()
     assert staff.staff_detail(reg, [1009, 2018]).count() == staff.staff_detail(
         reg, spark.createDataFrame([(1009,), (2018,)], "staff_id long")).count()
+
+
+def test_rosters_have_the_staff_of_every_site(spark, sf001):
+    from terrastat.plans import sites
+    from terrastat.tables import Register
+    reg = Register.read(spark, sf001)
+    assigned = sorted(r.staff_id for r in reg.staff.where("site_id IS NOT NULL").select("staff_id").collect())
+    for roster in (sites.site_roster, sites.site_roster_sheet):
+        assert sorted(r.staff_id for r in roster(reg).select("staff_id").collect()) == assigned
+    assert sites.site_roster(reg).columns == reg.staff.columns
