@@ -36,17 +36,37 @@ ASIDE_NAMES = frozenset(
     "reply replies respond share sharing social related newsletter subscribe popup modal widget login".split())
 #: Site headers hold no article text either, but an article's own header has its headline.
 HEADER = frozenset(["header", "masthead"])
+NAMED = ASIDE_NAMES | HEADER
 ARTICLE = frozenset(["article", "main"])
+#: Names of these elements tell of the page, not of what they hold.
+FRAMES = ARTICLE | {"html", "body"}
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+#: Names that tell what an element has or lacks, not what it is.
+STATES = re.compile(r"(?<![\w-])(?:no|has|with|without)-[\w-]+|[\w-]+-(?:open|closed|enabled|disabled)(?![\w-])", re.IGNORECASE)
 ASIDE = "(aside)"
 
 #: An item is a block of text or a tag: (kind, name of the element, text, whether in an article).
 Item = tuple[str, str, str, bool]
 
 
-def items(page: str) -> Iterator[Item]:
-    """Blocks and tags of a page in order; unclosed and misplaced tags are tolerated."""
+def items(page: str, by_name: bool = True) -> list[Item]:
+    """Blocks and tags of a page in order; unclosed and misplaced tags are tolerated.
+
+    An element is no aside for its name (only if ``by_name``) when it holds a headline, the main element or the first article.
+    """
+    around: set[int] = set()
+    found = list(read(page, by_name, frozenset(), around))
+    return list(read(page, by_name, frozenset(around), set())) if around else found
+
+
+def read(page: str, by_name: bool, frames: frozenset[int], around: set[int]) -> Iterator[Item]:
+    """The items of a page; names of the elements that start at ``frames`` don't count.
+
+    Fills ``around`` with the starts of elements that are asides by name, but hold what an aside has not.
+    """
     open_elements: list[tuple[str, bool, bool]] = [("body", False, False)]  # name, aside, article
+    named: list[tuple[int, int]] = []  # depth and start of the open elements that are asides by name
+    article_seen = False
     text: list[str] = []
 
     def block() -> Iterator[Item]:
@@ -77,7 +97,17 @@ def items(page: str) -> Iterator[Item]:
             if name in ("p", "li") and open_elements[-1][0] == name:  # closed by the next one
                 open_elements.pop()
                 _, aside, article = open_elements[-1]
-            names = {w for m in NAMES.findall(found[4]) for w in re.split(r"[^a-z]+", "".join(m).lower())}
+            while named and named[-1][0] >= len(open_elements):
+                named.pop()
+            names = {w for m in NAMES.findall(found[4]) for w in re.split(r"[^a-z]+", STATES.sub("", "".join(m)).lower())}
+            first = name == "article" and not article_seen and not names & ASIDE_NAMES  # comments can be articles too
+            article_seen = article_seen or first
+            if first or name in ("h1", "main"):
+                around.update(start for _, start in named)
+            if not by_name or name in FRAMES or found.start() in frames:
+                names = set()
+            elif names & NAMED:
+                named.append((len(open_elements), found.start()))
             article = article or name in ARTICLE
             aside = (aside or name in ASIDE_TAGS or bool(names & ASIDE_NAMES)
                      or not article and (name in HEADER or bool(names & HEADER)))
@@ -110,7 +140,7 @@ def learn_weights(pages: DataFrame, sample: int = 5000) -> dict[tuple[str, str],
         counts: Counter[tuple[str, str, bool]] = Counter()
         for batch in batches:
             for page in batch["html"]:
-                found = list(items(page or ""))
+                found = items(page or "")
                 if any(inside for *_, inside in found):
                     for kind, name, text, inside in found:
                         counts[kind, name, inside] += size(name, text)
@@ -127,9 +157,15 @@ def learn_weights(pages: DataFrame, sample: int = 5000) -> dict[tuple[str, str],
 
 
 def main_text(page: str | None, weights: dict[tuple[str, str], float]) -> str:
-    """Blocks of the best region, joined by a line break; empty if no region scores above 0."""
+    """Blocks of the best region, joined by a line break; empty if no region scores above 0.
+
+    Where all text stands in elements that are asides by name, names don't count.
+    """
+    return best_region(items(page or ""), weights) or best_region(items(page or "", by_name=False), weights)
+
+
+def best_region(found: list[Item], weights: dict[tuple[str, str], float]) -> str:
     best, total, start, region = 0.0, 0.0, 0, (0, 0)
-    found = list(items(page or ""))
     for i, (kind, name, text, _) in enumerate(found):
         if kind == "tag":
             total += weights.get((kind, name), -0.5) - 0.01

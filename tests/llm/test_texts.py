@@ -44,6 +44,18 @@ def test_main_text_without_menus_adverts_and_comments():
     assert [main_text.main_text(p, {}) for p in (None, "", "<p></p>", "<nav>x</nav>")] == [""] * 4
 
 
+@pytest.mark.parametrize("start", [
+    '<body class="has-sidebar"><article>', '<body><div class="no-sidebar"><main>', '<body><div class="no-sidebar"><div>',
+    '<body><article class="post comments-open">', '<body><div class="share"><main>', '<html class="no-cookie has-header"><body id="nav-open"><div>'])
+@pytest.mark.parametrize("headline", ["h1", "h2"])
+def test_names_of_the_page_do_not_hide_its_article(start, headline):
+    """Made-up pages whose class names tell which parts the page has."""
+    page = (f"{start}<{headline}>What the page tells</{headline}><p>The first part has some words.</p><div class='ad'>Buy</div>"
+            "<p>The second part has more words.</p></article></main></div></div>"
+            "<div class='comment-list'><article class='comment'><p>nice one</p></article></div>")
+    assert main_text.main_text(page, {}) == "What the page tells\nThe first part has some words.\nThe second part has more words."
+
+
 def test_unlettered_texts_have_no_language():
     model = language_id.LanguageModel(["de", "en"], np.log(np.full((2, language_id.BUCKETS), 0.5)))
     assert [model.predict(t)[0] for t in (None, "", "12 !?", "abc")] == ["und", "und", "und", "de"]
