@@ -308,6 +308,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """The documents without near duplicates, and of each group the one with the smallest id."""
-    kept = near_duplicates(documents).where("doc_id = class_id").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi")
+    """The documents without near duplicates, and of each group the one with the smallest id.
+
+    Ids may be missing or repeated: rows are told apart by a key of their own, and a missing id comes last.
+    """
+    checkpoint_dir(documents.sparkSession)
+    rows = documents.withColumn("row_key", F.monotonically_increasing_id()).checkpoint()
+    classes = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row_key"))
+    kept = rows.select("row_key", "doc_id").join(classes, "row_key").groupBy("class_id").agg(first.alias("first"))
+    return rows.join(kept.select("first.row_key"), "row_key", "left_semi").drop("row_key")

@@ -37,6 +37,14 @@ def test_edited_copies_of_a_third_of_the_table_are_found(spark):
     assert all(classes[i] == i for i in range(3501, 10501))
 
 
+def test_one_of_each_is_kept_with_missing_and_repeated_ids(spark):
+    """Made-up rows: copies under one id, under a missing id and under another one, and different texts under one id."""
+    one, two, three = (" ".join(WORDS[i:i + 50]) for i in (0, 100, 200))
+    rows = [(None, one), (7, one), (7, one), (3, one), (None, two), (None, two), (7, three)]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, one), (None, two), (7, three)], key=str)
+
+
 def test_possible_links_are_few_and_miss_none(spark):
     """Made-up texts that share a passage: every similar pair is found, and far fewer pairs than there are."""
     random = np.random.default_rng(3)
