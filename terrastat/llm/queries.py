@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from . import (language_id, main_text, mixing, near_duplicates, piece_tokenizer, token_counts, toxicity, url_filter,
-               vector_search)
+from . import (collocations, language_id, main_text, mixing, near_duplicates, piece_tokenizer, token_counts, toxicity,
+               url_filter, vector_search, whitening, word_tokenizer)
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
              ("org", "/fr/", "allow")]
@@ -76,3 +76,19 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of tokens of every document, and whether it fits a context of 1,024."""
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json"))
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best collocations of two and three words of every language."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents").select("lang", "text"))
+
+
+def word_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's word-level token ids and of the text decoded from them."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return word_tokenizer.encode_words(documents, vocabulary("word_bpe_49k.json"), keep_ids=False).drop("text")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
