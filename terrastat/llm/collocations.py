@@ -24,8 +24,8 @@ from ..session import checkpoint_dir
 from .batches import in_small_batches
 
 UNKNOWN_LANGUAGE = "und"
-#: Words of a shard, about.
-SHARD_WORDS = 1 << 21
+#: Words that share a dictionary, and words that one filter counts, about.
+SHARD_WORDS, FILTER_WORDS = 1 << 21, 1 << 19
 #: Phrases in one piece of a filter, about, and filters that merge at a time (a power of two).
 PIECE_PHRASES, MERGED_AT_ONCE = 1 << 14, 1 << 6
 
@@ -147,26 +147,30 @@ def pieces(left: np.ndarray, right: np.ndarray, times: np.ndarray, half: int, de
 
 
 def shards(documents: DataFrame) -> DataFrame:
-    """Texts as numbers: rows (shard, tokens) and, for each shard and language, (shard, lang, words, ids, times).
+    """Texts as numbers: rows (shard, part, tokens) and, for each shard and language, (shard, lang, words, ids, times).
 
-    ``tokens`` are 32-bit ids that hold within the shard, 0 for a border.
+    ``tokens`` are 32-bit ids that hold within the shard, 0 for a border. Parts are numbered through all shards.
     """
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own: dict[str, dict[bytes, int]] = {}
         parts: list[np.ndarray] = []
-        known = held = done = 0
-        names = ["shard", "tokens", "lang", "words", "ids", "times"]
+        known = held = 0
+        free = TaskContext.get().partitionId() << 32
+        names = ["shard", "part", "tokens", "lang", "words", "ids", "times"]
 
         def shard() -> pd.DataFrame:
-            key = (TaskContext.get().partitionId() << 32) + done
             tokens = np.concatenate(parts)
             times = np.bincount(tokens, minlength=known + 1)
-            rows = [(key, tokens.tobytes(), None, None, None, None)]
+            # Parts end at a border, so no phrase is cut.
+            borders = np.flatnonzero(tokens == 0)
+            ends = borders[np.searchsorted(borders, np.arange(FILTER_WORDS, len(tokens), FILTER_WORDS))] + 1
+            rows = [(free, free + i, part.tobytes(), None, None, None, None)
+                    for i, part in enumerate(np.split(tokens, np.unique(ends)))]
             for lang, words in own.items():
                 del words[BORDER]
                 ids = np.fromiter(words.values(), np.int32, len(words))
-                rows.append((key, None, lang, [w.decode() for w in words], ids, times[ids]))
-            return pd.DataFrame(rows, columns=names)
+                rows.append((free, None, None, lang, [w.decode() for w in words], ids, times[ids]))
+            return pd.DataFrame(rows, columns=names).astype({"part": "Int64"})
 
         for batch in batches:
             for lang, text in batch.itertuples(index=False):
@@ -179,21 +183,21 @@ def shards(documents: DataFrame) -> DataFrame:
                 parts.append(np.zeros(1, np.int32))
                 held += len(found) + 1
                 if held >= SHARD_WORDS:
-                    yield shard()
-                    own, parts, known, held, done = {}, [], 0, 0, done + 1
+                    yield (done := shard())
+                    own, parts, known, held, free = {}, [], 0, 0, free + len(done)
         if parts:
             yield shard()
 
     return (in_small_batches(documents)
             .select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-            .mapInPandas(number, "shard bigint, tokens binary, lang string, words array<string>, ids array<int>, times array<bigint>"))
+            .mapInPandas(number, "shard bigint, part bigint, tokens binary, lang string, words array<string>, ids array<int>, times array<bigint>"))
 
 
 def count_phrases(texts: DataFrame, ids: DataFrame, words: int, least: int) -> DataFrame:
     """Pairs and triples of neighbouring words that occur ``least`` times or more: (a, b, c, times), c 0 for a pair.
 
-    ``texts`` holds (shard, tokens), ``ids`` the id of each word that counts (shard, own_ids, word_ids), ``words`` is the
-    largest id.
+    ``texts`` holds (shard, part, tokens), ``ids`` the id of each word that counts (shard, own_ids, word_ids), ``words`` is
+    the largest id.
     """
     packing = Packing(max(2, int(words).bit_length()))
     half = packing.half
@@ -207,12 +211,11 @@ def count_phrases(texts: DataFrame, ids: DataFrame, words: int, least: int) -> D
                 tokens = np.frombuffer(tokens, np.int32)
                 table = np.zeros(1 + max(tokens.max(initial=0), own.max(initial=0)), np.uint64)
                 table[own] = word_ids
-                a = table[tokens]
-                b, c = np.r_[a[1:], np.uint64(0)], np.r_[a[2:], np.zeros(min(2, len(a)), np.uint64)]
-                two = (a > 0) & (b > 0)
-                three = two & (c > 0)
-                none = np.zeros(int(two.sum()), np.uint64)
-                found = packing.pack(*(np.concatenate([x[two], x[three]]) for x in (a, b)), np.concatenate([none, c[three]]))
+                known = table[tokens]
+                two = np.flatnonzero((known[:-1] > 0) & (known[1:] > 0))
+                three = two[:-1][np.diff(two) == 1]
+                found = [*map(np.concatenate, zip(packing.pack(known[two], known[two + 1], np.zeros(len(two), np.uint64)),
+                                                  packing.pack(known[three], known[three + 1], known[three + 2])))]
                 rows = pieces(*counted(*found, None, half), half, depth)
                 yield pd.DataFrame([(block, number, piece) for block, piece in rows], columns=["block", "number", "piece"])
 
@@ -226,8 +229,8 @@ def count_phrases(texts: DataFrame, ids: DataFrame, words: int, least: int) -> D
         return merge_pieces
 
     kind = "block bigint, number bigint, piece binary"
-    numbered = sequential_ids(texts.select("shard"), ["shard"], "number", start=0)
-    found = (texts.join(numbered, "shard").join(ids, "shard").select("number", "tokens", "own_ids", "word_ids")
+    numbered = sequential_ids(texts.select("part"), ["part"], "number", start=0)
+    found = (texts.join(numbered, "part").join(ids, "shard").select("number", "tokens", "own_ids", "word_ids")
              .mapInPandas(build, kind))
     while filters > 1:
         deeper = min(half, depth + MERGED_AT_ONCE.bit_length() - 1)
@@ -274,7 +277,7 @@ def mine_collocations(documents: DataFrame, least: int = 10, inside_percent: int
     ids = seen.join(words.select("lang", "word", "word_id"), ["lang", "word"]).groupBy("shard").agg(
         F.collect_list(F.struct("id", "word_id")).alias("w")).select("shard", F.col("w.id").alias("own_ids"), F.col("w.word_id").alias("word_ids"))
     last = words.agg(F.coalesce(F.max("word_id"), F.lit(0))).first()[0]
-    count_phrases(rows.where("tokens IS NOT NULL").select("shard", "tokens"), ids, last, least).write.parquet(f"{folder}/phrases")
+    count_phrases(rows.where("tokens IS NOT NULL").select("shard", "part", "tokens"), ids, last, least).write.parquet(f"{folder}/phrases")
     phrases = spark.read.parquet(f"{folder}/phrases")
 
     pairs, triples = phrases.where("c = 0").drop("c"), phrases.where("c > 0")

@@ -48,6 +48,7 @@ def test_equals_a_plain_count(spark, monkeypatch, shard_words):
     # Small shards and pieces make several rounds of merging.
     monkeypatch.setattr(collocations, "SHARD_WORDS", shard_words)
     if shard_words == 60:
+        monkeypatch.setattr(collocations, "FILTER_WORDS", 25)
         monkeypatch.setattr(collocations, "PIECE_PHRASES", 8)
         monkeypatch.setattr(collocations, "MERGED_AT_ONCE", 4)
     rows = [(None if lang is None else str(lang), text) for lang, text in texts(3, 150)] + [("en", None), ("de", ""), (None, ".")]
