@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from math import ceil, log2
+from math import ceil, log, log2
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,8 +27,8 @@ from .batches import in_small_batches
 UNKNOWN_LANGUAGE = "und"
 #: Words that share a dictionary, and words that one filter counts, about.
 SHARD_WORDS, FILTER_WORDS = 1 << 21, 1 << 19
-#: Phrases in one piece of a filter, about, and filters that merge at a time (a power of two).
-PIECE_PHRASES, MERGED_AT_ONCE = 1 << 14, 1 << 6
+#: Phrases in one piece of a filter, about, and filters that merge at a time, at most.
+PIECE_PHRASES, MERGED_AT_ONCE = 1 << 14, 64
 
 #: Between pieces of text stands a byte that no UTF-8 text has.
 BORDER = b"\xff"
@@ -205,10 +206,12 @@ def count_phrases(texts: DataFrame, ids: DataFrame, words: int, least: int) -> D
     filters, phrases = totals[0], (totals[1] or 0) // 2
     depth = min(half, max(0, round(log2(max(1, phrases / max(1, filters) / PIECE_PHRASES)))))
 
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rows are large: Arrow lets them be read where they are.
         for batch in batches:
-            for number, tokens, own, word_ids in batch.itertuples(index=False):
-                tokens = np.frombuffer(tokens, np.int32)
+            for number, tokens, own, word_ids in zip(*batch.columns):
+                tokens = np.frombuffer(tokens.as_buffer(), np.int32)
+                own, word_ids = own.values.to_numpy(), word_ids.values.to_numpy()
                 table = np.zeros(1 + max(tokens.max(initial=0), own.max(initial=0)), np.uint64)
                 table[own] = word_ids
                 known = table[tokens]
@@ -216,12 +219,14 @@ def count_phrases(texts: DataFrame, ids: DataFrame, words: int, least: int) -> D
                 three = two[:-1][np.diff(two) == 1]
                 found = [*map(np.concatenate, zip(packing.pack(known[two], known[two + 1], np.zeros(len(two), np.uint64)),
                                                   packing.pack(known[three], known[three + 1], known[three + 2])))]
-                rows = pieces(*counted(*found, None, half), half, depth)
-                yield pd.DataFrame([(block, number, piece) for block, piece in rows], columns=["block", "number", "piece"])
+                found = [*pieces(*counted(*found, None, half), half, depth)]
+                yield pa.record_batch({"block": pa.array([block for block, _ in found], pa.int64()),
+                                       "number": pa.array([number.as_py()] * len(found), pa.int64()),
+                                       "piece": pa.array([piece for _, piece in found], pa.binary())})
 
-    def merge(depth: int, deeper: int):
+    def merge(together: int, depth: int, deeper: int):
         def merge_pieces(group: pd.DataFrame) -> pd.DataFrame:
-            block, number = int(group["block"].iloc[0]), int(group["number"].iloc[0]) // MERGED_AT_ONCE
+            block, number = int(group["block"].iloc[0]), int(group["number"].iloc[0]) // together
             parts = [read_filter(piece, half, depth, block) for piece in group["piece"]]
             whole = counted(*map(np.concatenate, zip(*parts)), half)
             return pd.DataFrame([(b, number, piece) for b, piece in pieces(*whole, half, deeper)],
@@ -231,12 +236,16 @@ def count_phrases(texts: DataFrame, ids: DataFrame, words: int, least: int) -> D
     kind = "block bigint, number bigint, piece binary"
     numbered = sequential_ids(texts.select("part"), ["part"], "number", start=0)
     found = (texts.join(numbered, "part").join(ids, "shard").select("number", "tokens", "own_ids", "word_ids")
-             .mapInPandas(build, kind))
+             .mapInArrow(build, kind))
+    rounds = max(1, ceil(log(max(2, filters), MERGED_AT_ONCE)))
+    together = max(2, ceil(filters ** (1 / rounds)))
     while filters > 1:
-        deeper = min(half, depth + MERGED_AT_ONCE.bit_length() - 1)
-        found = found.groupBy("block", F.floor(F.col("number") / MERGED_AT_ONCE).alias("together")).applyInPandas(
-            merge(depth, deeper), kind)
-        filters, depth = ceil(filters / MERGED_AT_ONCE), deeper
+        filters = ceil(filters / together)
+        # What has grown together is cut again, but for the last time.
+        deeper = min(half, depth + round(log2(together))) if filters > 1 else depth
+        found = found.groupBy("block", F.floor(F.col("number") / together).alias("together")).applyInPandas(
+            merge(together, depth, deeper), kind)
+        depth = deeper
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
