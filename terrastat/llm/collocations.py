@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..operators.ranking import sequential_ids
 from ..session import checkpoint_dir
-from .batches import in_small_batches
+from .batches import in_small_batches, rows_per_batch
 
 UNKNOWN_LANGUAGE = "und"
 #: Words that share a dictionary, and words that one filter counts, about.
@@ -286,7 +286,9 @@ def mine_collocations(documents: DataFrame, least: int = 10, inside_percent: int
     ids = seen.join(words.select("lang", "word", "word_id"), ["lang", "word"]).groupBy("shard").agg(
         F.collect_list(F.struct("id", "word_id")).alias("w")).select("shard", F.col("w.id").alias("own_ids"), F.col("w.word_id").alias("word_ids"))
     last = words.agg(F.coalesce(F.max("word_id"), F.lit(0))).first()[0]
-    count_phrases(rows.where("tokens IS NOT NULL").select("shard", "part", "tokens"), ids, last, least).write.parquet(f"{folder}/phrases")
+    with rows_per_batch(spark, 8):
+        count_phrases(rows.where("tokens IS NOT NULL").select("shard", "part", "tokens"), ids, last, least).write.parquet(
+            f"{folder}/phrases")
     phrases = spark.read.parquet(f"{folder}/phrases")
 
     pairs, triples = phrases.where("c = 0").drop("c"), phrases.where("c > 0")

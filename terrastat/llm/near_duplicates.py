@@ -35,6 +35,10 @@ SHINGLE_WORDS, THRESHOLD = 5, 0.8
 BANDS, BAND_SAMPLES = 12, 3
 #: Shingles in more than this share of all documents weigh less, down to half.
 COMMON_SHARE = 0.01
+#: Cells in each of the two rows of the table that counts documents, and slices in which tables are added up. Documents of
+#: 10,000 shingles on average still fill a cell by chance with only half of the share above.
+CELL_BITS, SLICE_BITS = 21, 4
+CELL_MULTIPLIERS = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 #: Sums of weights may differ by this share, depending on their order.
 ROUNDING = 1e-9
 REMEMBERED_WORDS = 500_000
@@ -66,59 +70,77 @@ def shingles(words: list[str]) -> np.ndarray:
     return total
 
 
-def common_shingles(documents: DataFrame) -> dict[int, float]:
-    """Weights of the shingles that more than ``COMMON_SHARE`` of all documents have.
+def cells(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of shingles in the two rows of the count table."""
+    return tuple(((own * np.uint64(odd)) >> np.uint64(64 - CELL_BITS)).view(np.int64) for odd in CELL_MULTIPLIERS)
 
-    Each task keeps the shingles that are common among its own documents, so the counts
-    miss at most a tenth of that share. There are at most 100 such shingles for each shingle of an average
-    document, however large the table; only they come to the driver.
+
+def common_shingles(documents: DataFrame) -> tuple[dict[int, float], dict[int, float]]:
+    """Weights of the cells that more than ``COMMON_SHARE`` of all documents meet, for each row of the count table.
+
+    Every task counts its documents in one table of fixed size: a shingle has a cell in each of two rows, and the smaller
+    count is its own, give or take the few shingles that share both cells. The tables add up whatever the partitioning.
+    Only cells of common shingles come to the driver, at most 100 for each shingle of an average document.
     """
-    least = COMMON_SHARE / 10
+    total = documents.count()
+    size = 1 << (CELL_BITS - SLICE_BITS)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        table = np.zeros((2, 1 << CELL_BITS), dtype=np.int32)
         waiting: list[np.ndarray] = []
-        rows = held = 0
 
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            own, times = np.unique(np.concatenate([known, *waiting]), return_counts=True)
-            times[np.searchsorted(own, known)] += counts - 1
-            return own[times > rows * least], times[times > rows * least]
+        def add() -> None:
+            for row, places in zip(table, cells(np.concatenate([np.zeros(0, dtype=np.uint64), *waiting]))):
+                row += np.bincount(places, minlength=len(row)).astype(np.int32)
 
+        held = 0
         for batch in batches:
             for text in batch["text"]:
-                own = np.unique(shingles(words_of(text.lower())))
-                waiting.append(own)
-                rows, held = rows + 1, held + len(own)
+                waiting.append(np.unique(shingles(words_of(text.lower()))))
+                held += len(waiting[-1])
                 if held >= COUNTED_AT_ONCE:
-                    known, counts = merged()
+                    add()
                     waiting, held = [], 0
-        known, counts = merged()
-        yield pd.DataFrame({"shingle": [*known.astype(np.int64), 0], "n": [*counts, 0], "rows": [0] * len(known) + [rows]})
+        add()
+        slices = table.reshape(-1, size)
+        used = np.flatnonzero(slices.any(axis=1))
+        yield pd.DataFrame({"slice": used, "counts": [zlib.compress(slices[i].tobytes(), 1) for i in used]})
 
-    counted = (documents.where("text IS NOT NULL").select("text").mapInPandas(count, "shingle bigint, n bigint, rows bigint")
-               .groupBy("shingle").agg(F.sum("n").alias("n"), F.sum("rows").alias("rows")).checkpoint())
-    total = counted.agg(F.sum("rows")).first()[0] or 0
-    common = counted.where(F.col("n") > total * COMMON_SHARE).select("shingle", "n").toArrow().to_pydict()
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, counts in batch.itertuples(index=False):
+                sums[i] = sums.get(i, 0) + np.frombuffer(zlib.decompress(counts), dtype=np.int32).astype(np.int64)
+        for i, counts in sums.items():
+            places = np.flatnonzero(counts > total * COMMON_SHARE)
+            yield pd.DataFrame({"cell": i * size + places, "n": counts[places]})
+
+    found = (documents.where("text IS NOT NULL").select("text").mapInPandas(count, "slice int, counts binary")
+             .repartition("slice").mapInPandas(add_up, "cell bigint, n bigint").toArrow().to_pydict())
     full = np.log(1 + 1 / COMMON_SHARE)
-    return {int(s): max(0.5, min(1.0, np.log(1 + total / n) / full)) for s, n in zip(common["shingle"], common["n"])}
+    weights = ({}, {})
+    for cell, n in zip(found["cell"], found["n"]):
+        weights[cell >> CELL_BITS][cell % (1 << CELL_BITS)] = max(0.5, min(1.0, np.log(1 + total / n) / full))
+    return weights
 
 
 class Weigher:
     """Turns the words of a text into its set of shingles, how often each occurs, and what each weighs."""
 
-    def __init__(self, common: dict[int, float]):
-        order = sorted(common, key=lambda s: s % (1 << 64))
-        self.common = np.array(order, dtype=np.int64).astype(np.uint64)
-        self.weights = np.array([common[s] for s in order])
+    def __init__(self, common: tuple[dict[int, float], dict[int, float]]):
+        self.common = [np.array(sorted(row), dtype=np.int64) for row in common]
+        self.weights = [np.array([row[cell] for cell in sorted(row)]) for row in common]
 
     def weigh(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         own, times = np.unique(shingles(words), return_counts=True)
-        times = weights = times.astype(float)
-        if len(self.common):
-            place = np.minimum(np.searchsorted(self.common, own), len(self.common) - 1)
-            weights = np.where(self.common[place] == own, times * self.weights[place], times)
-        return own, times, weights
+        times = times.astype(float)
+        if not all(map(len, self.common)):
+            return own, times, times
+        weights = np.zeros(len(own))
+        for common, row, places in zip(self.common, self.weights, cells(own)):
+            place = np.minimum(np.searchsorted(common, places), len(common) - 1)
+            weights = np.maximum(weights, np.where(common[place] == places, row[place], 1.0))
+        return own, times, times * weights
 
 
 @lru_cache(maxsize=1)
@@ -237,17 +259,25 @@ def possible_links(crowd: DataFrame, documents: DataFrame, weigher) -> DataFrame
              .where((F.col("times_left") > F.col("all_times") * (THRESHOLD - ROUNDING))
                     | (F.col("weight_left") > F.col("all_weight") * (THRESHOLD - ROUNDING)))
              .select("doc_id", "shingle", "times_left", "all_times", "weight_left", "all_weight").join(crowd, "doc_id").checkpoint())
-    one, other = (first.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in first.columns if c != "shingle"))
-                  for side in "ab")
+    # Rows of a shingle's largest group meet those of other groups only, so copies in one group make no pairs.
+    largest = (first.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("rows")).groupBy("shingle")
+               .agg(F.max_by("group", "rows").alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+               .select(F.col("shingle").alias("of"), F.xxhash64("shingle").alias("again"), "largest"))
+    first = first.join(largest, (F.col("shingle") == F.col("of")) & (F.xxhash64("shingle") == F.col("again"))).withColumn(
+        "main", F.col("group") == F.col("largest"))
+    columns = ["doc_id", "group", "times_left", "all_times", "weight_left", "all_weight"]
+    one = first.select("shingle", "main", *(F.col(c).alias(f"{c}_a") for c in columns))
+    other = first.where("NOT main").select("shingle", F.explode(F.array(F.lit(True), F.lit(False))).alias("main"),
+                                           *(F.col(c).alias(f"{c}_b") for c in columns))
 
     def enough(measure: str) -> Column:
         needed = (F.col(f"all_{measure}_a") + F.col(f"all_{measure}_b")) * (THRESHOLD / (1 + THRESHOLD) - ROUNDING)
         return F.least(f"{measure}_left_a", f"{measure}_left_b") > needed
 
-    return (one.join(other, "shingle")
-            .where((F.col("doc_id_a") > F.col("doc_id_b")) & (F.col("group_a") != F.col("group_b"))
+    return (one.join(other, ["shingle", "main"])
+            .where((F.col("main") | (F.col("doc_id_a") > F.col("doc_id_b"))) & (F.col("group_a") != F.col("group_b"))
                    & (enough("times") | enough("weight")))
-            .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
+            .select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b")).distinct())
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:

@@ -45,6 +45,25 @@ def test_one_of_each_is_kept_with_missing_and_repeated_ids(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, one), (None, two), (7, three)], key=str)
 
 
+def test_weights_do_not_depend_on_partitions(spark):
+    """Made-up texts, a third of which share a passage."""
+    texts = [" ".join((WORDS[:30] if i % 3 == 0 else []) + [f"own{i}x{k}" for k in range(20)]) for i in range(600)]
+    documents = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(600, None), (601, "")], "doc_id bigint, text string")
+    one, many = (near_duplicates.common_shingles(documents.repartition(n, "doc_id")) for n in (1, 90))
+    assert one == many and len(one[0]) == len(one[1]) == 26
+    _, times, weights = near_duplicates.Weigher(one).weigh(texts[0].split())
+    assert sorted(weights < times)[-26:] == [True] * 26 and (weights < times).sum() == 26
+
+
+def test_copies_in_one_group_make_no_links(spark):
+    documents = spark.createDataFrame([(i, " ".join(WORDS[:60])) for i in range(400)] + [(400, " ".join(WORDS[:59]))],
+                                      "doc_id bigint, text string")
+    crowd = documents.select("doc_id", F.when(F.col("doc_id") < 400, 0).otherwise(F.col("doc_id")).alias("group"))
+    weigher = spark.sparkContext.broadcast(near_duplicates.Weigher(({}, {})))
+    assert near_duplicates.possible_links(crowd.where("doc_id < 400"), documents, weigher).count() == 0
+    assert near_duplicates.possible_links(crowd, documents, weigher).count() == 400
+
+
 def test_possible_links_are_few_and_miss_none(spark):
     """Made-up texts that share a passage: every similar pair is found, and far fewer pairs than there are."""
     random = np.random.default_rng(3)
@@ -53,7 +72,7 @@ def test_possible_links_are_few_and_miss_none(spark):
         own = [f"own{i}x{k}" for k in range(random.integers(5, 60))]
         texts.append(texts[i - 1][:-4] if i % 5 == 4 else WORDS[:100] + own)
     documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
-    weigher = near_duplicates.Weigher({})
+    weigher = near_duplicates.Weigher(({}, {}))
     found = near_duplicates.possible_links(documents.select("doc_id", F.col("doc_id").alias("group")), documents,
                                            spark.sparkContext.broadcast(weigher)).collect()
     found = {(r.a, r.b) for r in found}
