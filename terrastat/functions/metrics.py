@@ -97,10 +97,9 @@ def format_thousands(c: str | Column) -> Column:
 
 
 def format_percent(num: str | Column, den: str | Column) -> Column:
-    """'12.5%' from a part and a total; '0%' when the total is 0."""
-    value = F.try_divide(F.lit(100.0) * col_of(num).cast("double"), col_of(den).cast("double"))
+    """'12.5%' from a part and a total, halves rounded away from zero; '0%' when the total is 0."""
     return F.when(F.coalesce(col_of(den), F.lit(0)) == 0, F.lit("0%")).otherwise(
-        F.concat(F.format_number(value, 1), F.lit("%")))
+        F.concat(rate(num, den).cast("decimal(20,1)").cast("string"), F.lit("%")))
 
 
 def default_text(c: str | Column, text: str) -> Column:

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.metrics import display_timestamp
-from .plans import (coverage, history, ledger, load, matching, options, overview, reports, sites, sketches, staff,
-                    trends)
+from .plans import (coverage, directory, history, ledger, load, matching, options, overview, placement, reports, search,
+                    sheets, sites, sketches, staff, trends)
 from .session import checkpoint_dir
 from .sinks import export, publish
-from .sources import delimited, feeds
+from .sources import delimited, feeds, records
 from .streaming import site_counts
 from .tables import Register, read_table, table_path
 
@@ -550,7 +550,7 @@ def register_from_files(spark: SparkSession, data_dir: str, files: str | None =
     ``files`` is a path or pattern of ISO-8859-1 files; without it the lines come from the ``feed_lines``
     table. Reports run on the new register when ``target`` is given to them as their data folder.
     """
-    lines = delimited.read_text_files(spark, files) if files else read_table(spark, data_dir, "feed_lines")
+    lines = records.read_records(spark, files) if files else read_table(spark, data_dir, "feed_lines")
     target = target or f"{_work_folder(spark, data_dir, 'files-register')}-{uuid.uuid4().hex[:8]}"
     return load.register_from_files(spark, lines, target, load.new_version())
 
@@ -571,3 +571,40 @@ def staff_register_merge(spark: SparkSession, data_dir: str, target: str | None
     publish.publish(merged, root, "staff", load.new_version())
     return publish.read_published(spark, root, "staff").select(
         "staff_id", "staff_no", *history.UPDATED, "site_id", "action")
+
+
+# Placement, sheets, directory and search
+def placement_proposal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return placement.placement_proposal(read_table(spark, data_dir, "sites"), read_table(spark, data_dir, "staff"))
+
+
+def site_staffing_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.site_staffing_by_month(_staff_clean(spark, data_dir))
+
+
+def site_sheets(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Sheets of all sites; sheets and their staff lists are published as ``site_sheets`` and ``site_sheet_staff``."""
+    root, version = out_root or _work_folder(spark, data_dir, "sheets"), load.new_version()
+    publish.publish(sheets.sheet_staff(read_table(spark, data_dir, "staff")), root, "site_sheet_staff", version)
+    publish.publish(sheets.site_sheets(_reg(spark, data_dir)), root, "site_sheets", version)
+    return publish.read_published(spark, root, "site_sheets")
+
+
+def staff_directory_pages(spark: SparkSession, data_dir: str, target: str | None = None, **params) -> DataFrame:
+    """Index of the staff directory's pages; ``plans.directory.read_page`` opens one of them."""
+    return directory.write_directory(read_table(spark, data_dir, "staff"), target or _work_folder(spark, data_dir, "directory"),
+                                     load.new_version(), **params)
+
+
+def register_search(spark: SparkSession, data_dir: str, texts: list[str] | None = None, index: str | None = None) -> DataFrame:
+    """What each text finds among sites and staff; by default the texts are the names of all areas.
+
+    ``index`` is a folder where ``plans.search.write_index`` has prepared the register; without it that is done first.
+    """
+    register = _reg(spark, data_dir)
+    if index is None:
+        index = _work_folder(spark, data_dir, "search")
+        search.write_index(register, index, load.new_version())
+    if texts is None:
+        texts = [r.area_name for r in register.areas.select("area_name").where("area_name IS NOT NULL").distinct().collect()]
+    return search.search(spark, index, texts)

@@ -34,8 +34,8 @@ def with_site_id(rows: DataFrame, sites: DataFrame, spread_by: str) -> DataFrame
     return left_lookup(rows, site_name_index(sites), "site_name", spread_by=spread_by)
 
 
-def staff_assignment_history(staff_clean: DataFrame, sites: DataFrame) -> DataFrame:
-    """Each staff member's periods at a site or service, from dated files.
+def assignment_periods(staff_clean: DataFrame) -> DataFrame:
+    """Each staff member's periods at a named site or service: staff_no, start_date, end_date, site_name, service, job.
 
     One line counts per person and date, the last one. A period starts where the place (site name
     and service) changes and ends when the next one starts; periods without any place are left
@@ -48,10 +48,14 @@ def staff_assignment_history(staff_clean: DataFrame, sites: DataFrame) -> DataFr
     person = Window.partitionBy("staff_no").orderBy("date")
     starts = (lines.withColumn("before", F.lag("place").over(person))
               .where(F.col("before").isNull() | ~F.col("before").eqNullSafe(F.col("place"))))
-    periods = (starts.withColumn("end_date", F.lead("date").over(person))
-               .select("staff_no", F.col("date").alias("start_date"), "end_date", "place.*", "job")
-               .where("site_name IS NOT NULL OR service IS NOT NULL"))
-    return with_site_id(periods, sites, "staff_no").select(
+    return (starts.withColumn("end_date", F.lead("date").over(person))
+            .select("staff_no", F.col("date").alias("start_date"), "end_date", "place.*", "job")
+            .where("site_name IS NOT NULL OR service IS NOT NULL"))
+
+
+def staff_assignment_history(staff_clean: DataFrame, sites: DataFrame) -> DataFrame:
+    """``assignment_periods`` with the id of each site."""
+    return with_site_id(assignment_periods(staff_clean), sites, "staff_no").select(
         "staff_no", "start_date", "end_date", "site_id", "site_name", "service", "job")
 
 
@@ -71,6 +75,43 @@ FROM periods p WHERE site IS NOT NULL OR service IS NOT NULL
 """
 
 
+def site_staffing_by_month(staff_clean: DataFrame) -> DataFrame:
+    """Staff of each named site at the end of every month in which someone joined or left.
+
+    site_name, month (its first day), staff, joined, departed. Someone who comes and goes within a month isn't seen at
+    its end, and a new service or job at the same site is no change. Each period is two events, and those that meet in a month
+    cancel out; only events are shuffled, and a site's months are few.
+    """
+    periods = assignment_periods(staff_clean).where("site_name IS NOT NULL")
+    event = lambda date, change: periods.where(F.col(date).isNotNull()).select(
+        "site_name", "staff_no", F.trunc(date, "month").alias("month"), F.lit(change).alias("change"))
+    changes = (event("start_date", 1).unionByName(event("end_date", -1))
+               .groupBy("site_name", "staff_no", "month").agg(F.sum("change").alias("change")))
+    monthly = changes.where("change <> 0").groupBy("site_name", "month").agg(
+        F.count_if(F.col("change") > 0).alias("joined"), F.count_if(F.col("change") < 0).alias("departed"))
+    so_far = Window.partitionBy("site_name").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return monthly.select("site_name", "month", F.sum(F.col("joined") - F.col("departed")).over(so_far).alias("staff"),
+                          "joined", "departed")
+
+
+SITE_STAFFING_BY_MONTH_SQL = f"""
+WITH periods AS (SELECT * FROM ({STAFF_ASSIGNMENT_HISTORY_SQL}) WHERE site_name IS NOT NULL),
+     months AS (SELECT unnest(generate_series(date_trunc('month', min(start_date)), date_trunc('month', max(greatest(start_date, end_date)))
+                                              + INTERVAL 1 MONTH, INTERVAL 1 MONTH))::DATE AS month FROM periods),
+     there AS (SELECT DISTINCT site_name, staff_no, month FROM periods JOIN months
+               ON start_date <= last_day(month) AND (end_date IS NULL OR end_date > last_day(month))),
+     moves AS (SELECT site_name, month, 1 AS joined, 0 AS departed FROM there t
+               WHERE NOT EXISTS (FROM there b WHERE (b.site_name, b.staff_no, b.month) = (t.site_name, t.staff_no, (t.month - INTERVAL 1 MONTH)::DATE))
+               UNION ALL
+               SELECT site_name, (month + INTERVAL 1 MONTH)::DATE, 0, 1 FROM there t
+               WHERE month < (SELECT max(month) FROM months) AND NOT EXISTS (
+                 FROM there b WHERE (b.site_name, b.staff_no, b.month) = (t.site_name, t.staff_no, (t.month + INTERVAL 1 MONTH)::DATE)))
+SELECT site_name, month, (SELECT count(*) FROM there t WHERE t.site_name = m.site_name AND t.month = m.month) AS staff,
+       sum(joined)::BIGINT AS joined, sum(departed)::BIGINT AS departed
+FROM moves m GROUP BY site_name, month
+"""
+
+
 def staff_register_merge(staff: DataFrame, sites: DataFrame, staff_clean: DataFrame,
                          loaded_at: datetime | None = None) -> DataFrame:
     """The staff register with each person's newest line merged in, and the ``action`` taken on every row.

@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
@@ -24,7 +24,7 @@ def _fs(spark: SparkSession, path: str):
 
 def _create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file atomically: a temporary file renamed to ``path``."""
-    fs, target, jvm = _fs(spark, path)
+    fs, target, jvm = file_system(spark, path)
     fs.mkdirs(target.getParent())
     tmp = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"._tmp-{uuid.uuid4().hex}")
     fs.create(tmp, False).close()
@@ -33,7 +33,7 @@ def _create_marker(spark: SparkSession, path: str) -> None:
 
 
 def _list_names(spark: SparkSession, folder: str) -> list[str]:
-    fs, target, _ = _fs(spark, folder)
+    fs, target, _ = file_system(spark, folder)
     if not fs.exists(target):
         return []
     return [st.getPath().getName() for st in fs.listStatus(target)
@@ -44,14 +44,14 @@ def version_path(root: str, name: str, version: str) -> str:
     return f"{root.rstrip('/')}/{name}/v={version}"
 
 
-def publish(df: DataFrame, root: str, name: str, version: str) -> str:
+def publish(df: DataFrame, root: str, name: str, version: str, options: dict[str, str] | None = None) -> str:
     """Write ``df`` as the new version ``version`` of table ``name``, then make it current.
 
     A version is written once: an existing version folder is an error, never overwritten, so
     readers of older versions are never disturbed.
     """
     path = version_path(root, name, version)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").options(**options or {}).parquet(path)
     _create_marker(df.sparkSession, f"{root.rstrip('/')}/{name}/_published/{version}")
     return path
 
@@ -70,13 +70,13 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, target, _ = _fs(spark, path)
+    fs, target, _ = file_system(spark, path)
     return bool(fs.exists(target))
 
 
 def commit_folder(spark: SparkSession, staging: str, final: str) -> bool:
     """Move a fully written folder into place (one rename). False if ``final`` exists."""
-    fs, src, jvm = _fs(spark, staging)
+    fs, src, jvm = file_system(spark, staging)
     dst = jvm.org.apache.hadoop.fs.Path(final)
     if fs.exists(dst):
         return False

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from terrastat.schemas import SITE_FILE_HEADERS, STAFF_FILE_HEADERS
-from terrastat.sources import delimited
+from terrastat.sources import delimited, records
 
 
 def python_parse(lines, prefix, headers):
@@ -57,10 +57,10 @@ def test_quoted_fields_and_short_rows(spark):
     assert [r.line_no for r in quarantine.collect()] == [3]
 
 
-def test_read_text_files_latin1(spark, tmp_path):
+def test_read_latin1_files(spark, tmp_path):
     path = tmp_path / "sites_a.csv"
     path.write_bytes("nom_etablissement;commune\r\nÉcole Ndèye;Mama\r\n".encode("latin-1"))
-    lines = delimited.read_text_files(spark, str(path))
+    lines = records.read_records(spark, str(path))
     rows, _ = delimited.read_site_lines(lines)
     assert [(r.site_name, r.area_name) for r in rows.collect()] == [("École Ndèye", "Mama")]
 
