@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 from math import ceil, log, log2
 from typing import NamedTuple
 
@@ -26,7 +27,9 @@ from .batches import in_small_batches, rows_per_batch
 
 UNKNOWN_LANGUAGE = "und"
 #: Words that share a dictionary, and words that one filter counts, about.
-SHARD_WORDS, FILTER_WORDS = 1 << 21, 1 << 19
+SHARD_WORDS, FILTER_WORDS = 1 << 20, 1 << 19
+#: Words of a dictionary that are sent at once.
+SENT_WORDS = 1 << 15
 #: Phrases in one piece of a filter, about, and filters that merge at a time, at most.
 PIECE_PHRASES, MERGED_AT_ONCE = 1 << 14, 64
 
@@ -159,19 +162,25 @@ def shards(documents: DataFrame) -> DataFrame:
         free = TaskContext.get().partitionId() << 32
         names = ["shard", "part", "tokens", "lang", "words", "ids", "times"]
 
-        def shard() -> pd.DataFrame:
+        def shard() -> Iterator[pd.DataFrame]:
+            row = lambda *values: pd.DataFrame([(free, *values)], columns=names).astype({"part": "Int64"})
             tokens = np.concatenate(parts)
+            parts.clear()
             times = np.bincount(tokens, minlength=known + 1)
             # Parts end at a border, so no phrase is cut.
             borders = np.flatnonzero(tokens == 0)
             ends = borders[np.searchsorted(borders, np.arange(FILTER_WORDS, len(tokens), FILTER_WORDS))] + 1
-            rows = [(free, free + i, part.tobytes(), None, None, None, None)
-                    for i, part in enumerate(np.split(tokens, np.unique(ends)))]
+            for i, part in enumerate(np.split(tokens, np.unique(ends))):
+                yield row(free + i, part.tobytes(), None, None, None, None)
             for lang, words in own.items():
                 del words[BORDER]
-                ids = np.fromiter(words.values(), np.int32, len(words))
-                rows.append((free, None, None, lang, [w.decode() for w in words], ids, times[ids]))
-            return pd.DataFrame(rows, columns=names).astype({"part": "Int64"})
+                some = iter(words.items())
+                # A language without words has one empty row.
+                while (sent := [*islice(some, SENT_WORDS)]) or not words:
+                    ids = np.fromiter((i for _, i in sent), np.int32, len(sent))
+                    yield row(None, None, lang, [w.decode() for w, _ in sent], ids, times[ids])
+                    if not words:
+                        break
 
         for batch in batches:
             for lang, text in batch.itertuples(index=False):
@@ -184,10 +193,11 @@ def shards(documents: DataFrame) -> DataFrame:
                 parts.append(np.zeros(1, np.int32))
                 held += len(found) + 1
                 if held >= SHARD_WORDS:
-                    yield (done := shard())
-                    own, parts, known, held, free = {}, [], 0, 0, free + len(done)
+                    yield from shard()
+                    # There are no more parts than words.
+                    own, known, held, free = {}, 0, 0, free + held
         if parts:
-            yield shard()
+            yield from shard()
 
     return (in_small_batches(documents)
             .select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
