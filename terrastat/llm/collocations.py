@@ -3,12 +3,13 @@
 Phrases of frequent words are counted in quotient filters. A phrase is a number, packed from the ids of its words.
 An invertible mix of that number's bits spreads all phrases evenly; its upper part, the quotient, is a place in the
 filter, and the rest, the remainder, is stored there in full with its count. So nothing is lost, and a phrase takes a few
-bytes. Filters are sorted, and those of many shards merge place by place, some dozens at a time, until one is left.
+bytes. Filters are sorted, and those of many shards merge place by place, some hundreds at a time, until one is left.
 """
 
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator
 from itertools import islice
 from math import ceil, log, log2
@@ -31,7 +32,7 @@ SHARD_WORDS, FILTER_WORDS = 1 << 20, 1 << 19
 #: Words of a dictionary that are sent at once.
 SENT_WORDS = 1 << 15
 #: Phrases in one piece of a filter, about, and filters that merge at a time, at most.
-PIECE_PHRASES, MERGED_AT_ONCE = 1 << 14, 64
+PIECE_PHRASES, MERGED_AT_ONCE = 1 << 13, 256
 
 #: Between pieces of text stands a byte that no UTF-8 text has.
 BORDER = b"\xff"
@@ -153,7 +154,7 @@ def pieces(left: np.ndarray, right: np.ndarray, times: np.ndarray, half: int, de
 def shards(documents: DataFrame) -> DataFrame:
     """Texts as numbers: rows (shard, part, tokens) and, for each shard and language, (shard, lang, words, ids, times).
 
-    ``tokens`` are 32-bit ids that hold within the shard, 0 for a border. Parts are numbered through all shards.
+    ``tokens`` are compressed 32-bit ids that hold within the shard, 0 for a border. Parts are numbered through all shards.
     """
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own: dict[str, dict[bytes, int]] = {}
@@ -171,7 +172,7 @@ def shards(documents: DataFrame) -> DataFrame:
             borders = np.flatnonzero(tokens == 0)
             ends = borders[np.searchsorted(borders, np.arange(FILTER_WORDS, len(tokens), FILTER_WORDS))] + 1
             for i, part in enumerate(np.split(tokens, np.unique(ends))):
-                yield row(free + i, part.tobytes(), None, None, None, None)
+                yield row(free + i, zlib.compress(part, 1), None, None, None, None)
             for lang, words in own.items():
                 del words[BORDER]
                 some = iter(words.items())
@@ -213,14 +214,15 @@ def count_phrases(texts: DataFrame, ids: DataFrame, words: int, least: int) -> D
     packing = Packing(max(2, int(words).bit_length()))
     half = packing.half
     totals = texts.agg(F.count(F.lit(1)), F.sum(F.octet_length("tokens"))).first()
-    filters, phrases = totals[0], (totals[1] or 0) // 2
+    # A word takes about two bytes and begins up to two phrases.
+    filters, phrases = totals[0], totals[1] or 0
     depth = min(half, max(0, round(log2(max(1, phrases / max(1, filters) / PIECE_PHRASES)))))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows are large: Arrow lets them be read where they are.
         for batch in batches:
             for number, tokens, own, word_ids in zip(*batch.columns):
-                tokens = np.frombuffer(tokens.as_buffer(), np.int32)
+                tokens = np.frombuffer(zlib.decompress(tokens.as_buffer()), np.int32)
                 own, word_ids = own.values.to_numpy(), word_ids.values.to_numpy()
                 table = np.zeros(1 + max(tokens.max(initial=0), own.max(initial=0)), np.uint64)
                 table[own] = word_ids
