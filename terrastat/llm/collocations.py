@@ -28,7 +28,7 @@ from .batches import in_small_batches, rows_per_batch
 
 UNKNOWN_LANGUAGE = "und"
 #: Words that share a dictionary, and words that one filter counts, about.
-SHARD_WORDS, FILTER_WORDS = 1 << 20, 1 << 19
+SHARD_WORDS, FILTER_WORDS = 1 << 20, 1 << 20
 #: Words of a dictionary that are sent at once.
 SENT_WORDS = 1 << 15
 #: Phrases in one piece of a filter, about, and filters that merge at a time, at most.
