@@ -170,7 +170,7 @@ def shards(documents: DataFrame) -> DataFrame:
             times = np.bincount(tokens, minlength=known + 1)
             # Parts end at a border, so no phrase is cut.
             borders = np.flatnonzero(tokens == 0)
-            ends = borders[np.searchsorted(borders, np.arange(FILTER_WORDS, len(tokens), FILTER_WORDS))] + 1
+            ends = borders[np.searchsorted(borders, np.arange(FILTER_WORDS, len(tokens) - FILTER_WORDS // 2, FILTER_WORDS))] + 1
             for i, part in enumerate(np.split(tokens, np.unique(ends))):
                 yield row(free + i, zlib.compress(part, 1), None, None, None, None)
             for lang, words in own.items():

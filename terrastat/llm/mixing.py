@@ -133,8 +133,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most
         done = done.unionByName(level)
     taken = (F.col("whole") + F.col("part")).cast("int")
     return (done.withColumn("copies", taken).withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
-            .select("doc_id", "source", "size", "source_size", "target", "copies",
-                    (F.col("copies") * F.col("size")).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"))
 
 
 def apply_mix(documents: DataFrame, **options) -> DataFrame:

@@ -60,11 +60,11 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     strength = F.struct(F.length("rule_host") + F.length("rule_path"), F.length("rule_host"),
                         (F.col("verdict") == "block"))
     best = (matches.groupBy("host", "path").agg(F.max_by(F.struct(
-        F.concat("rule_host", "rule_path").alias("rule"), "verdict"), strength).alias("best"))
+        F.concat("rule_host", "rule_path").alias("rule"), "verdict"), strength).alias("__best"))
         # A second key makes Spark deal out the decisions anew, and then it can split a hot URL.
         .select(F.col("host").alias("__host"), F.col("path").alias("__path"),
-                F.xxhash64("host", "path").alias("__key"), "best"))
+                F.xxhash64("host", "path").alias("__key"), "__best"))
     return (judged.join(best, (F.xxhash64("host", "path") == F.col("__key")) & (F.col("host") == F.col("__host"))
                         & (F.col("path") == F.col("__path")), "left")
-            .select(*judged.columns, F.col("best.rule").alias("rule"),
-                    F.coalesce("best.verdict", F.lit(default)).alias("verdict")))
+            .select(*judged.columns, F.col("__best.rule").alias("rule"),
+                    F.coalesce("__best.verdict", F.lit(default)).alias("verdict")))

@@ -75,8 +75,9 @@ def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
             break
         for one in np.unique(leaf):
             asking, rows = active[leaf == one], tree[one]
-            # Products that differ only by rounding are ties.
-            products = np.round(queries[asking] @ vectors[rows].T, 12)
+            # Products that differ only by rounding are ties, whatever the vectors' size.
+            unit = scale[asking, None] / radius ** 2
+            products = np.round(queries[asking] @ vectors[rows].T * unit, 12) / unit
             products[query_ids[asking][:, None] == ids[rows]] = -np.inf
             scores = np.hstack([best[asking], products])
             found = np.hstack([best_rows[asking], np.broadcast_to(rows, products.shape)])
@@ -101,13 +102,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, cert
 
     Both tables have ``vec_id`` and ``embedding``; a query's own id is left out. Each true neighbour
     is found with a chance of ``certainty`` at least. Ties go to the smaller id. Vectors that are
-    NULL, zero, or hold a NULL or non-finite component, and vectors of another length than
-    the longest, take no part. All vectors are indexed, in blocks; blocks of queries visit each.
+    NULL, zero, or hold a NULL or non-finite component take no part, and a query meets vectors with as many
+    components as its own. All vectors are indexed, in blocks; blocks of queries visit each.
     """
     vectors, queries = (usable(t).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
                         for t in (vectors, queries))
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
-    rows, length, longest = vectors.agg(F.count(F.lit(1)), F.max(F.size("embedding")), F.max(squares)).first()
+    rows, longest = vectors.agg(F.count(F.lit(1)), F.max(squares)).first()
     blocks = -(-rows // INDEX_ROWS) or 1
     query_blocks = -(-queries.count() // QUERY_ROWS) or 1
 
@@ -123,11 +124,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, cert
         return search(np.stack(own["embedding"]), own["vec_id"].to_numpy(), np.stack(asked["asked"]),
                       asked["query_id"].to_numpy(), k, longest ** 0.5, certainty, seed)
 
-    alike = F.size("embedding") == (length or 0)
-    indexed = vectors.where(alike).withColumn("b", block(blocks)).withColumn("q", every(query_blocks))
-    asked = queries.where(alike).select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("asked"),
+    length = F.size("embedding").alias("length")
+    indexed = vectors.select("*", length, block(blocks).alias("b"), every(query_blocks).alias("q"))
+    asked = queries.select(length, F.col("vec_id").alias("query_id"), F.col("embedding").alias("asked"),
                                         block(query_blocks).alias("to_q"), every(blocks).alias("to_b"))
-    found = indexed.groupBy("b", "q").cogroup(asked.groupBy("to_b", "to_q")).applyInPandas(
+    found = indexed.groupBy("length", "b", "q").cogroup(asked.groupBy("length", "to_b", "to_q")).applyInPandas(
         find, "query_id bigint, vec_id bigint, score double")
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.round("score", 12).desc(), "vec_id"))
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from terrastat.llm import fingerprints, mixing, near_duplicates, url_filter
+from terrastat.llm import fingerprints, mixing, near_duplicates, url_filter, vector_search
 
 WORDS = [f"word{i}" for i in range(400)]
 #: Made-up documents: 1 and 2 have the same words, 3 is a near copy, 4 shares half with them.
@@ -93,7 +93,7 @@ def test_mix_comes_near_its_targets(documents):
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("b.net", "/en/", "allow")], "host string, path string, verdict string")
     urls = ["http://A.B.net/en/x?q", "http://b.net/de/", "https://xb.net/en/1", "http://net", "b.net/en/", None, "http://c.org/"]
-    pages = spark.createDataFrame([(u, "mine") for u in urls], "url string, rule string")
+    pages = spark.createDataFrame([(u, "mine", 1) for u in urls], "url string, rule string, best int")
     found = {r.url: (r.rule, r.verdict) for r in url_filter.filter_urls(pages, rules).collect()}
     assert found == {urls[0]: ("b.net/en/", "allow"), urls[1]: ("net/", "block"), urls[2]: ("net/", "block"),
                      urls[3]: (None, "allow"), urls[4]: (None, "allow"), None: (None, "allow"), urls[6]: (None, "allow")}
@@ -108,3 +108,21 @@ def test_shared_passage_leaves_a_shared_mark(spark):
     assert set(rows[0].h) & set(rows[1].h)
     assert rows[2].h == [] and len(rows[3].h) == 1 and rows[3].p == [0]
     assert all(b - a <= fingerprints.W for a, b in zip(rows[0].p, rows[0].p[1:]))
+
+
+@pytest.mark.parametrize("size", [1.0, 1e-7, 1e6])
+def test_neighbours_of_all_sizes_and_lengths(spark, size):
+    """Made-up vectors of two lengths, some of them repeated, and some that can't be searched."""
+    random = np.random.default_rng(6)
+    vectors = [*(random.normal(size=(300, 8)) * size).tolist(), *(random.normal(size=(60, 3)) * size).tolist()]
+    vectors[7] = vectors[9] = vectors[8]
+    rows = [*enumerate(vectors), (900, None), (901, [0.0] * 8), (902, [float("nan")] * 8), (903, [size] * 5)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = vector_search.nearest_neighbours(table, table.where("vec_id % 10 = 0"), k=5).collect()
+    right = 0
+    for query in range(0, 360, 10):
+        near = sorted((-np.dot(v, vectors[query]), i) for i, v in enumerate(vectors) if i != query and len(v) == len(vectors[query]))[:5]
+        own = sorted((r["rank"], r.vec_id) for r in found if r.query_id == query)
+        assert [rank for rank, _ in own] == [1, 2, 3, 4, 5]
+        right += len({i for _, i in near} & {i for _, i in own})
+    assert right >= 0.95 * 36 * 5 and {r.query_id for r in found} == set(range(0, 360, 10))
