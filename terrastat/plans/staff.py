@@ -405,7 +405,7 @@ def staff_detail(reg: Register, staff_ids: DataFrame | list[int] | None = None)
                              F.col("status").alias("site_status"), "area_id")
     site_dim = with_area(sites, reg.areas, "area_name", "district", spread_by=None).drop(
         "area_id")
-    return left_lookup(rows, site_dim, "site_id").select(
+    return left_lookup(rows, site_dim, "site_id", spread_by="staff_id").select(
         *columns(STAFF), "site_name", "site_type", "site_status", "area_name", "district")
 
 

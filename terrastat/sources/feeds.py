@@ -68,12 +68,13 @@ def rejected_site_lines(flagged: DataFrame) -> DataFrame:
 
 def site_feed_clean(site_feed: DataFrame) -> DataFrame:
     """Distinct site lines with a usable site name, trimmed and renamed to register fields."""
-    return clean_site_lines(flag_site_lines(site_feed))
+    # Copies of a line are identical, so lines are chosen before copies are removed.
+    return clean_site_lines(flag_site_lines(site_feed.where(~_site_name_missing())))
 
 
 def site_feed_rejects(site_feed: DataFrame) -> DataFrame:
     """Distinct site lines without a usable site name ('' or 'nan' once trimmed)."""
-    return rejected_site_lines(flag_site_lines(site_feed))
+    return rejected_site_lines(flag_site_lines(site_feed.where(_site_name_missing())))
 
 
 def _staff_reject_reason() -> Column:
@@ -109,12 +110,12 @@ def rejected_staff_lines(flagged: DataFrame) -> DataFrame:
 
 def staff_feed_clean(staff_feed: DataFrame) -> DataFrame:
     """Distinct staff lines with a staff number and a last name, trimmed field by field."""
-    return clean_staff_lines(flag_staff_lines(staff_feed))
+    return clean_staff_lines(flag_staff_lines(staff_feed.where(_staff_reject_reason().isNull())))
 
 
 def staff_feed_rejects(staff_feed: DataFrame) -> DataFrame:
     """Distinct staff lines lacking a staff number or, failing that, a last name."""
-    return rejected_staff_lines(flag_staff_lines(staff_feed))
+    return rejected_staff_lines(flag_staff_lines(staff_feed.where(_staff_reject_reason().isNotNull())))
 
 
 # Defining SQL of the cleaning steps, over the tables ``site_feed`` and ``staff_feed``.

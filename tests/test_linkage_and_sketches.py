@@ -184,7 +184,7 @@ def test_search_page_json_keeps_nulls(spark, sf001, tmp_path):
     meta = [json.loads(line) for f in pathlib.Path(out / "meta").glob("part-*.json")
             for line in f.read_text().splitlines()]
     assert meta == [{"total": rows.first().total, "pages": rows.first().pages, "page": 1,
-                     "per_page": 25}]
+                     "per_page": 25, "has_prev": False, "has_next": True}]
 
 
 def test_exports_never_replace_earlier_output(spark, sf0001, tmp_path):
