@@ -78,7 +78,8 @@ def train_language_model(labelled: DataFrame, per_language: int = 2000) -> Langu
     labelled = in_small_batches(labelled).where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("__n"))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = (labelled.select("doc_id", "lang", "text").join(sizes, "lang")
+    # One row per language, of which the model holds a whole table each; so texts stay where they are.
+    sample = (labelled.select("doc_id", "lang", "text").join(F.broadcast(sizes), "lang")
               .where(chance < F.lit(float(per_language)) / F.col("__n")).select("lang", "text"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
