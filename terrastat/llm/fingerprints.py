@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-K, W = 5, 16
+K, W = 5, 4
 #: A mark holds 35 bits of a hash and below them 28 bits that fall with the position, so that the
 #: smallest mark of a window is its smallest hash, the rightmost of equal ones.
 POSITION_BITS = 28
@@ -44,17 +44,15 @@ def word_marks(words: Column) -> Column:
         + (F.lit(last) - i).cast("bigint"))
 
 
-def smallest_of(marks: Column, places: Column, steps: range) -> Column:
-    """For each place the smallest of the marks that are some steps ahead of it."""
-    return F.transform(places, lambda i: F.least(*(F.get(marks, i + j) for j in steps)))
+def smallest_of(marks: Column, places: Column) -> Column:
+    """For each place the smallest of the ``W`` marks that start there."""
+    return F.transform(places, lambda i: F.least(*(F.get(marks, i + j) for j in range(W))))
 
 
 def smallest_marks(marks: Column) -> Column:
     """The smallest mark of every window, in text order and each once."""
     windows = up_to(F.when(F.size(marks) > 0, F.greatest(F.size(marks) - W, F.lit(0))).otherwise(-1))
-    # A window of 16 is made of four runs of 4, which neighbouring windows share.
-    return once(smallest_of(marks, up_to(F.size(marks) - 1), range(W // 4)),
-                lambda quarters: F.array_distinct(smallest_of(quarters, windows, range(0, W, W // 4))))
+    return F.array_distinct(smallest_of(marks, windows))
 
 
 def fingerprint(text: str) -> Column:

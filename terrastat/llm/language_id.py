@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -58,14 +58,28 @@ class LanguageModel:
     languages: list[str]
     log_probability: np.ndarray
 
-    def predict(self, text: str | None) -> tuple[str, float]:
+    @cached_property
+    def bounds(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each language the log-probability of an n-gram it has never shown, and the mean over its own n-grams."""
+        exact = self.log_probability.astype(np.float64)
+        return exact.min(axis=1), (np.exp(exact) * exact).sum(axis=1)
+
+    def predict(self, text: str | None) -> tuple[str, float, float]:
+        """Language, its posterior probability, and how familiar the text is in it.
+
+        Familiarity is about 1 for texts like those the model has learned from, and 0 for texts without
+        any n-gram that the language has shown.
+        """
         if not text or not self.languages or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0
-        total = np.zeros(len(self.languages))
+            return UNDETERMINED, 0.0, 0.0
+        total, grams = np.zeros(len(self.languages)), 0
         for buckets in gram_buckets(text):
             total += [own.take(buckets).sum(dtype=np.float64) for own in self.log_probability]
+            grams += len(buckets)
         best = int(total.argmax())
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+        unseen, usual = (bound[best] for bound in self.bounds)
+        familiarity = (total[best] / grams - unseen) / (usual - unseen) if usual > unseen else 0.0
+        return self.languages[best], float(1 / np.exp(total - total[best]).sum()), float(familiarity)
 
 
 def train_language_model(labelled: DataFrame, per_language: int = 2000) -> LanguageModel:
@@ -103,20 +117,23 @@ def train_language_model(labelled: DataFrame, per_language: int = 2000) -> Langu
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the posterior probability of that language (0 to 1).
+    """Add ``lang_pred``, ``score``, the posterior probability of that language (0 to 1), and ``familiarity``.
+
+    The most likely language of a text can still be a wrong one, if the model has not learned the right one;
+    ``familiarity`` is then low, while it is about 1 for texts like the learned ones.
 
     Whole texts are scored, from the text alone. Texts that are NULL or without a letter, and
-    all texts if the model has learned no language, get 'und' and 0. Of equally likely languages
-    the first in code point order wins. Existing columns of these two names are replaced.
+    all texts if the model has learned no language, get 'und' and zeros. Of equally likely languages
+    the first in code point order wins. Existing columns of these names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, familiarity double")
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             yield pd.DataFrame([shared.value.predict(t) for t in batch],
-                               columns=["lang_pred", "score"])
+                               columns=["lang_pred", "score", "familiarity"])
 
     return (in_small_batches(documents).withColumn("__language", predict("text"))
-            .withColumns({c: F.col("__language")[c] for c in ("lang_pred", "score")})
+            .withColumns({c: F.col("__language")[c] for c in ("lang_pred", "score", "familiarity")})
             .drop("__language"))

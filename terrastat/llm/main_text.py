@@ -2,14 +2,15 @@
 
 A page is read as a row of blocks of text and of tags. Words score by the element they stand in,
 tags score negative; both weights are learned from pages that mark their article up as such. One
-linear scan finds the region with the largest sum, and its blocks are the page's text.
+linear scan finds the region with the largest sum. The smallest element that holds this region is the
+article, so that lists, tables and sections at its ends belong to it; its blocks are the page's text.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from math import log
 
@@ -28,10 +29,12 @@ TOKEN = re.compile(
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base col embed hr img input link meta param source track".split())
+#: Names of advertisements, which also stand within a line of text.
+ADVERTS = frozenset("ad ads advert adverts advertisement banner sponsor sponsored promo promotion".split())
 #: Elements, and words of class or id attributes, that hold no article text.
 ASIDE_TAGS = frozenset("nav aside footer form menu dialog".split())
-ASIDE_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner sponsor sponsored promo promotion cookie cookies consent notice "
+ASIDE_NAMES = ADVERTS | frozenset(
+    "cookie cookies consent notice "
     "sidebar nav navbar navigation menu breadcrumb breadcrumbs pagination footer comment comments disqus "
     "reply replies respond share sharing social related newsletter subscribe popup modal widget login".split())
 #: Site headers hold no article text either, but an article's own header has its headline.
@@ -45,8 +48,17 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 STATES = re.compile(r"(?<![\w-])(?:no|has|with|without)-[\w-]+|[\w-]+-(?:open|closed|enabled|disabled)(?![\w-])", re.IGNORECASE)
 ASIDE = "(aside)"
 
-#: An item is a block of text or a tag: (kind, name of the element, text, whether in an article).
-Item = tuple[str, str, str, bool]
+#: Weight of a tag that no labelled page has: less than a single word earns, even for a pair of tags.
+UNKNOWN_TAG = -0.1
+
+#: An item is a block of text or a tag: (kind, name of the element, text, whether in an article, depth).
+#: The depth counts the elements around it, without html and body.
+Item = tuple[str, str, str, bool, int]
+
+
+def names_of(attributes: str) -> set[str]:
+    """Words of the class, id and role of an element that tell what it is."""
+    return {w for m in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", STATES.sub("", "".join(m)).lower())}
 
 
 def items(page: str, by_name: bool = True) -> list[Item]:
@@ -66,44 +78,62 @@ def read(page: str, by_name: bool, frames: frozenset[int], around: set[int]) ->
     """
     open_elements: list[tuple[str, bool, bool]] = [("body", False, False)]  # name, aside, article
     named: list[tuple[int, int]] = []  # depth and start of the open elements that are asides by name
+    places: defaultdict[str, list[int]] = defaultdict(list)  # where the open elements of a name are
     article_seen = False
     text: list[str] = []
+    advert, adverts = "", 0  # element of an advertisement within a line, and how many of its name are open
+
+    def depth() -> int:
+        return len(open_elements) - 1 - len(places["html"]) - len(places["body"])
+
+    def close(place: int) -> None:
+        for name, *_ in open_elements[place:]:
+            places[name].pop()
+        del open_elements[place:]
 
     def block() -> Iterator[Item]:
         joined = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if joined:
             name, aside, article = open_elements[-1]
-            yield "word", ASIDE if aside else name, joined, article and not aside
+            yield "word", ASIDE if aside else name, joined, article and not aside, depth()
 
     end = 0
     for found in TOKEN.finditer(page):
-        text.append(page[end:found.start()])
+        if not adverts:
+            text.append(page[end:found.start()])
         end = found.end()
         name = (found[3] or "").lower()
         if name == "br":
             text.append(" ")
+        if name in INLINE and name not in VOID:
+            if adverts:
+                adverts += (name == advert) * (-1 if found[2] else 1)
+            elif not found[2] and names_of(found[4]) & ADVERTS:
+                advert, adverts = name, 1
         if not name or name == "br" or name in INLINE:
             continue
+        adverts = 0
         yield from block()
         _, aside, article = open_elements[-1]
         within = aside
         if found[2]:
-            place = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i][0] == name), 0)
-            if place:
+            if places[name]:
+                place = places[name][-1]
                 _, aside, article = open_elements[place]
-                del open_elements[place:]
+                close(place)
         elif name not in VOID:
             if name in ("p", "li") and open_elements[-1][0] == name:  # closed by the next one
-                open_elements.pop()
+                close(len(open_elements) - 1)
                 _, aside, article = open_elements[-1]
             while named and named[-1][0] >= len(open_elements):
                 named.pop()
-            names = {w for m in NAMES.findall(found[4]) for w in re.split(r"[^a-z]+", STATES.sub("", "".join(m)).lower())}
+            names = names_of(found[4])
             first = name == "article" and not article_seen and not names & ASIDE_NAMES  # comments can be articles too
             article_seen = article_seen or first
             if first or name in ("h1", "main"):
                 around.update(start for _, start in named)
+                named.clear()
             if not by_name or name in FRAMES or found.start() in frames:
                 names = set()
             elif names & NAMED:
@@ -111,10 +141,14 @@ def read(page: str, by_name: bool, frames: frozenset[int], around: set[int]) ->
             article = article or name in ARTICLE
             aside = (aside or name in ASIDE_TAGS or bool(names & ASIDE_NAMES)
                      or not article and (name in HEADER or bool(names & HEADER)))
+            outside = depth()
+            places[name].append(len(open_elements))
             open_elements.append((name, aside, article))
         if not (within and aside):  # tags within an aside don't count
-            yield "tag", ASIDE if aside else name, "", article and not aside and name not in ARTICLE
-    text.append(page[end:])
+            yield ("tag", ASIDE if aside else name, "", article and not aside and name not in ARTICLE,
+                   depth() if found[2] or name in VOID else outside)
+    if not adverts:
+        text.append(page[end:])
     yield from block()
 
 
@@ -141,8 +175,8 @@ def learn_weights(pages: DataFrame, sample: int = 5000) -> dict[tuple[str, str],
         for batch in batches:
             for page in batch["html"]:
                 found = items(page or "")
-                if any(inside for *_, inside in found):
-                    for kind, name, text, inside in found:
+                if any(inside for *_, inside, _ in found):
+                    for kind, name, text, inside, _ in found:
                         counts[kind, name, inside] += size(name, text)
         yield pd.DataFrame([(*k, n) for k, n in counts.items()], columns=["kind", "name", "inside", "n"])
 
@@ -164,19 +198,39 @@ def main_text(page: str | None, weights: dict[tuple[str, str], float]) -> str:
     return best_region(items(page or ""), weights) or best_region(items(page or "", by_name=False), weights)
 
 
-def best_region(found: list[Item], weights: dict[tuple[str, str], float]) -> str:
-    best, total, start, region = 0.0, 0.0, 0, (0, 0)
-    for i, (kind, name, text, _) in enumerate(found):
-        if kind == "tag":
-            total += weights.get((kind, name), -0.5) - 0.01
-        else:
-            # Elements that no labelled page has: text counts for a little, asides against.
-            total += weights.get((kind, name), -1.0 if name == ASIDE else 0.5) * size(name, text)
+def score(item: Item, weights: dict[tuple[str, str], float]) -> float:
+    """What a block or tag adds to its region.
+
+    Text in elements that no labelled page has counts for a little, asides against.
+    """
+    kind, name, text, *_ = item
+    if kind == "tag":
+        return weights.get((kind, name), UNKNOWN_TAG) - 0.01
+    return weights.get((kind, name), -1.0 if name == ASIDE else 0.5) * size(name, text)
+
+
+def best_run(scores: list[float]) -> tuple[int, int]:
+    """Start and end of the contiguous run with the largest sum; (0, 0) if no sum is above 0."""
+    best, total, start, run = 0.0, 0.0, 0, (0, 0)
+    for i, value in enumerate(scores):
+        total += value
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
-            best, region = total, (start, i + 1)
-    return "\n".join(text for kind, name, text, _ in found[slice(*region)] if text and name != ASIDE)
+            best, run = total, (start, i + 1)
+    return run
+
+
+def best_region(found: list[Item], weights: dict[tuple[str, str], float]) -> str:
+    """Text of the smallest element around the best run; html and body hold more than an article."""
+    start, end = best_run([score(item, weights) for item in found])
+    around = min((depth for *_, depth in found[start:end]), default=0)
+    if around:
+        while start and found[start - 1][-1] >= around:
+            start -= 1
+        while end < len(found) and found[end][-1] >= around:
+            end += 1
+    return "\n".join(text for _, name, text, *_ in found[start:end] if text and name != ASIDE)
 
 
 def extract_main_text(pages: DataFrame, weights: dict[tuple[str, str], float]) -> DataFrame:

@@ -99,6 +99,15 @@ def test_longest_url_rule_wins(spark):
                      urls[3]: (None, "allow"), urls[4]: (None, "allow"), None: (None, "allow"), urls[6]: (None, "allow")}
 
 
+def test_short_edited_texts_stay_alike(spark):
+    """Twelve words, of which the last three are replaced."""
+    rows = spark.createDataFrame([(" ".join(WORDS[i:i + 12]), " ".join(WORDS[i:i + 9] + ["new", "last", "words"])) for i in range(0, 380, 12)],
+                                 "a string, b string")
+    marks = rows.select(*(fingerprints.hashes(fingerprints.fingerprint(c)).alias(c) for c in "ab"))
+    near = [r[0] for r in marks.select(fingerprints.likeness("a", "b")).collect()]
+    assert sum(n > 0 for n in near) >= 0.9 * len(near)
+
+
 def test_shared_passage_leaves_a_shared_mark(spark):
     passage = WORDS[:fingerprints.K + fingerprints.W - 1]
     texts = [WORDS[100:170] + passage + WORDS[200:230], WORDS[300:333] + passage + WORDS[240:290], [], ["few", "words"]]

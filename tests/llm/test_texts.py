@@ -56,6 +56,36 @@ def test_names_of_the_page_do_not_hide_its_article(start, headline):
     assert main_text.main_text(page, {}) == "What the page tells\nThe first part has some words.\nThe second part has more words."
 
 
+#: Made-up weights as plain pages give them, which have headlines and paragraphs only.
+PLAIN = {("tag", "body"): -4.0, ("tag", "(aside)"): -4.0, ("word", "(aside)"): -4.0, ("tag", "article"): -4.0,
+         ("word", "h1"): 4.0, ("word", "p"): 4.0, ("tag", "p"): 0.0, ("tag", "h1"): 0.0}
+
+
+@pytest.mark.parametrize("outer", ["article", "main", "div"])
+def test_articles_stay_whole_with_lists_tables_and_sections(outer):
+    page = f"""<body><nav><ul><li>Home</li></ul></nav><{outer}><h1>Title</h1><p>Some first words.</p><ul><li>One</li><li>Two</li></ul>
+        <section><h2>Part</h2><table><tr><td>a<td>b</table></section><blockquote>Said <span class="ad">Buy <span>it</span> now</span> so</blockquote>
+        <dl><dt>End</dl></{outer}><div class="comments"><p>Nice one, so very nice</p></div><footer>me</footer>"""
+    assert main_text.main_text(page, PLAIN).split("\n") == [
+        "Title", "Some first words.", "One", "Two", "Part", "a", "b", "Said so", "End"]
+
+
+def test_best_run_equals_all_runs():
+    random = np.random.default_rng(5)
+    for n in [0, 1, *random.integers(2, 30, 200)]:
+        scores = random.integers(-5, 5, n).astype(float).tolist()
+        start, end = main_text.best_run(scores)
+        assert sum(scores[start:end]) == max([0.0, *(sum(scores[i:j]) for i in range(n) for j in range(i + 1, n + 1))])
+
+
+def test_text_in_another_script_is_unfamiliar():
+    counts = np.ones((1, language_id.BUCKETS))
+    for buckets in language_id.gram_buckets("the words of this text are the words of all of these texts " * 20):
+        counts[0] += np.bincount(buckets, minlength=language_id.BUCKETS) * 100
+    model = language_id.LanguageModel(["en"], np.log(counts / counts.sum()).astype(np.float32))
+    assert model.predict("these are the words of the text")[2] > 0.8 > 0.2 > model.predict("слова этого текста")[2]
+
+
 def test_unlettered_texts_have_no_language():
     model = language_id.LanguageModel(["de", "en"], np.log(np.full((2, language_id.BUCKETS), 0.5)))
     assert [model.predict(t)[0] for t in (None, "", "12 !?", "abc")] == ["und", "und", "und", "de"]
