@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from terrastat.llm import language_id, mixing, near_duplicates, piece_tokenizer, toxicity
 from terrastat.llm.queries import vocabulary
@@ -17,11 +18,19 @@ from terrastat.session import checkpoint_dir
 from terrastat.tables import read_table
 
 
+#: Below this familiarity a text is in none of the corpus's languages: other scripts lie near 0.1, while
+#: texts of a few words, codes and figures in a known language stay above 0.75.
+FAMILIAR = 0.5
+
+
 def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose text is in no language that the corpus knows."""
+    """Drop documents without a letter and those far from every language that the corpus labels.
+
+    Related languages in the same script are not told apart from known ones; such texts stay.
+    """
     model = language_id.train_language_model(docs)
-    return (language_id.identify_language(docs, model).where(f"lang_pred <> '{language_id.UNDETERMINED}'")
-            .select(*docs.columns))
+    judged = language_id.identify_language(docs, model)
+    return judged.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("familiarity") >= FAMILIAR)).select(*docs.columns)
 
 
 def civil(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
