@@ -39,10 +39,13 @@ def _written_page(spark: SparkSession, rows: DataFrame, info: DataFrame, path: s
 
 
 def _written_csv(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """Write an export as CSV and return the same rows, computed once."""
+    """Write an export as CSV and return the same rows, computed once.
+
+    A path that ends in ``.csv`` becomes one file, any other a folder of parts, which object stores need.
+    """
     checkpoint_dir(spark)
     rows = rows.checkpoint()
-    export.export_csv(rows, path)
+    (export.export_csv_file if path.endswith(".csv") else export.export_csv)(rows, path)
     return rows
 
 
@@ -498,12 +501,12 @@ def synthesis_report(spark: SparkSession, data_dir: str, out_root: str | None =
 
 def site_export(spark: SparkSession, data_dir: str, csv_out: str | None = None, **params) -> DataFrame:
     return _written_csv(spark, export.site_export(_reg(spark, data_dir), **params), csv_out or export.run_folder(
-        _work_folder(spark, data_dir, "site-export"), date.today()))
+        _work_folder(spark, data_dir, "site-export"), date.today()) + "/sites.csv")
 
 
 def staff_export(spark: SparkSession, data_dir: str, csv_out: str | None = None, **params) -> DataFrame:
     return _written_csv(spark, export.staff_export(_reg(spark, data_dir), **params), csv_out or export.run_folder(
-        _work_folder(spark, data_dir, "staff-export"), date.today()))
+        _work_folder(spark, data_dir, "staff-export"), date.today()) + "/staff.csv")
 
 
 # Approximate profiles and record linkage

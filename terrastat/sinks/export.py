@@ -1,8 +1,8 @@
 """CSV and JSON exports, and the two combined reports built on them.
 
 CSV: header row, standard quoting with doubled quotes, empty strings kept as empty
-fields, CRLF line ends; written as a folder of part files in row order (no single-task
-``coalesce(1)``). JSON: one object per row with NULL fields written as ``null``, not dropped.
+fields, CRLF line ends; written as one file, or as a folder of part files in row order, in both
+cases by many tasks (no single-task ``coalesce(1)``). JSON: one object per row with NULL fields written as ``null``, not dropped.
 Outputs of one run go under ``<root>/run_date=<yyyy-MM-dd>/run=<run id>/``: a target that
 already exists is an error, so an export never replaces (deletes) earlier output.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import codes, text
@@ -20,6 +20,7 @@ from ..operators.joins import staff_with_site, with_area
 from ..plans import composite
 from ..plans.sites import site_filter, staff_per_site
 from ..tables import Register
+from .single_file import write_one_file
 
 
 def run_folder(root: str, run_date: date | str, run_id: str | None = None) -> str:
@@ -39,6 +40,23 @@ def export_csv(df: DataFrame, path: str, headers: dict[str, str] | None = None,
     return path
 
 
+def csv_field(value: Column) -> Column:
+    """A value as CSV text: quoted only where a comma, a quote or a line break needs it, NULL as an empty field."""
+    field = F.coalesce(value.cast("string"), F.lit(""))
+    return F.when(field.rlike('[,"\\r\\n]'), F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(field)
+
+
+def export_csv_file(df: DataFrame, path: str) -> str:
+    """Write ``df`` in its order as one CSV file (UTF-8) with a single header line.
+
+    The file must be new, on a store that can join files or be written at several places (see ``single_file``).
+    """
+    names = [f'"{c.replace(chr(34), chr(34) * 2)}"' if set(c) & set(',"\r\n') else c for c in df.columns]
+    # The file writer ends lines with a line feed.
+    fields = [csv_field(F.col(f"`{c.replace('`', '``')}`")) for c in df.columns]
+    return write_one_file(df.select(F.concat(F.concat_ws(",", *fields), F.lit("\r")).alias("line")), ",".join(names) + "\r", path)
+
+
 def export_json(df: DataFrame, path: str) -> str:
     df.write.mode("errorifexists").option("ignoreNullFields", False).json(path)
     return path
