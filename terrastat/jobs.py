@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from .functions.metrics import display_timestamp
 from .plans import (coverage, directory, history, ledger, load, matching, options, overview, placement, reports, search,
                     sheets, sites, sketches, staff, trends)
-from .session import checkpoint_dir
+from .session import checkpoint_dir, stored
 from .sinks import export, publish
 from .sources import delimited, feeds, records
 from .streaming import site_counts
@@ -369,9 +369,9 @@ def site_feed_rejects(spark: SparkSession, data_dir: str, quarantine_out: str |
                       ) -> DataFrame:
     """Unusable site lines, also written to the quarantine table."""
     rejects = feeds.site_feed_rejects(read_table(spark, data_dir, "site_feed"))
-    publish.publish(rejects, quarantine_out or _work_folder(spark, data_dir, "quarantine"),
-                    "site_feed", load.new_version())
-    return rejects
+    root = quarantine_out or _work_folder(spark, data_dir, "quarantine")
+    publish.publish(rejects, root, "site_feed", load.new_version())
+    return publish.read_published(spark, root, "site_feed")
 
 
 def staff_feed_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,9 +382,9 @@ def staff_feed_rejects(spark: SparkSession, data_dir: str, quarantine_out: str |
                        ) -> DataFrame:
     """Unusable staff lines with their reason, also written to the quarantine table."""
     rejects = feeds.staff_feed_rejects(read_table(spark, data_dir, "staff_feed"))
-    publish.publish(rejects, quarantine_out or _work_folder(spark, data_dir, "quarantine"),
-                    "staff_feed", load.new_version())
-    return rejects
+    root = quarantine_out or _work_folder(spark, data_dir, "quarantine")
+    publish.publish(rejects, root, "staff_feed", load.new_version())
+    return publish.read_published(spark, root, "staff_feed")
 
 
 def _register_target(spark: SparkSession, data_dir: str, target: str | None) -> str:
@@ -411,13 +411,13 @@ def area_dimension_append(spark: SparkSession, data_dir: str, target: str | None
 
 
 def _site_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    site_clean = _site_clean(spark, data_dir)
+    site_clean = stored(_site_clean(spark, data_dir))
     return load.site_load(site_clean, load.area_dimension(site_clean))
 
 
 def site_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Loaded site lines; the site table (register schema) is published under ``target``."""
-    rows = _site_rows(spark, data_dir).checkpoint(eager=True)
+    rows = stored(_site_rows(spark, data_dir))
     publish.publish(load.site_table(rows), _register_target(spark, data_dir, target), "sites",
                     load.new_version())
     return rows
@@ -425,10 +425,9 @@ def site_load(spark: SparkSession, data_dir: str, target: str | None = None) ->
 
 def staff_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Loaded staff lines; the staff table is published only when no staff number repeats."""
-    staff_clean = _staff_clean(spark, data_dir)
     sites = load.site_ids(_site_clean(spark, data_dir))
-    rows = load.staff_load(staff_clean, sites).checkpoint(eager=True)
-    if load.staff_number_duplicates(staff_clean).limit(1).count() == 0:
+    rows = stored(load.staff_load(_staff_clean(spark, data_dir), sites))
+    if load.staff_number_duplicates(rows).isEmpty():
         publish.publish(load.staff_table(rows), _register_target(spark, data_dir, target),
                         "staff", load.new_version())
     return rows

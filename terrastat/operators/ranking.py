@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import stored
 
 
 def top_k(df: DataFrame, order: list[Column | str], k: int) -> DataFrame:
@@ -20,17 +20,15 @@ def sequential_ids(df: DataFrame, order: list[str], id_col: str, start: int = 1,
     A global window would put every row in one task. Instead rows are range-partitioned and
     sorted on ``order``, each row gets its position inside its partition, and a tiny table of
     per-partition row counts gives every partition its offset. The sorted, numbered rows are
-    checkpointed to the shared checkpoint folder first, so the counts and the final rows come
-    from the same materialised partitions (and a lost executor cannot renumber anything).
+    stored in the shared checkpoint folder first, so the counts and the final rows come from the
+    same numbers (and a lost executor cannot renumber anything).
     """
     spark: SparkSession = df.sparkSession
-    checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in order]
-    numbered = (df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
-                .withColumn("__part", F.spark_partition_id())
-                .withColumn("__pos", F.monotonically_increasing_id())
-                ).checkpoint(eager=True)
+    numbered = stored(df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
+                      .withColumn("__part", F.spark_partition_id())
+                      .withColumn("__pos", F.monotonically_increasing_id()))
     counts = numbered.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"),
                                             F.min("__pos").alias("__first"))
     # One row per partition: a window over it is a few hundred rows in a single task.

@@ -28,7 +28,7 @@ from ..functions import metrics, text
 from ..operators.joins import left_lookup
 from ..operators.ranking import sequential_ids
 from ..schemas import AREA, SITE, SITE_FEED, STAFF, STAFF_FEED
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, stored
 from ..sinks import publish as pub
 from ..sources import delimited, feeds
 from ..tables import Register, read_table
@@ -211,29 +211,42 @@ UNION ALL SELECT 'staff', 'unique', 'staff_no', count(*) FROM
 
 # ---- profiles ----------------------------------------------------------------------------
 
+def line_counts(lines: DataFrame, *keys: list[str]) -> list[DataFrame]:
+    """For each list of columns a table of its values and their number of ``lines``, all from one scan.
+
+    NULL is a value like others, so every table adds up to the number of all lines.
+    """
+    names = [name for key in keys for name in key]
+    counts = stored(lines.groupingSets(keys, *names).agg(
+        F.count(F.lit(1)).alias("lines"), F.grouping_id().alias("__absent")))
+    # One bit for each column, the first one highest: set where the column is not part of the key.
+    absent = [sum(1 << place for place, name in enumerate(reversed(names)) if name not in key) for key in keys]
+    return [counts.where(F.col("__absent") == bits).select(*key, "lines") for key, bits in zip(keys, absent)]
+
+
+def all_lines(counts: DataFrame, name: str) -> DataFrame:
+    """One row with the sum of ``line_counts``."""
+    return counts.agg(F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias(name))
+
+
 def load_profile_sites(site_clean: DataFrame) -> DataFrame:
     """Kept site lines per non-empty type, with the total and the number of area pairs."""
-    per_type = (site_clean.where(F.col("site_type") != "").groupBy("site_type")
-                .agg(F.count(F.lit(1)).alias("sites")))
-    totals = site_clean.agg(F.count(F.lit(1)).alias("total_sites"))
-    pairs = area_pairs(site_clean).agg(F.count(F.lit(1)).alias("area_pairs"))
-    return per_type.crossJoin(totals).crossJoin(pairs).orderBy(F.desc("sites"), "site_type")
+    types, pairs = line_counts(site_clean, ["site_type"], ["area_name", "district"])
+    return (types.where(F.col("site_type") != "").withColumnRenamed("lines", "sites")
+            .crossJoin(all_lines(types, "total_sites"))
+            .crossJoin(pairs.agg(F.count_if(F.col("area_name") != "").alias("area_pairs")))
+            .orderBy(F.desc("sites"), "site_type"))
 
 
 def load_profile_staff(staff_clean: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most frequent specialties of kept staff lines, with totals."""
-    counts = (staff_clean.where(F.col("specialty").isNotNull()).groupBy("specialty")
-              .agg(F.count(F.lit(1)).alias("lines")))
-    top = counts.orderBy(F.desc("lines"), "specialty").limit(k)
+    specialties, names = line_counts(staff_clean, ["specialty"], ["site_name"])
+    top = specialties.where(F.col("specialty").isNotNull()).orderBy(F.desc("lines"), "specialty").limit(k)
     # ``top`` has at most k rows: numbering them in one task is bounded work.
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("lines"), "specialty")).cast("int"))
-    totals = staff_clean.agg(
-        F.count(F.lit(1)).alias("total_staff"),
-        F.count_distinct(F.when((F.col("site_name") != "")
-                                & ~text.is_missing_token("site_name"),
-                                F.col("site_name"))).alias("site_names"))
-    return (ranked.crossJoin(totals)
+    named = names.agg(F.count_if((F.col("site_name") != "") & ~text.is_missing_token("site_name")).alias("site_names"))
+    return (ranked.crossJoin(all_lines(specialties, "total_staff")).crossJoin(named)
             .select("rank", "specialty", "lines", "total_staff", "site_names").orderBy("rank"))
 
 
@@ -276,10 +289,9 @@ def register_full_refresh(spark: SparkSession, site_feed: DataFrame, staff_feed:
     and sites are published regardless. A rerun after a failure publishes the same content
     under a new version; readers switch to a version only once it is fully written and recorded.
     """
-    checkpoint_dir(spark)
     # Each feed is de-duplicated once; clean rows and rejects are split from that one result.
-    site_flagged = feeds.flag_site_lines(site_feed).checkpoint(eager=True)
-    staff_flagged = feeds.flag_staff_lines(staff_feed).checkpoint(eager=True)
+    site_flagged = stored(feeds.flag_site_lines(site_feed))
+    staff_flagged = stored(feeds.flag_staff_lines(staff_feed))
     site_clean = feeds.clean_site_lines(site_flagged)
     staff_clean = feeds.clean_staff_lines(staff_flagged)
 

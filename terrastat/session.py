@@ -7,8 +7,9 @@ The library never builds its own cluster session: jobs receive a ``SparkSession`
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI SQL semantics, UTC time, adaptive execution
 # (runtime partition coalescing, skew-join splitting, broadcast switch on measured size).
@@ -61,3 +62,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="terrastat-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once: written as Parquet to the shared checkpoint folder and read back.
+
+    Unlike a checkpoint of rows, later steps read only the columns they need.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/stored-{uuid.uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

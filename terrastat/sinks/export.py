@@ -19,6 +19,7 @@ from ..functions import codes, text
 from ..operators.joins import staff_with_site, with_area
 from ..plans import composite
 from ..plans.sites import site_filter, staff_per_site
+from ..session import checkpoint_dir
 from ..tables import Register
 from .single_file import write_one_file
 
@@ -97,7 +98,9 @@ def report_bundle_export(reg: Register, root: str, run_date: date | str,
     """Write both sections as CSV folders under one run-dated path; return the staff section."""
     folder = run_folder(root, run_date, run_id)
     export_csv(bundle_sites(reg), f"{folder}/sites")
-    staff = bundle_staff(reg)
+    checkpoint_dir(reg.staff.sparkSession)
+    # Written and returned, but joined and sorted once; a checkpoint keeps the order of rows.
+    staff = bundle_staff(reg).checkpoint()
     export_csv(staff.drop("staff_id"), f"{folder}/staff")
     return staff
 
@@ -110,7 +113,9 @@ def synthesis_report(reg: Register, root: str, run_date: date | str,
     so their totals agree.
     """
     folder = run_folder(root, run_date, run_id)
+    checkpoint_dir(reg.staff.sparkSession)
     sections = composite.synthesis_view(reg)
+    sections["key_figures"] = sections["key_figures"].checkpoint()
     for name, df in sections.items():
         export_json(df, f"{folder}/{name}")
     return sections["key_figures"]

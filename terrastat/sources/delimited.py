@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import uni_trim
 from ..schemas import SITE_FILE_HEADERS, STAFF_FILE_HEADERS
+from ..session import stored
 
 #: A separator and the field after it. A field is quoted if it starts with a quote and ends with one; a
 #: quote elsewhere is an ordinary character. Possessive, so long lines need neither time nor stack.
@@ -42,7 +43,8 @@ def parse_lines(lines: DataFrame, file_prefix: str, headers: dict[str, str]
                 ) -> tuple[DataFrame, DataFrame]:
     """Split raw lines of the files named ``file_prefix``… into (rows, quarantine).
 
-    ``headers`` maps header names to output field names, in output order.
+    ``headers`` maps header names to output field names, in output order. Lines are parsed once and
+    stored, and both frames read from there.
     """
     files = lines.where(F.col("file_name").startswith(file_prefix))
     header = (files.where(F.col("line_no") == 1)
@@ -55,17 +57,18 @@ def parse_lines(lines: DataFrame, file_prefix: str, headers: dict[str, str]
     joined = body.join(header, on="file_name", how="left")
     reason = (F.when(F.col("header").isNull(), F.lit("no header line"))
               .when(F.size("fields") < F.size("header"), F.lit("too few fields")))
-    joined = joined.withColumn("__reason", reason)
     values = []
     for header_name, field in headers.items():
         pos = F.array_position(F.col("header"), F.lit(header_name)).cast("int")
-        values.append(F.when(pos > 0, F.element_at(F.col("fields"), pos))
+        values.append(F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
                       .otherwise(F.lit("")).alias(field))
-    rows = joined.where(F.col("__reason").isNull()).select(
-        "file_name", F.col("line_no").cast("int"), *values)
-    quarantine = joined.where(F.col("__reason").isNotNull()).select(
-        "file_name", F.col("line_no").cast("int"), "line_text", F.col("__reason").alias("reason"))
-    return rows, quarantine
+    # Only a malformed line is needed as it was.
+    parsed = stored(joined.withColumn("__reason", reason).select(
+        "file_name", F.col("line_no").cast("int"), *values, "__reason",
+        F.when(F.col("__reason").isNotNull(), F.col("line_text")).alias("__line")))
+    quarantine = parsed.where(F.col("__reason").isNotNull()).select(
+        "file_name", "line_no", F.col("__line").alias("line_text"), F.col("__reason").alias("reason"))
+    return parsed.where(F.col("__reason").isNull()).drop("__reason", "__line"), quarantine
 
 
 class MalformedLinesError(ValueError):
