@@ -565,6 +565,12 @@ def staff_assignment_history(spark: SparkSession, data_dir: str, target: str | N
     return publish.read_published(spark, root, "assignments")
 
 
+def staff_place_on_date(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
+    """Each person's place by the staff files on ``date`` (``yyyy-MM-dd``), or on the day of their registration."""
+    return history.staff_place_on_date(read_table(spark, data_dir, "staff"), read_table(spark, data_dir, "sites"),
+                                       _staff_clean(spark, data_dir), date)
+
+
 def staff_register_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The merged staff register, published whole as a new version of ``staff`` under ``target``."""
     root = target or _work_folder(spark, data_dir, "merged-register")

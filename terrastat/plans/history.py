@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import text
+from ..operators.asof import as_of
 from ..operators.joins import left_lookup
 from ..operators.ranking import sequential_ids
 from ..schemas import STAFF
@@ -75,6 +76,30 @@ FROM periods p WHERE site IS NOT NULL OR service IS NOT NULL
 """
 
 
+def staff_place_on_date(staff: DataFrame, sites: DataFrame, staff_clean: DataFrame, date: str | None = None) -> DataFrame:
+    """Where the staff files place every registered person on ``date``, beside the site in the register.
+
+    Without a date, each person is looked up on the day of their own registration. ``agrees`` says whether
+    files and register name the same site, or both none; it is NULL where the files know no place on that day.
+    """
+    day = F.to_date("created_at") if date is None else F.lit(date).cast("date")
+    asked = staff.select("staff_id", "staff_no", day.alias("date"), "site_id")
+    found = as_of(asked, staff_assignment_history(staff_clean, sites), "staff_no", F.col("date"), "start_date", "staff_id")
+    there = F.col("fact").isNotNull() & (F.col("fact.end_date").isNull() | (F.col("fact.end_date") > F.col("date")))
+    place = F.when(there, F.col("fact"))
+    return found.select("staff_id", "staff_no", "date", "site_id", place["site_id"].alias("file_site_id"),
+                        place["site_name"].alias("file_site_name"), place["service"].alias("file_service"),
+                        F.when(there, F.col("site_id").eqNullSafe(F.col("fact.site_id"))).alias("agrees"))
+
+
+STAFF_PLACE_ON_DATE_SQL = f"""
+SELECT s.staff_id, s.staff_no, s.created_at::DATE AS date, s.site_id, p.site_id AS file_site_id, p.site_name AS file_site_name,
+       p.service AS file_service, CASE WHEN p.staff_no IS NOT NULL THEN s.site_id IS NOT DISTINCT FROM p.site_id END AS agrees
+FROM staff s LEFT JOIN ({STAFF_ASSIGNMENT_HISTORY_SQL}) p
+  ON s.staff_no = p.staff_no AND s.created_at::DATE >= p.start_date AND (p.end_date IS NULL OR s.created_at::DATE < p.end_date)
+"""
+
+
 def site_staffing_by_month(staff_clean: DataFrame) -> DataFrame:
     """Staff of each named site at the end of every month in which someone joined or left.
 
