@@ -38,13 +38,12 @@ def back_up(table: DataFrame, path: str) -> str:
 
 def restore(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table in a file that ``back_up`` wrote; columns are found by name, absent ones are NULL."""
-    records = read_records(spark, path, "UTF-8")
-    first = records.where("line_no = 1").select("line_text").first()
-    names = first.line_text.split(";") if first else []
-    fields = records.where("line_no > 1").select(split_fields("line_text").alias("fields"))
-    value = lambda f: F.nullif(F.col("fields")[names.index(f.name)], F.lit("")) if f.name in names else F.lit(None)
-    return fields.select(*((unquote(value(f)) if isinstance(f.dataType, StringType) else value(f)).cast(f.dataType).alias(f.name)
-                           for f in schema))
+    first = spark.read.option("lineSep", "\n").text(path).where("_metadata.file_block_start = 0").first()
+    names = first.value.rstrip("\r").split(";") if first else []
+    fields = read_records(spark, path, "UTF-8").where("line_no > 1").select(
+        F.transform(split_fields("line_text"), lambda field: F.when(field != "", unquote(field))).alias("fields"))
+    value = lambda f: F.col("fields")[names.index(f.name)] if f.name in names else F.lit(None)
+    return fields.select(*(value(f).cast(f.dataType).alias(f.name) for f in schema))
 
 
 def back_up_register(register: Register, folder: str) -> dict[str, str]:

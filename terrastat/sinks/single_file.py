@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from urllib.parse import unquote, urlparse
 
 import pandas as pd
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
@@ -53,10 +54,10 @@ def write_one_file(lines: DataFrame, first_line: str, path: str) -> str:
             with open(name, "xb") as out:
                 out.write(head)
             for part in parts:
-                rows.append((local_path(part.getPath().toString()), name, place))
+                rows.append({"part": local_path(part.getPath().toString()), "target": name, "place": place})
                 place += part.getLen()
             if rows:
-                spark.createDataFrame(rows, "part string, target string, place bigint").repartition(len(rows), "place").mapInPandas(
+                spark.createDataFrame(pa.Table.from_pylist(rows)).repartition(len(rows), "place").mapInPandas(
                     copy_parts, "place bigint").write.format("noop").mode("overwrite").save()
         else:
             out = fs.create(target, False)

@@ -36,7 +36,7 @@ def unquote(field: Column) -> Column:
     """'"a ""q"" b"' → 'a "q" b'; unquoted fields are returned unchanged."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def parse_lines(lines: DataFrame, file_prefix: str, headers: dict[str, str]

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import stored
+
 #: Inside of a quoted field, and a field that ends on the line; possessive, as in ``delimited.FIELD``.
 _QUOTED = '[^"]*+(?:""[^"]*+)*+'
 _CLOSED = f'(?:"{_QUOTED}"[^;]*+|[^";][^;]*+)?+'
@@ -86,14 +88,16 @@ def read_records(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), line.alias("line"))
     has_quote = F.col("line").contains('"')
-    placed = lines.withColumns({"opens": has_quote & F.col("line").rlike(OPENS),
-                                "stays": ~has_quote | F.col("line").rlike(STAYS_OPEN)}).mapInArrow(place_lines, _PLACED)
+    # Matching quotes is most of the work, so it is done once and stored.
+    placed = stored(lines.withColumns({"opens": has_quote & F.col("line").rlike(OPENS),
+                                       "stays": ~has_quote | F.col("line").rlike(STAYS_OPEN)}).mapInArrow(place_lines, _PLACED))
     last = F.struct(*(F.struct(F.col(f"after_{w}").alias("after"), F.col(f"begun_{w}").alias("begun")).alias(w) for w in ("out", "in")))
     splits = (placed.groupBy("file", "start").agg(F.count(F.lit(1)).alias("lines"), F.max_by(last, "place").alias("last"))
               .groupBy("file").applyInPandas(join_splits, "file string, start bigint, first_line bigint, quoted boolean, "
                                                           "open_record bigint, unclosed bigint"))
     true = lambda name: F.when(F.col("quoted"), F.col(f"{name}_in")).otherwise(F.col(f"{name}_out"))
-    known = placed.join(splits, ["file", "start"]).select(
+    # One row per split is small, and lines stay where they are.
+    known = placed.join(F.broadcast(splits), ["file", "start"]).select(
         "file", "line", (F.col("first_line") + F.col("place")).alias("line_no"), "unclosed", (true("before") | true("after")).alias("part"),
         F.when(true("begun") >= 0, F.col("first_line") + true("begun")).otherwise(F.col("open_record")).alias("record"))
     part = F.col("part") & (F.col("record") != F.col("unclosed"))

@@ -5,6 +5,7 @@ import pytest
 from terrastat import jobs
 from terrastat.plans import load
 from terrastat.session import stored
+from terrastat.sources.records import read_records
 
 
 @pytest.mark.parametrize("name", ["site_load", "staff_load", "load_profile_sites", "load_profile_staff", "csv_read_sites",
@@ -35,3 +36,11 @@ def test_line_counts_of_odd_rows(spark):
 def test_stored_tables_may_be_empty(spark):
     empty = stored(spark.createDataFrame([], "id long, name string"))
     assert empty.columns == ["id", "name"] and empty.isEmpty()
+
+
+def test_quotes_of_a_file_are_matched_once_and_lines_stay_in_place(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('name;note\n"x";"1\n2"\n"y";"3"\n')
+    read = read_records(spark, str(tmp_path / "a.csv"))
+    assert not any(file.endswith("a.csv") for file in read.inputFiles())
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
