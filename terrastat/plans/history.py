@@ -104,13 +104,14 @@ def site_staffing_by_month(staff_clean: DataFrame) -> DataFrame:
     """Staff of each named site at the end of every month in which someone joined or left.
 
     site_name, month (its first day), staff, joined, departed. Someone who comes and goes within a month isn't seen at
-    its end, and a new service or job at the same site is no change. Each period is two events, and those that meet in a month
-    cancel out; only events are shuffled, and a site's months are few.
+    its end, and a new service or job at the same site is no change, so neither is carried along. Each period is two events, and
+    those that meet in a month cancel out; a site's months are few.
     """
-    periods = assignment_periods(staff_clean).where("site_name IS NOT NULL")
-    event = lambda date, change: periods.where(F.col(date).isNotNull()).select(
-        "site_name", "staff_no", F.trunc(date, "month").alias("month"), F.lit(change).alias("change"))
-    changes = (event("start_date", 1).unionByName(event("end_date", -1))
+    sites_only = staff_clean.withColumns({c: F.lit(None).cast("string") for c in ("service", "job")})
+    periods = assignment_periods(sites_only).where("site_name IS NOT NULL")
+    event = lambda date, change: F.struct(F.trunc(date, "month").alias("month"), F.lit(change).alias("change"))
+    changes = (periods.select("site_name", "staff_no", F.inline(F.array(event("start_date", 1), event("end_date", -1))))
+               .where("month IS NOT NULL")
                .groupBy("site_name", "staff_no", "month").agg(F.sum("change").alias("change")))
     monthly = changes.where("change <> 0").groupBy("site_name", "month").agg(
         F.count_if(F.col("change") > 0).alias("joined"), F.count_if(F.col("change") < 0).alias("departed"))

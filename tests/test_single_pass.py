@@ -44,3 +44,8 @@ def test_quotes_of_a_file_are_matched_once_and_lines_stay_in_place(spark, tmp_pa
     assert not any(file.endswith("a.csv") for file in read.inputFiles())
     plan = read._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_staffing_by_month_reads_the_periods_once(spark, sf0001):
+    plan = jobs.site_staffing_by_month(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1 and "job#" not in plan.split("Relation [")[0]
