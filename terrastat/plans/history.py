@@ -12,6 +12,7 @@ from ..operators.asof import as_of
 from ..operators.joins import left_lookup
 from ..operators.ranking import sequential_ids
 from ..schemas import STAFF
+from ..session import stored
 from ..sources.feeds import STAFF_FEED_CLEAN_SQL
 from .load import site_name_index
 
@@ -143,17 +144,20 @@ def staff_register_merge(staff: DataFrame, sites: DataFrame, staff_clean: DataFr
     """The staff register with each person's newest line merged in, and the ``action`` taken on every row.
 
     Newest is the line with the latest file date, then the greatest batch and line. Known staff
-    numbers take its fields, NULLs included; unknown ones are added after the largest id.
+    numbers take its fields, NULLs included; unknown ones are added after the largest id. The newest
+    lines are found once and stored, together with whether the register knows their numbers.
     """
     newest = (staff_clean.withColumn("site_name", named_site()).groupBy("staff_no")
               .agg(F.max_by(F.struct("site_name", *UPDATED), F.struct(file_date(), "batch_id", "line_no")).alias("line"))
               .select("staff_no", "line.*"))
-    newest = with_site_id(newest, sites, "staff_no").select(
-        "staff_no", F.struct("site_id", *UPDATED).alias("new"))
+    registered = staff.select("staff_no").distinct().withColumn("known", F.lit(True))
+    lines = stored(with_site_id(newest.join(registered, "staff_no", "left"), sites, "staff_no").select(
+        "staff_no", "known", F.struct("site_id", *UPDATED).alias("new")))
+    newest = lines.where("known").drop("known")
     changed = {c: F.when(F.col("new").isNotNull(), F.col("new")[c]).otherwise(F.col(c)) for c in ["site_id", *UPDATED]}
     merged = left_lookup(staff, newest, "staff_no", spread_by="staff_id").withColumns(
         changed | {"action": F.when(F.col("new").isNotNull(), "updated").otherwise("kept")})
-    unknown = newest.join(staff.select("staff_no"), "staff_no", "left_anti")
+    unknown = lines.where("known IS NULL").drop("known")
     last = staff.agg(F.coalesce(F.max("staff_id"), F.lit(0)).alias("last"))
     added = (sequential_ids(unknown, ["staff_no"], "place").crossJoin(last)
              .select((F.col("last") + F.col("place")).alias("staff_id"), "staff_no", "new.*",

@@ -3,9 +3,10 @@
 import pytest
 
 from terrastat import jobs
-from terrastat.plans import load
+from terrastat.plans import history, load
 from terrastat.session import stored
 from terrastat.sources.records import read_records
+from terrastat.tables import Register
 
 
 @pytest.mark.parametrize("name", ["site_load", "staff_load", "load_profile_sites", "load_profile_staff", "csv_read_sites",
@@ -46,6 +47,12 @@ def test_quotes_of_a_file_are_matched_once_and_lines_stay_in_place(spark, tmp_pa
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_newest_lines_are_found_once_for_a_merge(spark, sf0001):
+    reg = Register.read(spark, sf0001)
+    merged = history.staff_register_merge(reg.staff, reg.sites, jobs.staff_feed_clean(spark, sf0001))
+    assert not any("staff_feed" in file for file in merged.inputFiles())
+
+
 def test_staffing_by_month_reads_the_periods_once(spark, sf0001):
     plan = jobs.site_staffing_by_month(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1 and "job#" not in plan.split("Relation [")[0]
