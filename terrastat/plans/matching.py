@@ -55,6 +55,8 @@ def site_duplicate_groups(sites: DataFrame) -> DataFrame:
 SIMILARITY_THRESHOLD = 0.8
 #: One edit changes at most this many trigrams of a name.
 GRAMS_PER_EDIT = 3
+#: Names are looked up among those of about their length, in bands of so many lengths.
+LENGTHS_PER_BAND = 8
 
 
 def _trigrams(norm: str) -> F.Column:
@@ -102,6 +104,7 @@ def staff_site_name_matching(staff_feed: DataFrame, site_feed: DataFrame,
     The threshold bounds how many edits may lie between two names, and so how many trigrams they
     can spoil. Sites are looked up by one trigram more than that, the rarest of the typed name,
     among sites with the same numbers and a length that the edits can reach: no similar site is missed.
+    A pair is compared where its rarest common trigram brings it together, and nowhere else.
 
     One row per unresolved typed name other than 'nan': site_name, lines, matched_site_id,
     matched_site_name, similarity, method ('normalised', 'similar', 'ambiguous', or NULL when
@@ -121,7 +124,7 @@ def staff_site_name_matching(staff_feed: DataFrame, site_feed: DataFrame,
     exact = typed.join(by_norm, on="norm", how="left")
 
     # 2. the rarest trigrams of the rest
-    keys = ["gram", "length", "numbers"]
+    keys = ["gram", "lengths", "numbers"]
     site_grams = index.select(F.col("site_id").alias("c_id"), F.col("site_name").alias("c_name"),
                               F.col("norm").alias("c_norm"), _length("norm").alias("length"),
                               _numbers("norm").alias("numbers"), F.explode(_trigrams("norm")).alias("gram"))
@@ -129,18 +132,27 @@ def staff_site_name_matching(staff_feed: DataFrame, site_feed: DataFrame,
     edits = F.floor(_length("norm") * ((1 - threshold) / threshold) + 1e-9).cast("int")
     pending = exact.where(F.col("m").isNull()).select(
         "site_name", "norm", edits.alias("edits"), _length("norm").alias("typed"), _numbers("norm").alias("numbers"))
+    rarest = Window.partitionBy("site_name").orderBy("df", "gram")
     ranked = (pending.withColumn("gram", F.explode(_trigrams("norm"))).join(gram_df, on="gram", how="left")
-              .withColumn("r", F.row_number().over(Window.partitionBy("site_name").orderBy("df", "gram"))))
-    blocks = ranked.where((F.col("r") <= GRAMS_PER_EDIT * F.col("edits") + 1) & F.col("df").isNotNull()).withColumn(
-        "length", F.explode(F.sequence(F.col("typed") - F.col("edits"), F.col("typed") + F.col("edits"))))
-    candidates = blocks.select("site_name", "norm", *keys).join(site_grams, on=keys).dropDuplicates(["site_name", "c_id"])
-    scored = candidates.withColumn("score", name_similarity("norm", "c_norm"))
-    qualified = scored.where(F.col("score") >= threshold)
-    top = qualified.groupBy("site_name").agg(F.max("score").alias("top"))
-    best = (qualified.join(top, on="site_name").where(F.col("score") == F.col("top"))
-            .groupBy("site_name")
-            .agg(F.count(F.lit(1)).alias("ties"),
-                 F.max_by(F.struct("c_id", "c_name", "score"), "c_id").alias("b")))
+              .withColumn("r", F.row_number().over(rarest))
+              .withColumn("rarer", F.collect_list("gram").over(rarest.rowsBetween(Window.unboundedPreceding, -1))))
+    shortest, longest = F.col("typed") - F.col("edits"), F.col("typed") + F.col("edits")
+    band = lambda length: F.floor(length / LENGTHS_PER_BAND)
+    blocks = ranked.where((F.col("r") <= GRAMS_PER_EDIT * F.col("edits") + 1) & F.col("df").isNotNull()).select(
+        "site_name", "norm", "gram", "numbers", "rarer", shortest.alias("shortest"), longest.alias("longest"),
+        F.explode(F.sequence(band(shortest), band(longest))).alias("lengths"))
+    # Pairs are many and their names short: a fixed number of tasks compares them, and only similar ones are shuffled.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met_before = F.exists("rarer", lambda gram: F.contains(F.col("padded"), gram))
+    candidates = (blocks.repartition(tasks, *keys)
+                  .join(site_grams.withColumns({"lengths": band(F.col("length")), "padded": F.concat(F.lit(" "), "c_norm", F.lit(" "))})
+                        .repartition(tasks, *keys), on=keys)
+                  .where(F.col("length").between(F.col("shortest"), F.col("longest")) & ~met_before))
+    qualified = candidates.select("site_name", "c_id", "c_name", name_similarity("norm", "c_norm").alias("score")).where(
+        F.col("score") >= threshold)
+    best = (qualified.groupBy("site_name", "score")
+            .agg(F.count(F.lit(1)).alias("ties"), F.max_by(F.struct("c_id", "c_name", "score"), "c_id").alias("b"))
+            .groupBy("site_name").agg(F.max_by(F.struct("ties", "b"), "score").alias("best")).select("site_name", "best.*"))
     unique = F.col("ties") == 1
 
     out = exact.join(best, on="site_name", how="left")

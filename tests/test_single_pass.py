@@ -56,3 +56,9 @@ def test_newest_lines_are_found_once_for_a_merge(spark, sf0001):
 def test_staffing_by_month_reads_the_periods_once(spark, sf0001):
     plan = jobs.site_staffing_by_month(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1 and "job#" not in plan.split("Relation [")[0]
+
+
+def test_names_are_compared_once_and_only_similar_pairs_are_shuffled(spark, sf0001):
+    plan = jobs.staff_site_name_matching(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    compared = [line for line in plan.splitlines() if "Join" in line and "rarer#" in line]
+    assert len(compared) == 1
