@@ -9,7 +9,8 @@ the same: where a text has many edited copies, what the copies share is common a
 
 Copies are never expanded into pairs. Texts with the same words are one text from the start. In a
 bucket of candidates every text is first compared with two of them only; then, where a bucket
-still holds texts of different groups, a join on the rarest shingles finds the links that are missing.
+still holds texts of different groups, with one in their middle, and at last a join on the rarest
+shingles finds the links that are missing.
 """
 
 from __future__ import annotations
@@ -41,7 +42,10 @@ CELL_BITS, SLICE_BITS = 21, 4
 CELL_MULTIPLIERS = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 #: Sums of weights may differ by this share, depending on their order.
 ROUNDING = 1e-9
-REMEMBERED_WORDS = 500_000
+#: A hash is soon found anew, and workers keep the remembered ones for all that they do later.
+REMEMBERED_WORDS = 50_000
+#: Numbers of 64 bits that sketch a text's common shingles, and as many for its other ones.
+SKETCH = 4
 #: Hashes that a task holds while it counts or weighs shingles, and cells it holds while it draws samples.
 COUNTED_AT_ONCE, WEIGHED_AT_ONCE, DRAWN_AT_ONCE = 1 << 22, 1 << 18, 1 << 14
 
@@ -70,6 +74,15 @@ def shingles(words: list[str]) -> np.ndarray:
     return total
 
 
+def sketch(own: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """A bit for each cell of shingles, set where their number is odd; common shingles have cells of their own.
+
+    What two sets share cancels out, so they differ in at least as many shingles as their sketches in bits.
+    """
+    places = (own % np.uint64(64 * SKETCH)).astype(np.int64) + 64 * SKETCH * common
+    return np.packbits(np.bincount(places, minlength=128 * SKETCH) % 2 == 1).view(np.int64)
+
+
 def cells(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of shingles in the two rows of the count table."""
     return tuple(((own * np.uint64(odd)) >> np.uint64(64 - CELL_BITS)).view(np.int64) for odd in CELL_MULTIPLIERS)
@@ -226,9 +239,11 @@ def possible_links(crowd: DataFrame, documents: DataFrame, weigher) -> DataFrame
     The shingles of a text are put in order, the rarest of the crowd first. What two similar texts share
     begins with one shingle, and from there on both must hold enough weight for the threshold. So only
     the first shingles of a text are joined, and a passage that many texts share comes late in all of them.
-    Both are asked for by weight and by mere occurrence, and one is enough. No pair above the threshold is lost.
+    Both are asked for by weight and by mere occurrence, and one is enough. Sketches of both texts then tell how
+    much they differ at least, which rules out most texts that share only a passage. No pair above the threshold is lost.
     """
-    columns = ["doc_id", "shingle", "times", "all_times", "weight", "all_weight"]
+    sketches = [f"sketch_{i}" for i in range(2 * SKETCH)]
+    columns = ["doc_id", "shingle", "times", "all_times", "weight", "all_weight", *sketches]
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -236,7 +251,8 @@ def possible_links(crowd: DataFrame, documents: DataFrame, weigher) -> DataFrame
             for doc_id, text in batch.itertuples(index=False):
                 own, times, weights = weigher.value.weigh(words_of(text.lower()))
                 parts.append((np.full(len(own), doc_id), own.astype(np.int64), times, np.full(len(own), times.sum()),
-                              weights, np.full(len(own), weights.sum())))
+                              weights, np.full(len(own), weights.sum()),
+                              *(np.full(len(own), bits) for bits in sketch(own, weights < times))))
                 held += len(own)
                 if held >= WEIGHED_AT_ONCE:
                     yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*parts)))))
@@ -247,36 +263,44 @@ def possible_links(crowd: DataFrame, documents: DataFrame, weigher) -> DataFrame
     spark = documents.sparkSession
     folder = f"{checkpoint_dir(spark)}/shingles-{uuid.uuid4()}"
     (documents.select("doc_id", "text").join(crowd.select("doc_id"), "doc_id")
-     .mapInPandas(weigh, "doc_id bigint, shingle bigint, times double, all_times double, weight double, all_weight double").write.parquet(folder))
+     .mapInPandas(weigh, "doc_id bigint, shingle bigint, times double, all_times double, weight double, all_weight double, "
+                  + ", ".join(f"{c} bigint" for c in sketches)).write.parquet(folder))
     weighed = spark.read.parquet(folder)
     # A shingle that one text alone has links nothing; it only adds to the text's total.
     shared = weighed.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select(
         F.col("shingle").alias("of"), F.xxhash64("shingle").alias("again"), "texts")
     from_here = Window.partitionBy("doc_id").orderBy(F.desc("texts"), F.desc("shingle")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    first = (weighed.join(shared, (F.col("shingle") == F.col("of")) & (F.xxhash64("shingle") == F.col("again")))
+    # Ids may be repeated; the sums tell their texts apart, or else each row meets the sketches of both.
+    text = ["doc_id", "all_times", "all_weight"]
+    sketched = weighed.select(*text, *sketches).distinct().join(crowd, "doc_id")
+    first = (weighed.drop(*sketches).join(shared, (F.col("shingle") == F.col("of")) & (F.xxhash64("shingle") == F.col("again")))
              .withColumn("times_left", F.sum("times").over(from_here)).withColumn("weight_left", F.sum("weight").over(from_here))
              .where((F.col("times_left") > F.col("all_times") * (THRESHOLD - ROUNDING))
                     | (F.col("weight_left") > F.col("all_weight") * (THRESHOLD - ROUNDING)))
-             .select("doc_id", "shingle", "times_left", "all_times", "weight_left", "all_weight").join(crowd, "doc_id").checkpoint())
+             .select("doc_id", "shingle", "times_left", "all_times", "weight_left", "all_weight").join(sketched, text).checkpoint())
     # Rows of a shingle's largest group meet those of other groups only, so copies in one group make no pairs.
     largest = (first.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("rows")).groupBy("shingle")
                .agg(F.max_by("group", "rows").alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
                .select(F.col("shingle").alias("of"), F.xxhash64("shingle").alias("again"), "largest"))
     first = first.join(largest, (F.col("shingle") == F.col("of")) & (F.xxhash64("shingle") == F.col("again"))).withColumn(
         "main", F.col("group") == F.col("largest"))
-    columns = ["doc_id", "group", "times_left", "all_times", "weight_left", "all_weight"]
+    columns = ["doc_id", "group", "times_left", "all_times", "weight_left", "all_weight", *sketches]
     one = first.select("shingle", "main", *(F.col(c).alias(f"{c}_a") for c in columns))
     other = first.where("NOT main").select("shingle", F.explode(F.array(F.lit(True), F.lit(False))).alias("main"),
                                            *(F.col(c).alias(f"{c}_b") for c in columns))
 
-    def enough(measure: str) -> Column:
-        needed = (F.col(f"all_{measure}_a") + F.col(f"all_{measure}_b")) * (THRESHOLD / (1 + THRESHOLD) - ROUNDING)
-        return F.least(f"{measure}_left_a", f"{measure}_left_b") > needed
+    differing = [F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in sketches]
+
+    def enough(measure: str, least_of_common: float) -> Column:
+        both = F.col(f"all_{measure}_a") + F.col(f"all_{measure}_b")
+        apart = sum(differing[:SKETCH], F.lit(0.0)) + sum(differing[SKETCH:], F.lit(0.0)) * least_of_common
+        return ((F.least(f"{measure}_left_a", f"{measure}_left_b") > both * (THRESHOLD / (1 + THRESHOLD) - ROUNDING))
+                & (apart < both * ((1 - THRESHOLD) / (1 + THRESHOLD) + ROUNDING)))
 
     return (one.join(other, ["shingle", "main"])
             .where((F.col("main") | (F.col("doc_id_a") > F.col("doc_id_b"))) & (F.col("group_a") != F.col("group_b"))
-                   & (enough("times") | enough("weight")))
+                   & (enough("times", 1.0) | enough("weight", 0.5)))
             .select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b")).distinct())
 
 
@@ -318,14 +342,30 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links = similar_pairs(pairs, documents, weigher).checkpoint()
     groups = connected_components(links).checkpoint()
 
-    # Texts in buckets that still hold several groups may have links that the comparisons above missed.
+    # Buckets that still hold several groups may have links that the comparisons above missed.
     grouped = members.join(groups, F.col("first_id") == F.col("node"), "left").select(
         "first_id", "deal", F.coalesce("component", "first_id").alias("group")).checkpoint()
-    mixed = (grouped.groupBy("deal").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
-             .select(F.col("deal").alias("of"), F.xxhash64("deal").alias("again")))
-    crowd = (grouped.join(mixed, (F.col("deal") == F.col("of")) & (F.xxhash64("deal") == F.col("again")))
-             .select(F.col("first_id").alias("doc_id"), "group").distinct().checkpoint())
-    rest = possible_links(crowd, documents, weigher).join(pairs, ["a", "b"], "left_anti")
+    mixed = (grouped.groupBy("deal").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.count(F.lit(1)).alias("texts"))
+             .where("least < most").select(F.col("deal").alias("of"), F.xxhash64("deal").alias("again"), "texts"))
+    left = grouped.join(mixed, (F.col("deal") == F.col("of")) & (F.xxhash64("deal") == F.col("again"))).select(
+        "first_id", "deal", "group", "texts").checkpoint()
+
+    # The two texts may be at the edge of their bucket. One that meets many texts in its buckets is in the middle of them.
+    met = left.groupBy("first_id").agg(F.sum("texts").alias("met")).withColumnRenamed("first_id", "one")
+    middle = (left.join(met, F.col("first_id") == F.col("one")).groupBy("deal")
+              .agg(F.max_by(F.struct("first_id", "group"), F.struct("met", "first_id")).alias("middle"))
+              .select(F.col("deal").alias("of"), F.xxhash64("deal").alias("again"), "middle"))
+    central = (left.join(middle, (F.col("deal") == F.col("of")) & (F.xxhash64("deal") == F.col("again"))).where("group <> middle.group")
+               .select(F.greatest("first_id", "middle.first_id").alias("a"), F.least("first_id", "middle.first_id").alias("b"))
+               .distinct().join(pairs, ["a", "b"], "left_anti").checkpoint())
+    more = similar_pairs(central, documents, weigher).checkpoint()
+    if more.limit(1).count():
+        links = links.unionByName(more)
+        groups = connected_components(links).checkpoint()
+
+    crowd = left.select("first_id").distinct().join(groups, F.col("first_id") == F.col("node"), "left").select(
+        F.col("first_id").alias("doc_id"), F.coalesce("component", "first_id").alias("group")).checkpoint()
+    rest = possible_links(crowd, documents, weigher).join(pairs.unionByName(central), ["a", "b"], "left_anti")
     more = similar_pairs(rest, documents, weigher).checkpoint()
     if more.limit(1).count():
         groups = connected_components(links.unionByName(more)).checkpoint()

@@ -13,7 +13,8 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 from math import inf
 
@@ -148,11 +149,21 @@ class PieceEncoder(dict):
         return [*chain.from_iterable(map(self.__getitem__, words)), self.library.eos_id()]
 
 
-@lru_cache(maxsize=1)
 def piece_encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
+@dataclass(frozen=True)
+class PieceModel:
+    """A model's bytes as they travel. The encoder made from them, and all it remembers, goes when they go."""
+
+    content: bytes
+
+    @cached_property
+    def encoder(self) -> PieceEncoder:
+        return piece_encoder(self.content)
+
+
 def encode_pieces(documents: DataFrame, model_path: str, keep_ids: bool = True) -> DataFrame:
     """Encode every whole text and decode it again.
 
@@ -163,13 +174,13 @@ def encode_pieces(documents: DataFrame, model_path: str, keep_ids: bool = True)
     (well below 10 MB) travel to the executors as a broadcast.
     """
     with open(model_path, "rb") as file:
-        model = documents.sparkSession.sparkContext.broadcast(file.read())
+        model = documents.sparkSession.sparkContext.broadcast(PieceModel(file.read()))
     kind = ("n_tokens bigint, ids_sha256 string, decoded_sha256 string"
             + ", ids array<int>" * keep_ids)
 
     @F.pandas_udf(kind)
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = piece_encoder(model.value)
+        encoder = model.value.encoder
         sha = lambda t: hashlib.sha256(t.encode()).hexdigest()
         shown = [str(i) for i in range(encoder.library.get_piece_size())]
         for batch in texts:

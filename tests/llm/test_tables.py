@@ -82,6 +82,33 @@ def test_possible_links_are_few_and_miss_none(spark):
     assert len(found) < 2 * len(similar) + 50
 
 
+def test_texts_that_share_much_but_not_enough_are_no_possible_links(spark):
+    """Made-up texts with six places of two variants each; texts with over two different places are not similar."""
+    places = [8 + 15 * k for k in range(6)]
+    texts = [[f"variant{i >> places.index(k) & 1}" if k in places else w for k, w in enumerate(WORDS[:100])] for i in range(64)]
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    weigher = spark.sparkContext.broadcast(near_duplicates.Weigher(({}, {})))
+    found = {(r.a, r.b) for r in near_duplicates.possible_links(
+        documents.select("doc_id", F.col("doc_id").alias("group")), documents, weigher).collect()}
+    similar = {(a, b) for a in range(64) for b in range(a) if (a ^ b).bit_count() <= 2}
+    assert similar <= found and len(found) < 1.2 * len(similar)
+
+
+def test_similar_texts_are_not_compared_in_all_pairs(spark, monkeypatch):
+    """Made-up copies with one edit each; those with the first and last ids have three, so they are like none of the others."""
+    def edited(i):
+        places = {(10, 50, 90)[k] + i % 7 for k in range(3)} if i < 30 or i >= 330 else {10 + i % 80}
+        return " ".join(f"new{i}x{k}" if k in places else w for k, w in enumerate(WORDS[:100]))
+
+    compared = []
+    compare = near_duplicates.similar_pairs
+    monkeypatch.setattr(near_duplicates, "similar_pairs", lambda pairs, *rest: compared.append(pairs.count()) or compare(pairs, *rest))
+    documents = spark.createDataFrame([(i, edited(i)) for i in range(360)], "doc_id bigint, text string")
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(documents).collect()}
+    assert {classes[i] for i in range(30, 330)} == {30}
+    assert sum(compared) < 15_000  # of 64,620 pairs
+
+
 def test_mix_comes_near_its_targets(documents):
     rows = mixing.mix_sources(documents).collect()
     assert sorted(r.doc_id for r in rows) == [d[0] for d in DOCUMENTS]

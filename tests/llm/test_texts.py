@@ -1,6 +1,8 @@
 """Text operators without Spark: exact round trips, libraries and brute force as the measure."""
 
+import gc
 import os
+import weakref
 
 import numpy as np
 import pytest
@@ -8,7 +10,7 @@ import sentencepiece
 import tokenizers
 
 from terrastat.llm import language_id, main_text, mixing, near_duplicates, toxicity, vector_search
-from terrastat.llm.piece_tokenizer import piece_encoder
+from terrastat.llm.piece_tokenizer import PieceModel, piece_encoder
 from terrastat.llm.token_counts import token_counter
 
 # Made-up texts with odd characters, spaces, repetitions and special strings.
@@ -36,6 +38,16 @@ def test_pieces_equal_the_library(text):
     assert encoder.encode(text) == library.encode(text, add_eos=True)
 
 
+def test_encoder_goes_with_its_model():
+    with open(vocabulary("piece_bpe_32k.model"), "rb") as file:
+        model = PieceModel(file.read())
+    encoder = weakref.ref(model.encoder)
+    assert encoder() is model.encoder
+    del model
+    gc.collect()
+    assert encoder() is None
+
+
 def test_main_text_without_menus_adverts_and_comments():
     page = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body><nav><li><a>Menu</a></nav>
         <div class="ad">Buy now</div><article><h1>Head &amp; line</h1><p>First <b>bold</b>
