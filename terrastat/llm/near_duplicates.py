@@ -337,9 +337,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     buckets = buckets.withColumn("deal", F.xxhash64("value")).checkpoint()
     members = (members.withColumn("deal", F.xxhash64("value")).join(buckets, ["value", "deal"])
                .select("first_id", "deal", "low", "high").checkpoint())
+    # Texts are by far the widest rows, and those alone in all their buckets are compared with nothing.
+    compared = documents.select("doc_id", "text").join(
+        members.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi").checkpoint()
     pairs = (members.select(F.col("first_id").alias("a"), F.explode(F.array("low", "high")).alias("b"))
              .where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    links = similar_pairs(pairs, documents, weigher).checkpoint()
+    links = similar_pairs(pairs, compared, weigher).checkpoint()
     groups = connected_components(links).checkpoint()
 
     # Buckets that still hold several groups may have links that the comparisons above missed.
@@ -358,15 +361,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     central = (left.join(middle, (F.col("deal") == F.col("of")) & (F.xxhash64("deal") == F.col("again"))).where("group <> middle.group")
                .select(F.greatest("first_id", "middle.first_id").alias("a"), F.least("first_id", "middle.first_id").alias("b"))
                .distinct().join(pairs, ["a", "b"], "left_anti").checkpoint())
-    more = similar_pairs(central, documents, weigher).checkpoint()
+    more = similar_pairs(central, compared, weigher).checkpoint()
     if more.limit(1).count():
         links = links.unionByName(more)
         groups = connected_components(links).checkpoint()
 
     crowd = left.select("first_id").distinct().join(groups, F.col("first_id") == F.col("node"), "left").select(
         F.col("first_id").alias("doc_id"), F.coalesce("component", "first_id").alias("group")).checkpoint()
-    rest = possible_links(crowd, documents, weigher).join(pairs.unionByName(central), ["a", "b"], "left_anti")
-    more = similar_pairs(rest, documents, weigher).checkpoint()
+    rest = possible_links(crowd, compared, weigher).join(pairs.unionByName(central), ["a", "b"], "left_anti")
+    more = similar_pairs(rest, compared, weigher).checkpoint()
     if more.limit(1).count():
         groups = connected_components(links.unionByName(more)).checkpoint()
 

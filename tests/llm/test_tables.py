@@ -109,6 +109,21 @@ def test_similar_texts_are_not_compared_in_all_pairs(spark, monkeypatch):
     assert sum(compared) < 15_000  # of 64,620 pairs
 
 
+def test_only_texts_with_candidates_go_to_comparisons(spark, monkeypatch):
+    """Made-up rows: near copies, also under a missing id and under one that a different text has as well, and texts like no other."""
+    one, two = WORDS[:100], WORDS[200:300]
+    rows = [(1, one), (2, one[:-1]), (2, two), (3, two[:-1]), (None, one[:-2]), (4, []), (None, WORDS[350:])]
+    rows += [(i, [f"own{i}x{k}" for k in range(30)]) for i in range(10, 40)]
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in rows] + [(5, None)], "doc_id bigint, text string")
+    ids = []
+    for name in ("similar_pairs", "possible_links"):
+        monkeypatch.setattr(near_duplicates, name, lambda some, texts, weigher, f=getattr(near_duplicates, name):
+                            ids.append(sorted((r.doc_id for r in texts.collect()), key=str)) or f(some, texts, weigher))
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(documents).collect()}
+    assert classes == {1: 1, 2: 1, 3: 1, None: None, 4: 4, 5: 5} | {i: i for i in range(10, 40)}
+    assert ids == [[1, 2, 2, 3]] * 4
+
+
 def test_mix_comes_near_its_targets(documents):
     rows = mixing.mix_sources(documents).collect()
     assert sorted(r.doc_id for r in rows) == [d[0] for d in DOCUMENTS]
