@@ -130,12 +130,15 @@ def _resolvable_name() -> Column:
 
 
 def staff_load(staff_clean: DataFrame, sites: DataFrame) -> DataFrame:
-    """Kept staff lines with ids by (batch_id, line_no) and the site resolved by exact name."""
+    """Kept staff lines with ids by (batch_id, line_no) and the site resolved by exact name.
+
+    Lines without a usable name match no site: they stay out of the join, which may shuffle its rows.
+    """
     ranked = sequential_ids(staff_clean.drop("status"), ["batch_id", "line_no"], "staff_id")
-    keyed = ranked.withColumn("__site_key", _resolvable_name())
-    index = site_name_index(sites).withColumnRenamed("site_name", "__site_key")
-    return left_lookup(keyed, index, "__site_key", spread_by="staff_id").select(
-        *STAFF_LOAD_COLUMNS)
+    named = _resolvable_name().isNotNull()
+    # With ``spread_by`` both sides are shuffled for the join alone, so that a hot name can be split.
+    resolved = left_lookup(ranked.where(named), site_name_index(sites), "site_name", spread_by="staff_id")
+    return resolved.unionByName(ranked.where(~named).withColumn("site_id", F.lit(None))).select(*STAFF_LOAD_COLUMNS)
 
 
 def staff_table(staff_rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Feeds and files are read once: what a job returns comes from tables that it has stored, never from its input again."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from terrastat import jobs
 from terrastat.plans import history, load
@@ -16,6 +17,32 @@ def test_results_do_not_read_the_input_again(spark, sf0001, name):
     assert files and not any(file.startswith(f"file://{sf0001}") for file in files)
 
 
+def test_staff_lines_are_deduplicated_once_for_numbering(spark, sf0001, monkeypatch):
+    read = []
+    monkeypatch.setattr(load, "staff_load", lambda lines, sites, f=load.staff_load: read.extend(lines.inputFiles()) or f(lines, sites))
+    assert jobs.staff_load(spark, sf0001).count() == jobs.staff_feed_clean(spark, sf0001).count()
+    assert read and not any("staff_feed" in file for file in read)
+
+
+def test_only_lines_with_a_site_name_are_joined_to_sites(spark, monkeypatch):
+    """Made-up lines: names that are missing in several ways, unknown, or borne by two sites, and a missing line number."""
+    names = [None, "", "nan", "NaN", "unknown", "A", "A", "B", "A"]
+    lines = spark.createDataFrame([("b", i or None, name) for i, name in enumerate(names)], "batch_id string, line_no bigint, site_name string")
+    others = [c for c in load.STAFF_LOAD_COLUMNS if c not in ("staff_id", "site_id", *lines.columns)]
+    lines = lines.select("*", *(F.lit("x").alias(c) for c in [*others, "status"]))
+    sites = spark.createDataFrame([(1, "A"), (2, "B"), (3, "A"), (4, "nan"), (5, ""), (6, None)], "site_id bigint, site_name string")
+    joined = []
+    monkeypatch.setattr(load, "left_lookup", lambda fact, *rest, f=load.left_lookup, **more: joined.append(fact.count()) or f(fact, *rest, **more))
+    rows = load.staff_load(lines, sites)
+    assert rows.columns == load.STAFF_LOAD_COLUMNS and dict(rows.dtypes)["site_id"] == "bigint"
+    assert [(r.staff_id, r.site_name, r.site_id) for r in rows.orderBy("staff_id").collect()] == [
+        (i + 1, name, {"A": 3, "B": 2}.get(name)) for i, name in enumerate(names)]
+    assert joined == [6]
+    # The second key keeps a frequent name from being tied to the shuffle that groups the sites.
+    join = next(line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftOuter" in line)
+    assert join.count("__null_key_salt") == 2
+
+
 def test_exports_return_what_they_wrote(spark, sf0001, tmp_path):
     staff = jobs.report_bundle_export(spark, sf0001, out_root=str(tmp_path))
     assert staff.inputFiles() == []
